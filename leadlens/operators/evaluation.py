@@ -86,8 +86,8 @@ def backtest(ranked: DataFrame, ks=BACKTEST_KS, rank_col: str = "rank") -> DataF
     Rates are over the non-null flags of those leads; null if there are none.
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
-    # N is needed before the cut-offs are known, so it is a scalar subquery.
-    n = ranked.agg(F.count(F.lit(1))).scalar()
+    # N fixes the cut-offs, so it is counted first (one number).
+    n = F.lit(ranked.count())
     for i, k in enumerate(ks):
         top = F.col(rank_col) <= _top_n(n, k)
         aggs.append(F.avg(F.when(top, F.col("converted_flag").cast("double"))).alias(f"_c{i}"))
@@ -101,7 +101,7 @@ def backtest(ranked: DataFrame, ks=BACKTEST_KS, rank_col: str = "rank") -> DataF
 
 def lift(ranked: DataFrame, k: float = LIFT_K, rank_col: str = "rank") -> DataFrame:
     """(top-k conversion / overall conversion - 1) x 100, over non-null flags."""
-    n = ranked.agg(F.count(F.lit(1))).scalar()
+    n = F.lit(ranked.count())
     conv = F.col("converted_flag").cast("double")
     agg = ranked.agg(F.avg(F.when(F.col(rank_col) <= _top_n(n, k), conv)).alias("top_conversion"),
                      F.avg(conv).alias("overall_conversion"))

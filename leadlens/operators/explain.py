@@ -170,9 +170,9 @@ def tree_tables(spark, gbt_model, model_path: str, is_classifier: bool) -> tuple
     nodes = spark.read.parquet(f"{model_path}/stages/*GBT*/data")
     rows = nodes.select(
         "treeID", "nodeData.id", "nodeData.prediction",
-        F.coalesce(F.element_at("nodeData.impurityStats", 1), F.col("nodeData.rawCount").cast("double")),
+        F.coalesce(F.try_element_at("nodeData.impurityStats", F.lit(1)), F.col("nodeData.rawCount").cast("double")),
         "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        F.element_at("nodeData.split.leftCategoriesOrThreshold", 1)).collect()
+        F.try_element_at("nodeData.split.leftCategoriesOrThreshold", F.lit(1))).collect()
     return build_trees([tuple(r) for r in rows], list(gbt_model.treeWeights), 2.0 if is_classifier else 1.0)
 
 
