@@ -27,8 +27,8 @@ def _range_tagged(df: DataFrame, keys: list[Column], num_partitions: int | None)
     work_root(df.sparkSession)  # checkpoint() needs the shared folder
     ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     return (ranged.sortWithinPartitions(*keys)
-            .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
+            .withColumn("_ord_pid", F.spark_partition_id())
+            .withColumn("_ord_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POS_MASK)))
             .checkpoint(eager=True))
 
 
@@ -51,20 +51,20 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank",
     # One row per (partition, group): at most partitions + groups rows.
     # Inside a partition the rows of a group are contiguous; _first is the
     # local position of the group's first row there.
-    counts = tagged.groupBy("_pid", *grp).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*grp).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy("_ord_pid", *grp).agg(F.count(F.lit(1)).alias("_n"), F.min("_ord_pos").alias("_first"))
+    before = Window.partitionBy(*grp).orderBy("_ord_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        F.col("_pid").alias("_opid"),
+        F.col("_ord_pid").alias("_ord_opid"),
         *[F.col(g).alias(f"_og{i}") for i, g in enumerate(grp)],
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
         F.sum("_n").over(Window.partitionBy(*grp)).alias("_size"))
-    cond = F.col("_pid") == F.col("_opid")
+    cond = F.col("_ord_pid") == F.col("_ord_opid")
     for i, g in enumerate(grp):
         cond = cond & F.col(g).eqNullSafe(F.col(f"_og{i}"))
     out = tagged.join(F.broadcast(offsets), cond, "inner")
     cols = [F.col(c) for c in df.columns]
-    cols.append((F.col("_start") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(name))
+    cols.append((F.col("_start") + F.col("_ord_pos") - F.col("_first") + 1).cast("long").alias(name))
     if size_name:
         cols.append(F.col("_size").cast("long").alias(size_name))
     return out.select(*cols)
@@ -78,16 +78,16 @@ def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str],
     pre-aggregated table), so every range partition holds a slice of keys.
     """
     tagged = _range_tagged(df, [F.col(order_col).asc()], num_partitions)
-    part = tagged.groupBy("_pid").agg(*[F.sum(c).alias(f"_p_{c}") for c in sum_cols])
-    before_p = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part.select(F.col("_pid").alias("_opid"),
+    part = tagged.groupBy("_ord_pid").agg(*[F.sum(c).alias(f"_p_{c}") for c in sum_cols])
+    before_p = Window.orderBy("_ord_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part.select(F.col("_ord_pid").alias("_ord_opid"),
                           *[F.coalesce(F.sum(f"_p_{c}").over(before_p), F.lit(0)).alias(f"_o_{c}")
                             for c in sum_cols])
     # Running totals inside a partition: rows are already grouped by _pid.
-    local = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy("_ord_pid").orderBy("_ord_pos").rowsBetween(Window.unboundedPreceding, -1)
     with_local = tagged.select("*", *[F.coalesce(F.sum(c).over(local), F.lit(0)).alias(f"_l_{c}")
                                       for c in sum_cols])
-    out = with_local.join(F.broadcast(offsets), F.col("_pid") == F.col("_opid"))
+    out = with_local.join(F.broadcast(offsets), F.col("_ord_pid") == F.col("_ord_opid"))
     return out.select(*[F.col(c) for c in df.columns],
                       *[(F.col(f"_o_{c}") + F.col(f"_l_{c}")).alias(f"{c}_before") for c in sum_cols])
 
