@@ -25,6 +25,9 @@ _POS_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in
 
 def _range_tagged(df: DataFrame, keys: list[Column], num_partitions: int | None) -> DataFrame:
     work_root(df.sparkSession)  # checkpoint() needs the shared folder
+    # Materialise the input once: range partitioning reads it twice (a sample
+    # for the boundaries, then the shuffle), and its plan may hold subqueries.
+    df = df.checkpoint(eager=True)
     ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     return (ranged.sortWithinPartitions(*keys)
             .withColumn("_ord_pid", F.spark_partition_id())

@@ -82,17 +82,27 @@ class Tree:
 
 
 def _pattern_table(v: float, z: np.ndarray) -> np.ndarray:
+    """Contributions of one leaf for every pattern of o (rows) and path feature (columns).
+
+    For slot i the sum over subsets is sum_s w(s) e_s, where e_s is the
+    coefficient of t^s in prod_{j != i} (z_j + o_j t); the polynomial is built
+    for all 2^d patterns at once.
+    """
     d = len(z)
     weights = np.array([math.factorial(s) * math.factorial(d - s - 1) / math.factorial(d) for s in range(d)])
+    patterns = np.arange(1 << d)
+    o = ((patterns[:, None] >> np.arange(d)[None, :]) & 1).astype(float)      # (2^d, d)
     table = np.zeros((1 << d, d))
-    for pattern in range(1 << d):
-        o = np.array([(pattern >> k) & 1 for k in range(d)], dtype=float)
-        for i in range(d):
-            poly = np.array([1.0])
-            for j in range(d):
-                if j != i:
-                    poly = np.convolve(poly, np.array([z[j], o[j]]))
-            table[pattern, i] = v * (o[i] - z[i]) * float(np.dot(weights[:len(poly)], poly))
+    for i in range(d):
+        poly = np.ones((1 << d, 1))
+        for j in range(d):
+            if j == i:
+                continue
+            grown = np.zeros((1 << d, poly.shape[1] + 1))
+            grown[:, :-1] += poly * z[j]
+            grown[:, 1:] += poly * o[:, j:j + 1]
+            poly = grown
+        table[:, i] = v * (o[:, i] - z[i]) * (poly @ weights[:poly.shape[1]])
     return table
 
 

@@ -58,13 +58,14 @@ def affordability_score(leads: DataFrame) -> DataFrame:
 
     raw = estimated income x (1 - EMI ratio clipped to [0, 1]). The score is
     null when the raw value is null or every raw value is equal. Min and max
-    are scalar subqueries: two numbers, computed by a partial aggregate.
+    come from one scalar subquery: a partial aggregate returning two numbers.
     """
     e = F.col("emi_to_income_ratio")
     clipped = F.when(e.isNotNull(), F.least(F.greatest(e, F.lit(0.0)), F.lit(1.0)))
     with_raw = leads.withColumn("affordability_raw", F.col("estimated_monthly_income") * (F.lit(1.0) - clipped))
-    lo = with_raw.agg(F.min("affordability_raw")).scalar()
-    hi = with_raw.agg(F.max("affordability_raw")).scalar()
+    bounds = with_raw.agg(F.struct(F.min("affordability_raw").alias("lo"),
+                                   F.max("affordability_raw").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     score = F.when(hi > lo, F.try_divide(F.col("affordability_raw") - lo, hi - lo))
     return with_raw.withColumn("affordability_score", score)
 
