@@ -102,5 +102,11 @@ def rank_leads(scored: DataFrame) -> DataFrame:
 
 
 def score_leads(leads: DataFrame, rules=PRODUCT_FIT_RULES) -> DataFrame:
-    """Affordability, fit and priority for assembled leads, then the ranked table."""
-    return rank_leads(priority_score(product_fit(affordability_score(leads), rules)))
+    """Affordability, fit and priority for assembled leads, then the ranked table.
+
+    The assembled leads are checkpointed first: the min/max subquery and the
+    range partitioning of the ranking each read them, and they sit on top of
+    the full ledger and event aggregations.
+    """
+    assembled = leads.checkpoint(eager=True)
+    return rank_leads(priority_score(product_fit(affordability_score(assembled), rules)))
