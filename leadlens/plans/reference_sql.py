@@ -241,68 +241,98 @@ _INTENT_COLS = ("customer_id, login_count, calculator_use_count_30d, calculator_
                 "relationship_tenure_years, bureau_score_proxy")
 _TOP = "(SELECT count(*) FROM ranked)"
 
-ORACLE_SQL: dict[str, str] = {
-    "customer_master_load": _ALL + "SELECT * FROM clean_customers",
-    "ledger_dedup": _ALL + "SELECT * FROM ledger",
-    "categorise_transactions": _ALL + "SELECT transaction_id, customer_id, predicted_category, true_category "
-                                      "FROM categorised",
-    "categoriser_accuracy": _ALL + "SELECT count(*) AS n_rows, count(*) FILTER (WHERE true_category = "
+# Reference SQL of each query, named for the result it computes.
+
+CUSTOMER_MASTER_LOAD_SQL = _ALL + "SELECT * FROM clean_customers"
+
+LEDGER_DEDUP_SQL = _ALL + "SELECT * FROM ledger"
+
+CATEGORISE_TRANSACTIONS_SQL = (_ALL + "SELECT transaction_id, customer_id, predicted_category, true_category "
+                                      "FROM categorised")
+
+CATEGORISER_ACCURACY_SQL = (_ALL + "SELECT count(*) AS n_rows, count(*) FILTER (WHERE true_category = "
                                    "predicted_category) AS n_correct, count(*) FILTER (WHERE true_category = "
-                                   "predicted_category) * 1.0 / count(*) AS accuracy FROM categorised",
-    "categoriser_confusion_matrix": _ALL + """
+                                   "predicted_category) * 1.0 / count(*) AS accuracy FROM categorised")
+
+CATEGORISER_CONFUSION_MATRIX_SQL = _ALL + """
 SELECT t.true_category, p.predicted_category, count(c.transaction_id) AS n
 FROM (SELECT unnest(['salary','business_income','emi','rent','discretionary','bounce','window_dressing'])
         AS true_category UNION SELECT DISTINCT true_category FROM categorised) t
 CROSS JOIN (SELECT unnest(['salary','business_income','emi','rent','discretionary','bounce','window_dressing'])
         AS predicted_category) p
 LEFT JOIN categorised c ON c.true_category = t.true_category AND c.predicted_category = p.predicted_category
-GROUP BY 1, 2""",
-    "categoriser_class_recall": _ALL + "SELECT true_category, count(*) AS n, count(*) FILTER (WHERE "
+GROUP BY 1, 2"""
+
+CATEGORISER_CLASS_RECALL_SQL = (_ALL + "SELECT true_category, count(*) AS n, count(*) FILTER (WHERE "
                                        "predicted_category = true_category) AS n_correct, count(*) FILTER (WHERE "
                                        "predicted_category = true_category) * 1.0 / count(*) AS recall "
-                                       "FROM categorised GROUP BY 1",
-    "monthly_credits": _ALL + "SELECT * FROM monthly",
-    "income_stability": _ALL + "SELECT * FROM stability",
-    "category_totals": _ALL + "SELECT * FROM totals",
-    "obligation_ratios": _ALL + "SELECT * FROM ratios",
-    "risk_flags": _ALL + "SELECT customer_id, count_bounce AS bounce_count, "
-                         "CAST(count_window_dressing > 0 AS INTEGER) AS window_dressing_flag FROM totals",
-    "transaction_activity": _ALL + "SELECT * FROM activity",
-    "affordability_features": _ALL + f"SELECT {_AFF_COLS} FROM afford",
-    "event_recency": _ALL + "SELECT event_id, customer_id, event_type, days_before_end FROM events",
-    "event_counts": _ALL + "SELECT customer_id, login_count, calculator_use_count_30d, calculator_use_count_total, "
+                                       "FROM categorised GROUP BY 1")
+
+MONTHLY_CREDITS_SQL = _ALL + "SELECT * FROM monthly"
+
+INCOME_STABILITY_SQL = _ALL + "SELECT * FROM stability"
+
+CATEGORY_TOTALS_SQL = _ALL + "SELECT * FROM totals"
+
+OBLIGATION_RATIOS_SQL = _ALL + "SELECT * FROM ratios"
+
+RISK_FLAGS_SQL = (_ALL + "SELECT customer_id, count_bounce AS bounce_count, "
+                         "CAST(count_window_dressing > 0 AS INTEGER) AS window_dressing_flag FROM totals")
+
+TRANSACTION_ACTIVITY_SQL = _ALL + "SELECT * FROM activity"
+
+AFFORDABILITY_FEATURES_SQL = _ALL + f"SELECT {_AFF_COLS} FROM afford"
+
+EVENT_RECENCY_SQL = _ALL + "SELECT event_id, customer_id, event_type, days_before_end FROM events"
+
+EVENT_COUNTS_SQL = (_ALL + "SELECT customer_id, login_count, calculator_use_count_30d, calculator_use_count_total, "
                            "product_page_view_count_30d, product_page_view_count_total, customer_care_chat_count, "
-                           "sms_click_count FROM counts",
-    "product_preference": _ALL + "SELECT * FROM preference",
-    "intent_recency": _ALL + "SELECT customer_id, days_since_last_intent_event FROM counts",
-    "session_engagement": _ALL + "SELECT customer_id, avg_session_duration FROM counts",
-    "intent_features": _ALL + f"SELECT {_INTENT_COLS} FROM intent_f",
-    "income_frame": _ALL + "SELECT customer_id, occupation_type, declared_annual_income / 12 AS "
+                           "sms_click_count FROM counts")
+
+PRODUCT_PREFERENCE_SQL = _ALL + "SELECT * FROM preference"
+
+INTENT_RECENCY_SQL = _ALL + "SELECT customer_id, days_since_last_intent_event FROM counts"
+
+SESSION_ENGAGEMENT_SQL = _ALL + "SELECT customer_id, avg_session_duration FROM counts"
+
+INTENT_FEATURES_SQL = _ALL + f"SELECT {_INTENT_COLS} FROM intent_f"
+
+INCOME_FRAME_SQL = (_ALL + "SELECT customer_id, occupation_type, declared_annual_income / 12 AS "
                            "declared_monthly_income, coalesce(occupation_type = 'salaried', false) AS is_salaried "
-                           "FROM clean_customers",
-    "holdout_split": _ALL + "SELECT * FROM holdout",
-    "stratified_split": _ALL + "SELECT * FROM strat",
-    "assemble_leads": _ALL + "SELECT * FROM leads",
-    "affordability_score": _ALL + "SELECT customer_id, affordability_raw, affordability_score FROM scored",
-    "product_fit": _ALL + "SELECT customer_id, preferred_product, product_fit_multiplier FROM scored",
-    "priority_score": _ALL + "SELECT customer_id, lead_priority_score FROM scored",
-    "rank_leads": _ALL + "SELECT * FROM ranked",
-    "income_gap": _ALL + """
+                           "FROM clean_customers")
+
+HOLDOUT_SPLIT_SQL = _ALL + "SELECT * FROM holdout"
+
+STRATIFIED_SPLIT_SQL = _ALL + "SELECT * FROM strat"
+
+ASSEMBLE_LEADS_SQL = _ALL + "SELECT * FROM leads"
+
+AFFORDABILITY_SCORE_SQL = _ALL + "SELECT customer_id, affordability_raw, affordability_score FROM scored"
+
+PRODUCT_FIT_SQL = _ALL + "SELECT customer_id, preferred_product, product_fit_multiplier FROM scored"
+
+PRIORITY_SCORE_SQL = _ALL + "SELECT customer_id, lead_priority_score FROM scored"
+
+RANK_LEADS_SQL = _ALL + "SELECT * FROM ranked"
+
+INCOME_GAP_SQL = _ALL + """
 SELECT c.customer_id, c.declared_annual_income / 12 AS declared_monthly_income,
        f.avg_monthly_credit AS estimated_monthly_income,
        CASE WHEN c.declared_annual_income / 12 <> 0
             THEN (f.avg_monthly_credit - c.declared_annual_income / 12) / (c.declared_annual_income / 12) * 100 END
          AS income_gap_pct
 FROM clean_customers c LEFT JOIN afford f USING (customer_id)
-WHERE NOT coalesce(c.occupation_type = 'salaried', false)""",
-    "income_regression_metrics": _ALL + """
+WHERE NOT coalesce(c.occupation_type = 'salaried', false)"""
+
+INCOME_REGRESSION_METRICS_SQL = _ALL + """
 SELECT count(*) AS n, avg(abs(l - p)) AS mae,
        CASE WHEN var_pop(l) <> 0 THEN 1 - avg((l - p) * (l - p)) / var_pop(l) END AS r2,
        100 * avg(CASE WHEN l <> 0 THEN abs(l - p) / abs(l) END) AS mape
 FROM (SELECT c.declared_annual_income / 12 AS l, f.avg_monthly_credit AS p
       FROM holdout h JOIN clean_customers c USING (customer_id) JOIN afford f USING (customer_id)
-      WHERE h.is_test)""",
-    "intent_roc_auc": _ALL + """
+      WHERE h.is_test)"""
+
+INTENT_ROC_AUC_SQL = _ALL + """
 SELECT count(*) FILTER (WHERE applied_flag = 1) AS n_pos, count(*) FILTER (WHERE applied_flag <> 1) AS n_neg,
        CASE WHEN count(*) FILTER (WHERE applied_flag = 1) > 0 AND count(*) FILTER (WHERE applied_flag <> 1) > 0
             THEN (sum(rk) FILTER (WHERE applied_flag = 1)
@@ -311,34 +341,39 @@ SELECT count(*) FILTER (WHERE applied_flag = 1) AS n_pos, count(*) FILTER (WHERE
        END AS auc
 FROM (SELECT applied_flag, avg(r) OVER (PARTITION BY intent_probability) AS rk FROM (
         SELECT applied_flag, intent_probability, row_number() OVER (ORDER BY intent_probability) AS r
-        FROM leads WHERE applied_flag IS NOT NULL))""",
-    "intent_threshold_metrics": _ALL + """
+        FROM leads WHERE applied_flag IS NOT NULL))"""
+
+INTENT_THRESHOLD_METRICS_SQL = _ALL + """
 SELECT CASE WHEN count(*) FILTER (WHERE intent_probability >= 0.5) > 0
             THEN count(*) FILTER (WHERE intent_probability >= 0.5 AND applied_flag = 1) * 1.0
                  / count(*) FILTER (WHERE intent_probability >= 0.5) ELSE 0.0 END AS precision,
        CASE WHEN count(*) FILTER (WHERE applied_flag = 1) > 0
             THEN count(*) FILTER (WHERE intent_probability >= 0.5 AND applied_flag = 1) * 1.0
                  / count(*) FILTER (WHERE applied_flag = 1) ELSE 0.0 END AS recall
-FROM leads WHERE applied_flag IS NOT NULL""",
-    "intent_precision_at_k": _ALL + """
+FROM leads WHERE applied_flag IS NOT NULL"""
+
+INTENT_PRECISION_AT_K_SQL = _ALL + """
 SELECT k.k, CAST(floor(n * k.k) AS BIGINT) AS n_top,
        avg(CAST(applied_flag AS DOUBLE)) FILTER (WHERE r <= floor(n * k.k)) AS precision,
        avg(CAST(applied_flag AS DOUBLE)) AS base_rate
 FROM (SELECT applied_flag, row_number() OVER (ORDER BY intent_probability DESC, customer_id) AS r,
              count(*) OVER () AS n FROM leads WHERE applied_flag IS NOT NULL) x,
      (SELECT unnest([0.1, 0.2, 0.3]) AS k) k
-GROUP BY k.k, n""",
-    "lead_backtest": _ALL + f"""
+GROUP BY k.k, n"""
+
+LEAD_BACKTEST_SQL = _ALL + f"""
 SELECT k.k, CAST(floor({_TOP} * k.k) AS BIGINT) AS n_leads,
        avg(CAST(converted_flag AS DOUBLE)) FILTER (WHERE rank <= floor({_TOP} * k.k)) AS conversion_rate,
        avg(CAST(applied_flag AS DOUBLE)) FILTER (WHERE rank <= floor({_TOP} * k.k)) AS application_rate
-FROM ranked, (SELECT unnest([0.05, 0.1, 0.2, 0.3]) AS k) k GROUP BY k.k""",
-    "lead_lift": _ALL + f"""
+FROM ranked, (SELECT unnest([0.05, 0.1, 0.2, 0.3]) AS k) k GROUP BY k.k"""
+
+LEAD_LIFT_SQL = _ALL + f"""
 SELECT top_conversion, overall_conversion,
        CASE WHEN overall_conversion <> 0 THEN (top_conversion / overall_conversion - 1) * 100 END AS lift_pct
 FROM (SELECT avg(CAST(converted_flag AS DOUBLE)) FILTER (WHERE rank <= floor({_TOP} * 0.2)) AS top_conversion,
-             avg(CAST(converted_flag AS DOUBLE)) AS overall_conversion FROM ranked)""",
-    "score_bands": _ALL + """
+             avg(CAST(converted_flag AS DOUBLE)) AS overall_conversion FROM ranked)"""
+
+SCORE_BANDS_SQL = _ALL + """
 SELECT customer_id,
   CASE WHEN coalesce(intent_probability, 0) >= 0.65 THEN 'high'
        WHEN coalesce(intent_probability, 0) >= 0.4 THEN 'mid' ELSE 'low' END AS intent_band,
@@ -346,35 +381,41 @@ SELECT customer_id,
        WHEN coalesce(affordability_score, 0) >= 0.4 THEN 'mid' ELSE 'low' END AS affordability_band,
   CASE WHEN 2 * coalesce(lead_priority_score, 0) >= 0.65 THEN 'high'
        WHEN 2 * coalesce(lead_priority_score, 0) >= 0.4 THEN 'mid' ELSE 'low' END AS priority_band
-FROM ranked""",
-    "next_best_action": _ALL + """
+FROM ranked"""
+
+NEXT_BEST_ACTION_SQL = _ALL + """
 SELECT customer_id, CASE
   WHEN coalesce(intent_probability, 0) > 0.75 AND coalesce(affordability_score, 0) > 0.6
     THEN 'Contact within 24 hours with a pre-approved loan offer.'
   WHEN coalesce(intent_probability, 0) > 0.6 THEN 'Share personalized offer and schedule RM callback.'
   ELSE 'Continue digital nurturing before outbound call.' END AS action
-FROM ranked""",
-    "outcome_mix": _ALL + """
+FROM ranked"""
+
+OUTCOME_MIX_SQL = _ALL + """
 SELECT 'converted' AS outcome, count(*) FILTER (WHERE converted_flag = 1) AS n FROM ranked
 UNION ALL SELECT 'applied', count(*) FILTER (WHERE applied_flag = 1) FROM ranked
-UNION ALL SELECT 'cold', count(*) - count(*) FILTER (WHERE applied_flag = 1) FROM ranked""",
-    "segment_mix": _ALL + """
+UNION ALL SELECT 'cold', count(*) - count(*) FILTER (WHERE applied_flag = 1) FROM ranked"""
+
+SEGMENT_MIX_SQL = _ALL + """
 SELECT 'product' AS dimension, CASE WHEN preferred_product IS NULL OR preferred_product = '' THEN 'unknown'
        ELSE preferred_product END AS value, count(*) AS n FROM ranked GROUP BY 1, 2
 UNION ALL
 SELECT 'occupation', CASE WHEN occupation_type IS NULL OR occupation_type = '' THEN 'unknown'
-       ELSE occupation_type END, count(*) FROM ranked GROUP BY 1, 2""",
-    "top_leads": _ALL + """
+       ELSE occupation_type END, count(*) FROM ranked GROUP BY 1, 2"""
+
+TOP_LEADS_SQL = _ALL + """
 SELECT rank, customer_id, lead_priority_score, intent_probability, affordability_score, estimated_monthly_income,
-       preferred_product, occupation_type, converted_flag FROM ranked WHERE rank <= 10""",
-    "portfolio_kpis": _ALL + f"""
+       preferred_product, occupation_type, converted_flag FROM ranked WHERE rank <= 10"""
+
+PORTFOLIO_KPIS_SQL = _ALL + f"""
 SELECT {_TOP} AS n_leads, greatest(1, CAST(round(0.2 * {_TOP}) AS BIGINT)) AS top20_count,
        count(*) FILTER (WHERE converted_flag = 1 AND rank <= greatest(1, round(0.2 * {_TOP}))) * 1.0
          / greatest(1, round(0.2 * {_TOP})) AS top20_conversion,
        count(*) FILTER (WHERE converted_flag = 1) * 1.0 / count(*) AS baseline_conversion,
        median(estimated_monthly_income) AS median_income, avg(intent_probability) AS mean_intent
-FROM ranked""",
-    "ledger_validation": _ALL + f"""
+FROM ranked"""
+
+LEDGER_VALIDATION_SQL = _ALL + f"""
 SELECT transaction_id, reason FROM (
   SELECT l.transaction_id, CASE
     WHEN l.customer_id IS NULL THEN 'missing_customer'
@@ -385,8 +426,9 @@ SELECT transaction_id, reason FROM (
       OR (lower({_strip('l.direction')}) = 'credit' AND l.amount < 0)
       OR (lower({_strip('l.direction')}) = 'debit' AND l.amount > 0) THEN 'bad_direction'
     WHEN l.date > DATE '2025-06-30' THEN 'after_cutoff' END AS reason
-  FROM ledger l) WHERE reason IS NOT NULL""",
-    "event_validation": _ALL + """
+  FROM ledger l) WHERE reason IS NOT NULL"""
+
+EVENT_VALIDATION_SQL = _ALL + """
 SELECT event_id, reason FROM (
   SELECT event_id, CASE
     WHEN customer_id NOT IN (SELECT customer_id FROM customer_master WHERE customer_id IS NOT NULL)
@@ -394,7 +436,51 @@ SELECT event_id, reason FROM (
     WHEN event_type IS NULL OR event_type NOT IN ('app_login', 'loan_calculator_used', 'product_page_view',
                                                   'customer_care_chat', 'sms_click') THEN 'bad_event_type'
     WHEN session_duration_seconds < 0 OR session_duration_seconds > 86400 THEN 'bad_duration' END AS reason
-  FROM events) WHERE reason IS NOT NULL""",
+  FROM events) WHERE reason IS NOT NULL"""
+
+ORACLE_SQL: dict[str, str] = {
+    "customer_master_load": CUSTOMER_MASTER_LOAD_SQL,
+    "ledger_dedup": LEDGER_DEDUP_SQL,
+    "categorise_transactions": CATEGORISE_TRANSACTIONS_SQL,
+    "categoriser_accuracy": CATEGORISER_ACCURACY_SQL,
+    "categoriser_confusion_matrix": CATEGORISER_CONFUSION_MATRIX_SQL,
+    "categoriser_class_recall": CATEGORISER_CLASS_RECALL_SQL,
+    "monthly_credits": MONTHLY_CREDITS_SQL,
+    "income_stability": INCOME_STABILITY_SQL,
+    "category_totals": CATEGORY_TOTALS_SQL,
+    "obligation_ratios": OBLIGATION_RATIOS_SQL,
+    "risk_flags": RISK_FLAGS_SQL,
+    "transaction_activity": TRANSACTION_ACTIVITY_SQL,
+    "affordability_features": AFFORDABILITY_FEATURES_SQL,
+    "event_recency": EVENT_RECENCY_SQL,
+    "event_counts": EVENT_COUNTS_SQL,
+    "product_preference": PRODUCT_PREFERENCE_SQL,
+    "intent_recency": INTENT_RECENCY_SQL,
+    "session_engagement": SESSION_ENGAGEMENT_SQL,
+    "intent_features": INTENT_FEATURES_SQL,
+    "income_frame": INCOME_FRAME_SQL,
+    "holdout_split": HOLDOUT_SPLIT_SQL,
+    "stratified_split": STRATIFIED_SPLIT_SQL,
+    "assemble_leads": ASSEMBLE_LEADS_SQL,
+    "affordability_score": AFFORDABILITY_SCORE_SQL,
+    "product_fit": PRODUCT_FIT_SQL,
+    "priority_score": PRIORITY_SCORE_SQL,
+    "rank_leads": RANK_LEADS_SQL,
+    "income_gap": INCOME_GAP_SQL,
+    "income_regression_metrics": INCOME_REGRESSION_METRICS_SQL,
+    "intent_roc_auc": INTENT_ROC_AUC_SQL,
+    "intent_threshold_metrics": INTENT_THRESHOLD_METRICS_SQL,
+    "intent_precision_at_k": INTENT_PRECISION_AT_K_SQL,
+    "lead_backtest": LEAD_BACKTEST_SQL,
+    "lead_lift": LEAD_LIFT_SQL,
+    "score_bands": SCORE_BANDS_SQL,
+    "next_best_action": NEXT_BEST_ACTION_SQL,
+    "outcome_mix": OUTCOME_MIX_SQL,
+    "segment_mix": SEGMENT_MIX_SQL,
+    "top_leads": TOP_LEADS_SQL,
+    "portfolio_kpis": PORTFOLIO_KPIS_SQL,
+    "ledger_validation": LEDGER_VALIDATION_SQL,
+    "event_validation": EVENT_VALIDATION_SQL,
 }
 
 # Key columns of each result, for comparing rows.
