@@ -193,6 +193,14 @@ def income_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.income_gap_summary(income_gap(spark, tables_dir).checkpoint())
 
 
+def income_gap_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model-estimated income gap of non-salaried customers per occupation, city tier and residence."""
+    inp = _inp(spark, tables_dir)
+    st = modelling.income_stage(inp)
+    gaps = reports.income_gap(st.frame, models.estimate_income(st.model, st.features))
+    return reports.income_gap_by_segment(gaps, S.customers(inp))
+
+
 def income_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.income_model_job(spark, tables_dir, new_run_folder(spark, "income-model"))
 

@@ -261,3 +261,49 @@ def test_roc_auc_counts_ties_half(spark):
 def test_code_normalisation(spark):
     df = spark.createDataFrame([("  Salaried ",), ("",), (None,), ("TIER2",)], "v string")
     assert [r[0] for r in df.select(norm_code(F.col("v"))).collect()] == ["salaried", None, None, "tier2"]
+
+
+def test_income_gap_by_segment_matches_brute_force(spark):
+    import math
+    # Made-up customers: repeated segments, a null and an empty segment value,
+    # a zero declared income (unknown gap) and a customer with no customer row.
+    gaps = [
+        ("c1", 30000.0, 36000.0), ("c2", 20000.0, 21000.0), ("c3", 50000.0, 40000.0),
+        ("c4", 10000.0, 15000.0), ("c5", 0.0, 12000.0), ("c6", 40000.0, 60000.0),
+        ("c7", 25000.0, 25000.0), ("c9", 35000.0, 50000.0),
+    ]
+    customers = [
+        ("c1", "self_employed", "tier_1", "owned"), ("c2", "self_employed", "tier_2", "rented"),
+        ("c3", "business", "tier_1", None), ("c4", None, "tier_3", "owned"),
+        ("c5", "", "tier_1", "rented"), ("c6", "business", None, "owned"),
+        ("c7", "self_employed", "tier_1", "owned"),
+    ]
+    gap_df = reports.income_gap(
+        spark.createDataFrame([(c, d, False) for c, d, _ in gaps],
+                              "customer_id string, declared_monthly_income double, is_salaried boolean"),
+        spark.createDataFrame([(c, e) for c, _, e in gaps], "customer_id string, estimated_monthly_income double"))
+    cust_df = spark.createDataFrame(
+        customers, "customer_id string, occupation_type string, city_tier string, residence_type string")
+    got = {(r["dimension"], r["value"]): r for r in reports.income_gap_by_segment(gap_df, cust_df).collect()}
+
+    info = {c: (o, t, h) for c, o, t, h in customers}
+    want = {}
+    for c, declared, est in gaps:
+        gap = (est - declared) / declared * 100 if declared != 0 else None
+        o, t, h = info.get(c, (None, None, None))
+        for dim, v in (("occupation", o), ("city_tier", t), ("residence", h)):
+            want.setdefault((dim, v or "unknown"), []).append((declared, gap))
+
+    def lower_median(vals):
+        vals = sorted(vals)
+        return vals[math.ceil(0.5 * len(vals)) - 1] if vals else None
+
+    assert set(got) == set(want)
+    for key, rows in want.items():
+        r = got[key]
+        known = [g for _, g in rows if g is not None]
+        assert r["n_customers"] == len(rows)
+        assert r["median_declared"] == lower_median([d for d, _ in rows])
+        assert r["median_gap_pct"] == pytest.approx(lower_median(known)) if known else r["median_gap_pct"] is None
+        share = 100.0 * sum(g > 15.0 for g in known) / len(known) if known else None
+        assert r["pct_gap_above_threshold"] == pytest.approx(share) if known else r["pct_gap_above_threshold"] is None
