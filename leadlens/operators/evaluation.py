@@ -61,6 +61,26 @@ def threshold_metrics(df: DataFrame, label: str, score: str, threshold: float =
         F.when(F.col("ap") > 0, F.col("tp") / F.col("ap")).otherwise(F.lit(0.0)).alias("recall"))
 
 
+CALIBRATION_BINS = 10
+
+
+def calibration(df: DataFrame, label: str, score: str, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Reliability table: per equal-width score bin, mean score against observed positive rate.
+
+    Bin ``b`` holds scores in [b / bins, (b + 1) / bins); a score of exactly 1
+    falls in the top bin. Rows with a null score or label are left out. Only
+    non-empty bins appear. One partial aggregate, no sort.
+    """
+    rows = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    agg = rows.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(score).alias("mean_score"),
+        F.avg((F.col(label) == 1).cast("double")).alias("observed_rate"))
+    return agg.select("bin", (F.col("bin") / bins).alias("bin_low"), ((F.col("bin") + 1) / bins).alias("bin_high"),
+                      "n", "mean_score", "observed_rate",
+                      (F.col("observed_rate") - F.col("mean_score")).alias("gap"))
+
+
 def _top_n(n: Column, k: float) -> Column:
     return F.floor(n.cast("double") * F.lit(k)).cast("long")
 

@@ -299,6 +299,13 @@ def intent_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.roc_auc(_scored_rows(spark, tables_dir), "applied_flag", "intent_probability")
 
 
+def intent_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reliability of the intent model on holdout customers: predicted against observed application rate."""
+    st = modelling.intent_stage(_inp(spark, tables_dir))
+    rows = st.split.where(F.col("is_test")).join(modelling.intent_scores(st), "customer_id")
+    return evaluation.calibration(rows, "applied_flag", "intent_probability")
+
+
 def intent_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.threshold_metrics(_scored_rows(spark, tables_dir), "applied_flag", "intent_probability")
 

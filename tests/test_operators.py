@@ -307,3 +307,23 @@ def test_income_gap_by_segment_matches_brute_force(spark):
         assert r["median_gap_pct"] == pytest.approx(lower_median(known)) if known else r["median_gap_pct"] is None
         share = 100.0 * sum(g > 15.0 for g in known) / len(known) if known else None
         assert r["pct_gap_above_threshold"] == pytest.approx(share) if known else r["pct_gap_above_threshold"] is None
+
+
+def test_calibration_bins_match_brute_force(spark):
+    # Made-up scores: bin edges, a score of exactly 1, nulls and an empty middle.
+    rows = [(0.0, 0), (0.05, 1), (0.1, 0), (0.19, 1), (0.19, 0), (0.95, 1), (1.0, 1), (1.0, 0),
+            (None, 1), (0.5, None), (0.55, 1)]
+    df = spark.createDataFrame(rows, "p double, y int")
+    got = {r["bin"]: r for r in evaluation.calibration(df, "y", "p").collect()}
+    want = {}
+    for p, y in rows:
+        if p is None or y is None:
+            continue
+        want.setdefault(min(int(p * 10), 9), []).append((p, y))
+    assert set(got) == set(want)
+    for b, items in want.items():
+        r = got[b]
+        assert r["n"] == len(items)
+        assert r["mean_score"] == pytest.approx(sum(p for p, _ in items) / len(items))
+        assert r["observed_rate"] == pytest.approx(sum(y for _, y in items) / len(items))
+        assert (r["bin_low"], r["bin_high"]) == pytest.approx((b / 10, (b + 1) / 10))
