@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leadlens.llm.licences import scan_licences
+from leadlens.llm.overlap import find_overlaps
+from leadlens.llm.packing import pack_documents
+from leadlens.llm.quality import score_quality
+from leadlens.llm.sentence_runs import drop_repeated_passages
 from leadlens.llm.set_join import shingle_components
+from leadlens.llm.site_lines import drop_boilerplate_lines
+
+GOOD_SCORE = 0.7
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -14,3 +23,57 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies of every document: three-word shingle sets at 90 % similarity or more."""
     return shingle_components(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones.
+
+    Documents whose id hashes into the held-out quarter never train the trees,
+    so their labels measure the scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = _table(spark, tables_dir, "labels").where(~held_out)
+    scores = score_quality(_table(spark, tables_dir, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         F.when(F.col("score") >= GOOD_SCORE, 1).otherwise(0).alias("predicted"))
+
+
+def site_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that are boilerplate of its source."""
+    return drop_boilerplate_lines(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages found in the documents, one row per document and benchmark item."""
+    return find_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def count_words(text: str):
+    """Number of words in a text column, parted by white space."""
+    return F.size(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda w: w != ""))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of all documents in training sequences of 2,048 words; equal texts never share a sequence."""
+    documents = _table(spark, tables_dir, "documents").select(
+        "doc_id", "source", count_words("text").alias("n_words"), F.md5("text").alias("copy_of"))
+    return pack_documents(documents, "n_words", cluster_col="copy_of")
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices of every document, with the labels they prove."""
+    scanned = scan_licences(_table(spark, tables_dir, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    notices = F.array_distinct("notices.label")
+    return scanned.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
+        # A whole notice is proof; a phrase alone only names a licence.
+        F.when(F.size(notices) > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"))
+
+
+def repeated_passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document already holds."""
+    return drop_repeated_passages(_table(spark, tables_dir, "documents"))

@@ -57,7 +57,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number modulo 2**64, and their inverses."""
     inverse = pow(_BASE, -1, 2**64)
     out = []
     for base in (_BASE, inverse):
@@ -91,7 +92,7 @@ def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     """A 64-bit hash of the bytes between each start and end, A-Z read as a-z."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(1 << max(16, int(len(raw)).bit_length()))
+    power, inverse = powers(1 << max(16, int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * power[:len(raw)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts])
@@ -112,6 +113,13 @@ def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def stretch_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hash of the values between each start and stop; stretches may overlap and differ in length."""
+    power, inverse = powers(1 << max(16, len(values).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * power[:len(values)])])
+    return mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
+
+
 def group_ids(bounds: np.ndarray) -> np.ndarray:
     """For n + 1 bounds, the group number of each element."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
