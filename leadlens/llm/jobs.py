@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import scan_licences
 from leadlens.llm.overlap import find_overlaps
 from leadlens.llm.packing import pack_documents
+from leadlens.llm.pivot_index import nearest_neighbours
 from leadlens.llm.quality import score_quality
 from leadlens.llm.sentence_runs import drop_repeated_passages
 from leadlens.llm.set_join import shingle_components
 from leadlens.llm.site_lines import drop_boilerplate_lines
+from leadlens.llm.token_files import count_tokens, write_token_files
+from leadlens.session import new_run_folder
 
 GOOD_SCORE = 0.7
+END_OF_DOCUMENT = 50256
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +84,26 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document already holds."""
     return drop_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's words."""
+    return backoff_scores(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted in flat token files written from the texts.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that the environment
+    variable TOKENIZER_DIR names.
+    """
+    folder = new_run_folder(spark, "tokens")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    places = write_token_files(_table(spark, tables_dir, "documents"), folder, ranks, END_OF_DOCUMENT)
+    return places.join(count_tokens(spark, folder, END_OF_DOCUMENT), ["file", "place"]).select("doc_id", "n_tokens")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
