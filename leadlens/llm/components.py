@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     work_root(edges.sparkSession)
     edges = edges.where("a is not null and b is not null and a <> b").select("a", "b").distinct().checkpoint()
     ids = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    labels = ids.withColumn("component", F.col("id"))
+    labels = ids.withColumn("component", F.col("id"))  # cut from its lineage each round: plans stay small
     while not edges.isEmpty():
         both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                             .alias("e")).select("e.a", "e.b")
@@ -33,5 +33,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = (edges.join(near, "a").join(far, "b").where("pa <> pb")
                  .select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b")).distinct().checkpoint())
         labels = (labels.join(parents.withColumnRenamed("node", "component"), "component", "left")
-                  .select("id", F.coalesce("parent", "component").alias("component")))
+                  .select("id", F.coalesce("parent", "component").alias("component")).checkpoint())
     return labels
