@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadlens.llm.words import group_ids, text_slices, words_of
 from leadlens.session import work_root
 
-VOCABULARY = 50_000
+VOCABULARY = 50_000  # at most 65,536
 BACKOFF = 0.4
 _HELD_ROWS = 2_000_000  # distinct n-grams that a counting task holds before it passes them on
 
@@ -29,16 +29,16 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
 
 
-def _counted(slices: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _counted(slices: Iterator[np.ndarray], kind: type) -> Iterator[pa.RecordBatch]:
     """(key, n) rows of the keys in ``slices``, summed as far as memory allows."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys, counts = np.zeros(0, kind), np.zeros(0, np.int64)
     for found in slices:
         own, n = np.unique(found, return_counts=True)
         keys, counts = _summed(np.concatenate([keys, own]), np.concatenate([counts, n]))
         if len(keys) > _HELD_ROWS:
-            yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
+            yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
             keys, counts = keys[:0], counts[:0]
-    yield pa.record_batch({"key": pa.array(keys.view(np.int64)), "n": pa.array(counts)})
+    yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
 
 
 def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -54,12 +54,15 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     and a null ``score``. Rows with a null id are counted but not scored; rows
     that share an id are summed. Other columns are not read.
     """
+    if vocabulary > 1 << 16:
+        raise ValueError("two words must fit into 32 bits: the vocabulary holds 65,536 words at most")
     spark = documents.sparkSession
     work_root(spark)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted(words_of(raw, offsets)[0] for b in batches for _, raw, offsets in text_slices(b.column("text")))
+        return _counted((words_of(raw, offsets)[0].view(np.int64) for b in batches
+                         for _, raw, offsets in text_slices(b.column("text"))), np.int64)
 
     words = source.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     n_total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -85,14 +88,18 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         after[1:] &= known[1:] & known[:-1]
         return np.flatnonzero(after)
 
+    def pair_keys(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The words before and at each position in one 32-bit number."""
+        return ((codes[at - 1] << 16) | codes[at]).astype(np.uint32).view(np.int32)
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
                 for _, raw, offsets in text_slices(batch.column("text")):
                     codes, bounds = encoded(raw, offsets)
                     at = pairs(codes, bounds)
-                    yield (codes[at - 1].astype(np.uint64) << np.uint64(32)) | codes[at].astype(np.uint64)
-        return _counted(found())
+                    yield pair_keys(codes, at)
+        return _counted(found(), np.int32)
 
     def scored(raw: np.ndarray, offsets: np.ndarray):
         """Codes, bounds, text numbers, counts in other documents and backed-off logarithms of a slice's words."""
@@ -117,7 +124,7 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             for row, raw, offsets in text_slices(batch.column("text")):
                 codes, bounds, doc, others, alone = scored(raw, offsets)
                 at = pairs(codes, bounds)
-                key = (codes[at - 1].astype(np.int64) << 32) | codes[at]
+                key = pair_keys(codes, at)
                 order = np.lexsort((key, doc[at]))
                 at, key = at[order], key[order]
                 new = np.ones(len(at), bool)
@@ -125,14 +132,14 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 first = np.flatnonzero(new)
                 at = at[first]
                 yield pa.record_batch({
-                    "id": batch.column("id").take(pa.array(row + doc[at])), "key": pa.array(key[first], pa.int64()),
+                    "id": batch.column("id").take(pa.array(row + doc[at])), "key": pa.array(key[first], pa.int32()),
                     "n": pa.array(np.diff(np.append(first, len(new))), pa.int32()),
                     "part": pa.array(-np.log(others[at - 1]) - alone[at], pa.float32())})
 
-    table = source.mapInArrow(count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("total"))
+    table = source.mapInArrow(count_pairs, "key int, n long").groupBy("key").agg(F.sum("n").alias("total"))
     scored_ids = source.where("id is not null")
     plain = scored_ids.mapInArrow(score_words, "id long, words long, gain double")
-    exploded = scored_ids.mapInArrow(document_pairs, "id long, key long, n int, part float")
+    exploded = scored_ids.mapInArrow(document_pairs, "id long, key int, n int, part float")
     joined = exploded.join(table, "key").where("total > n").select(
         "id", F.lit(0).cast("long").alias("words"),
         (F.col("n") * (F.log(F.col("total") - F.col("n")) + F.col("part"))).alias("gain"))
