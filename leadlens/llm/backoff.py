@@ -66,7 +66,16 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     words = source.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     n_total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    top = words.orderBy(F.desc("n"), "key").limit(vocabulary).toPandas()  # bounded by the vocabulary's size
+    # A coarse histogram of the counts tells below which count no word can be in the vocabulary,
+    # so that sorting and the driver see little more than the vocabulary itself.
+    level = F.floor(8 * F.log2("n"))
+    levels = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    held, lowest = 0, 0
+    for r in levels:
+        held, lowest = held + r["count"], r["level"]
+        if held >= vocabulary:
+            break
+    top = words.where(level >= lowest).orderBy(F.desc("n"), "key").limit(vocabulary).toPandas()
     hashes = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     counts = top["n"].to_numpy(np.int64)[order]
