@@ -14,26 +14,26 @@ threshold. The join is size-aware:
   posting a set in its lists and scanning it there (``light_limit``).
 
 Lists are never expanded into pairs. Each member is tied to the smallest id in
-its list; the tied families are then searched exactly, with inverted lists over
-their rarest shingles first, and only links that join two groups are kept. A
-family too large for one task is cut into blocks, and each pair of blocks is
-searched by itself.
+its list; the tied families are then searched exactly, range of sizes by range of
+sizes, with inverted lists over their rarest shingles first, and only links that
+join two groups are kept. A range too large for one task is cut into blocks, and
+each pair of blocks is searched by itself.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components
 from leadlens.llm.words import NON_SPACE, distinct_runs, group_ids, mix, text_slices, words_of
 from leadlens.session import work_root
 
-SPARE_PARTS = 1
 BLOCK_ELEMENTS = 4_000_000  # shingles that one search task holds, 32 MB
 
 
@@ -46,7 +46,7 @@ def light_limit(percent: int) -> int:
     """Largest set size for which enumerating subsets is cheaper than inverted lists."""
     size = 0
     while differing(size + 1, percent) <= 1:
-        lists = 2 * (differing(size + 1, percent) + 1 + SPARE_PARTS)
+        lists = 2 * (differing(size + 1, percent) + 2)
         if 1 + (size + 1) > lists + (size + 1):  # subsets enumerated; list entries and shingles scanned
             break
         size += 1
@@ -61,12 +61,30 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds + [bounds[-1] * 100 // percent + 1])
 
 
+def parts_of(edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size class, the number of parts and how many of them are spare.
+
+    Partners agree in more parts than there are spare ones. A set rarely has so
+    many empty parts, so partners nearly always agree in one that holds shingles.
+    """
+    parts, spare = [], []
+    for low, high in zip(edges, edges[1:]):
+        least = differing(int(high) - 1, percent) + 1
+        extra = np.arange(1, least + 2)
+        empty = (least + extra) * np.exp(-low / (least + extra))
+        enough = extra >= empty + 3 * np.sqrt(empty)
+        extra = int(extra[np.argmax(enough)])  # 1 where no number is enough, as for small sets
+        parts.append(least + extra)
+        spare.append(extra)
+    return np.array(parts), np.array(spare)
+
+
 def _list_keys(hashes: np.ndarray, bounds: np.ndarray, members: np.ndarray, classes: np.ndarray,
                edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(document, key) for each part of each member set, cut as its class says."""
     if not len(members):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    parts = (edges[classes + 1] - 1) * (100 - percent) // percent + 1 + SPARE_PARTS
+    parts, spare = (x[classes] for x in parts_of(edges, percent))
     sizes = np.diff(bounds)[members]
     owner = np.repeat(np.arange(len(members)), sizes)
     within = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -81,7 +99,7 @@ def _list_keys(hashes: np.ndarray, bounds: np.ndarray, members: np.ndarray, clas
     # Partners may agree only in empty parts if both have more of them than there are spare ones.
     filled = np.bincount(docs, minlength=len(members))
     extra_docs, extra_parts = [], []
-    for m in np.flatnonzero(parts - filled > SPARE_PARTS):
+    for m in np.flatnonzero(parts - filled > spare):
         empty = np.setdiff1d(np.arange(parts[m], dtype=np.uint64), part[docs == m])
         extra_docs.append(np.full(len(empty), m))
         extra_parts.append(empty)
@@ -183,50 +201,68 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     work_root(documents.sparkSession)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
+    def contents(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """One number per set that equal sets share."""
+        total, filled = np.zeros(len(bounds) - 1, np.uint64), np.flatnonzero(np.diff(bounds))
+        if len(filled):
+            total[filled] = np.add.reduceat(mix(hashes), bounds[filled])
+        return total.view(np.int64)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, bounds in _sets(batch.column("text"), words):
-                keys, offsets = candidate_keys(hashes, bounds, percent)
-                sizes, total = np.diff(bounds), np.zeros(len(bounds) - 1, np.uint64)
-                filled = np.flatnonzero(sizes)
-                if len(filled):
-                    total[filled] = np.add.reduceat(mix(hashes), bounds[filled])
                 yield pa.record_batch({
-                    "id": batch.column("id").slice(row, len(sizes)), "n": pa.array(sizes, pa.int64()),
-                    "content": pa.array(total.view(np.int64)),
-                    "keys": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(keys.view(np.int64)))})
+                    "id": batch.column("id").slice(row, len(bounds) - 1), "n": pa.array(np.diff(bounds), pa.int64()),
+                    "content": pa.array(contents(hashes, bounds))})
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys of the sets; of equal sets that are read together, only the one with the smallest id is posted."""
+        for batch in batches:
+            for row, hashes, bounds in _sets(batch.column("text"), words):
+                ids = batch.column("id").slice(row, len(bounds) - 1).to_numpy()
+                order = np.argsort(ids, kind="stable")
+                posted = np.zeros(len(ids), bool)
+                posted[order[np.unique(contents(hashes, bounds)[order], return_index=True)[1]]] = True
+                keys, offsets = candidate_keys(hashes, bounds, percent)
+                doc = group_ids(offsets)
+                yield pa.record_batch({"id": pa.array(ids[doc[posted[doc]]]), "key": pa.array(keys[posted[doc]].view(np.int64))})
 
-    described = source.mapInArrow(describe, "id long, n long, content long, keys array<long>").checkpoint()
+    described = source.mapInArrow(describe, "id long, n long, content long").checkpoint()
     # Equal sets count as one: the smallest id stands for them.
     equal = (described.where("n > 0 and id is not null").groupBy("n", "content").agg(F.min("id").alias("first_id")))
 
-    keyed = described.where("id is not null").select("id", F.explode("keys").alias("key"))
-    met = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-    ties = (keyed.join(met.where("first_id < last_id").select("key", "first_id"), "key")
-            .select(F.col("id").alias("a"), F.col("first_id").alias("b")))
+    keyed = source.where("id is not null").mapInArrow(post, "id long, key long")
+    ties = (keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b"))
+            .where("a <> b"))
     families = connected_components(ties)
 
     sizes = described.select("id", "n").join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
     members = families.join(sizes, "id").groupBy("id", "component").agg(F.max("n").alias("n"))
-    totals = members.groupBy("component").agg(F.sum("n").alias("shingles"), F.count(F.lit(1)).alias("sets"))
-    blocks = F.ceil(F.col("shingles") / (BLOCK_ELEMENTS // 2)).cast("int")
-    members = (members.join(totals.where("sets > 1"), "component")
-               .withColumn("blocks", F.when(F.col("shingles") <= BLOCK_ELEMENTS, 1).otherwise(blocks))
-               .select("id", "component", "blocks", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block")))
+    # Partners differ little in size, so a family is searched in overlapping ranges of sizes.
+    # The ranges are a little wider than need be, against rounding.
+    span = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
+    ranged = members.withColumn("range", F.explode(F.array(span, span - 1)))
+    totals = ranged.groupBy("component", "range").agg(F.sum("n").alias("shingles"), F.count(F.lit(1)).alias("sets"))
+    blocks = F.when(F.col("shingles") <= BLOCK_ELEMENTS, 1).otherwise(F.ceil(F.col("shingles") / (BLOCK_ELEMENTS // 2)))
+    places = (ranged.join(totals.where("sets > 1"), ["component", "range"]).withColumn("blocks", blocks.cast("int"))
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+              .groupBy("id", "component").agg(F.collect_list(F.struct("range", "blocks", "block")).alias("places")))
 
     def collect_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, bounds in _sets(batch.column("text"), words):
                 part = batch.slice(row, len(bounds) - 1)
                 yield pa.record_batch({
-                    **{c: part.column(c) for c in ("id", "component", "blocks", "block")},
+                    **{c: part.column(c) for c in ("id", "component", "places")},
                     "shingles": pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
-    sets = (source.join(members, "id").mapInArrow(
-        collect_sets, "id long, component long, blocks int, block int, shingles binary")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-                "shingles"))
+    place = "struct<range:int,blocks:int,block:int>"
+    sets = (source.join(places, "id").mapInArrow(
+        collect_sets, f"id long, component long, places array<{place}>, shingles binary")
+        .select("id", "component", "shingles", F.explode("places").alias("at"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("at.blocks") - 1)))
+        .select("id", "component", "at.range", F.least("at.block", "other").alias("one"),
+                F.greatest("at.block", "other").alias("two"), "shingles"))
 
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
@@ -236,7 +272,7 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
         ends = ids[np.array(links, np.int64).reshape(-1, 2)]
         return pa.table({"a": pa.array(ends[:, 0], pa.int64()), "b": pa.array(ends[:, 1], pa.int64())})
 
-    links = sets.groupBy("component", "one", "two").applyInArrow(search, "a long, b long")
+    links = sets.groupBy("component", "range", "one", "two").applyInArrow(search, "a long, b long")
     linked = connected_components(links).select(F.col("id").alias("first_id"), "component")
     classes = equal.join(linked, "first_id", "left").select("n", "content", F.coalesce("component", "first_id").alias("c"))
     return (described.select("id", "n", "content").join(classes, ["n", "content"], "left")
