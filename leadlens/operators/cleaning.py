@@ -7,7 +7,7 @@ map task before the shuffle and a repeated key costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.text import norm_code, norm_text
@@ -19,21 +19,20 @@ LEDGER_CUTOFF = "2025-06-30"
 MAX_SESSION_SECONDS = 86_400
 
 
-def _one_per_key(df: DataFrame, key: str, order: Column | None = None) -> DataFrame:
-    """One row per ``key``: the row with the least ``order`` (any copy if None)."""
-    others = [c for c in df.columns if c != key]
-    if order is None:
-        picked = F.min(F.struct(*others)).alias("_r")
-    else:
-        picked = F.min_by(F.struct(*others), order).alias("_r")
-    return df.groupBy(key).agg(picked).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
+def _one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for tables whose rows with one key are copies.
+
+    Every column is aggregated by itself, so columns that a query doesn't use
+    are neither read nor shuffled.
+    """
+    others = [F.min(c).alias(c) for c in df.columns if c != key]
+    return df.groupBy(key).agg(*others).select(*df.columns)
 
 
 def clean_customers(customer_master: DataFrame) -> DataFrame:
     """One row per customer_id with trimmed, lower-cased categorical codes.
 
-    Rows sharing an id are re-exported copies; the least row (by value) is kept
-    so the result does not depend on input order. Codes that are empty after
+    Rows sharing an id are re-exported copies, of which one is kept. Codes that are empty after
     trimming become null; every other column is kept exactly as stored.
     """
     one = _one_per_key(customer_master, "customer_id")
@@ -45,14 +44,13 @@ def dedup_ledger(transaction_ledger: DataFrame) -> DataFrame:
     """One row per transaction_id, keeping the earliest ``ingested_at``.
 
     Re-deliveries agree in every column but ``ingested_at``; exact copies are
-    absorbed the same way. Nulls in other columns are kept.
+    absorbed the same way. Nulls in other columns are kept. Columns are aggregated
+    one by one, so unused ones are neither read nor shuffled.
     """
-    cols = transaction_ledger.columns
-    others = [c for c in cols if c not in ("transaction_id", "ingested_at")]
-    agg = (transaction_ledger.groupBy("transaction_id")
-           .agg(F.min("ingested_at").alias("ingested_at"),
-                F.min_by(F.struct(*others), F.col("ingested_at")).alias("_r")))
-    return agg.select(*[F.col(f"_r.{c}").alias(c) if c in others else F.col(c) for c in cols])
+    one = transaction_ledger.groupBy("transaction_id").agg(
+        *[(F.min(c) if c == "ingested_at" else F.min_by(c, "ingested_at")).alias(c)
+          for c in transaction_ledger.columns if c != "transaction_id"])
+    return one.select(*transaction_ledger.columns)
 
 
 def dedup_events(behavioral_log: DataFrame) -> DataFrame:
