@@ -1,6 +1,6 @@
 """Connected components of a graph given as a table of edges.
 
-Each round maps every node to its smallest neighbour and rewrites the edges with
+Each round maps every node to its smallest neighbour's smallest neighbour and rewrites the edges with
 the mapped ends, so the edge table shrinks until no edge joins two different
 nodes. The rounds' maps are then applied one after another. Only aggregates and
 joins are used: a node with millions of neighbours is combined inside map tasks.
@@ -26,8 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
                             .alias("e")).select("e.a", "e.b")
-        parents = (both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("parent"))
-                   .checkpoint())
+        parents = (both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("parent")))
+        # Going on to the parent's parent halves the number of rounds.
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("top"))
+        parents = parents.join(above, "parent").select("node", F.col("top").alias("parent")).checkpoint()
         far = parents.select(F.col("node").alias("b"), F.col("parent").alias("pb"))
         near = parents.select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         edges = (edges.join(near, "a").join(far, "b").where("pa <> pb")
