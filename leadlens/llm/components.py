@@ -1,8 +1,8 @@
 """Connected components of a graph given as a table of edges.
 
-Each round maps every node to its smallest neighbour's smallest neighbour and rewrites the edges with
-the mapped ends, so the edge table shrinks until no edge joins two different
-nodes. The rounds' maps are then applied one after another. Only aggregates and
+Each round maps every node to its smallest neighbour's smallest neighbour and
+rewrites the edges with the mapped ends, so the edge table shrinks until no edge
+joins two different nodes. The rounds' maps are then applied one after another. Only aggregates and
 joins are used: a node with millions of neighbours is combined inside map tasks.
 """
 
