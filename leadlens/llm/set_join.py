@@ -9,7 +9,8 @@ threshold. The join is size-aware:
 * **Heavy sets** are posted in inverted lists. The hash range is cut into more
   parts than two partners can have differing shingles, so at least one part
   holds the same shingles in both. A list collects the sets that agree in one
-  part. Unrelated documents that share a common passage rarely agree in a part.
+  part. There are more parts than need be, so each set leaves its most frequent
+  ones out: documents that merely share a common passage seldom meet.
 * The boundary is the largest size at which enumerating subsets costs less than
   posting a set in its lists and scanning it there (``light_limit``).
 
@@ -35,6 +36,7 @@ from leadlens.llm.words import NON_SPACE, distinct_runs, group_ids, mix, text_sl
 from leadlens.session import work_root
 
 BLOCK_ELEMENTS = 4_000_000  # shingles that one search task holds, 32 MB
+PASSAGE_SHARE = 0.2  # of a set: a common passage of this size should not tie documents
 
 
 def differing(size: int, percent: int) -> int:
@@ -64,15 +66,17 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
 def parts_of(edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each size class, the number of parts and how many of them are spare.
 
-    Partners agree in more parts than there are spare ones. A set rarely has so
-    many empty parts, so partners nearly always agree in one that holds shingles.
+    Partners agree in more parts than there are spare ones, so in any order of all
+    parts they still share one after each has left out its last ``spare`` ones. Empty
+    parts come last, before them the most frequent. There are enough spare parts for
+    those that are empty or hold shingles of one common passage only.
     """
     parts, spare = [], []
     for low, high in zip(edges, edges[1:]):
         least = differing(int(high) - 1, percent) + 1
         extra = np.arange(1, least + 2)
-        empty = (least + extra) * np.exp(-low / (least + extra))
-        enough = extra >= empty + 3 * np.sqrt(empty)
+        useless = (least + extra) * np.exp(-low * (1 - PASSAGE_SHARE) / (least + extra))
+        enough = extra >= useless + 3 * np.sqrt(useless)
         extra = int(extra[np.argmax(enough)])  # 1 where no number is enough, as for small sets
         parts.append(least + extra)
         spare.append(extra)
@@ -80,10 +84,10 @@ def parts_of(edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _list_keys(hashes: np.ndarray, bounds: np.ndarray, members: np.ndarray, classes: np.ndarray,
-               edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(document, key) for each part of each member set, cut as its class says."""
+               edges: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, key, spare keys of the document) for each part of each member set, cut as its class says."""
     if not len(members):
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     parts, spare = (x[classes] for x in parts_of(edges, percent))
     sizes = np.diff(bounds)[members]
     owner = np.repeat(np.arange(len(members)), sizes)
@@ -96,11 +100,11 @@ def _list_keys(hashes: np.ndarray, bounds: np.ndarray, members: np.ndarray, clas
     starts = np.flatnonzero(new)
     sums = np.add.reduceat(mix(own), starts)
     docs, part = owner[starts], part[starts]
-    # Partners may agree only in empty parts if both have more of them than there are spare ones.
+    # Empty parts are left out first. Only a set with more of them than spare ones posts the rest.
     filled = np.bincount(docs, minlength=len(members))
     extra_docs, extra_parts = [], []
     for m in np.flatnonzero(parts - filled > spare):
-        empty = np.setdiff1d(np.arange(parts[m], dtype=np.uint64), part[docs == m])
+        empty = np.setdiff1d(np.arange(parts[m], dtype=np.uint64), part[docs == m])[:parts[m] - filled[m] - spare[m]]
         extra_docs.append(np.full(len(empty), m))
         extra_parts.append(empty)
     if extra_docs:
@@ -108,18 +112,21 @@ def _list_keys(hashes: np.ndarray, bounds: np.ndarray, members: np.ndarray, clas
         part = np.concatenate([part, *extra_parts])
         sums = np.concatenate([sums, np.zeros(len(docs) - len(sums), np.uint64)])
     keys = mix(sums + mix(part * np.uint64(0x9E3779B97F4A7C15) + classes[docs].astype(np.uint64) + np.uint64(1)))
-    return members[docs], keys
+    return members[docs], keys, np.maximum(spare - (parts - filled), 0)[docs]
 
 
-def candidate_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which each set meets its possible partners, and n + 1 offsets of them."""
+def candidate_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set, key, family of keys) under which each set meets its possible partners.
+
+    A set may leave out the ``family // 2`` most frequent keys of each of its families.
+    """
     sizes = np.diff(bounds)
     limit = light_limit(percent)
     totals = np.zeros(len(sizes), np.uint64)
     filled = np.flatnonzero(sizes)
     if len(filled):
         totals[filled] = np.add.reduceat(mix(hashes), bounds[filled])
-    docs, keys = [], []
+    docs, keys, kinds = [], [], []
     light = np.flatnonzero((sizes > 0) & (sizes <= limit * 100 // percent))
     docs.append(light)
     keys.append(mix(totals[light]))
@@ -127,16 +134,16 @@ def candidate_keys(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     some = np.flatnonzero((sizes[doc] > 1) & (sizes[doc] <= limit * 100 // percent))
     docs.append(doc[some])
     keys.append(mix(totals[doc[some]] - mix(hashes[some])))
+    kinds.append(np.zeros(len(light) + len(some), np.int64))
     edges = size_classes(percent, int(sizes.max(initial=0)))
     heavy = np.flatnonzero(sizes > limit)
     classes = np.searchsorted(edges, sizes[heavy], "right") - 1
-    for members, cls in ((heavy, classes), (heavy[classes > 0], classes[classes > 0] - 1)):
-        d, k = _list_keys(hashes, bounds, members, cls, edges, percent)
+    for lower, members, cls in ((0, heavy, classes), (1, heavy[classes > 0], classes[classes > 0] - 1)):
+        d, k, spare = _list_keys(hashes, bounds, members, cls, edges, percent)
         docs.append(d)
         keys.append(k)
-    docs, keys = np.concatenate(docs), np.concatenate(keys)
-    order = np.argsort(docs, kind="stable")
-    return keys[order], np.searchsorted(docs[order], np.arange(len(sizes) + 1))
+        kinds.append(2 * spare + lower)
+    return np.concatenate(docs), np.concatenate(keys), np.concatenate(kinds)
 
 
 def spanning_links(hashes: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -223,17 +230,20 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
                 order = np.argsort(ids, kind="stable")
                 posted = np.zeros(len(ids), bool)
                 posted[order[np.unique(contents(hashes, bounds)[order], return_index=True)[1]]] = True
-                keys, offsets = candidate_keys(hashes, bounds, percent)
-                doc = group_ids(offsets)
-                yield pa.record_batch({"id": pa.array(ids[doc[posted[doc]]]), "key": pa.array(keys[posted[doc]].view(np.int64))})
+                doc, keys, kinds = candidate_keys(hashes, bounds, percent)
+                doc, keys, kinds = (x[posted[doc]] for x in (doc, keys, kinds))
+                yield pa.record_batch({"id": pa.array(ids[doc]), "key": pa.array(keys.view(np.int64)),
+                                       "family": pa.array(kinds.astype(np.int32))})
 
     described = source.mapInArrow(describe, "id long, n long, content long").checkpoint()
     # Equal sets count as one: the smallest id stands for them.
     equal = (described.where("n > 0 and id is not null").groupBy("n", "content").agg(F.min("id").alias("first_id")))
 
-    keyed = source.where("id is not null").mapInArrow(post, "id long, key long")
-    ties = (keyed.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b"))
-            .where("a <> b"))
+    keyed = source.where("id is not null").mapInArrow(post, "id long, key long, family int")
+    frequent_first = Window.partitionBy("id", "family").orderBy(F.desc("sets"), F.desc("key"))
+    met = (keyed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("sets > 1")
+           .withColumn("place", F.row_number().over(frequent_first)).where("place > family div 2"))
+    ties = met.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a <> b")
     families = connected_components(ties)
 
     sizes = described.select("id", "n").join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")

@@ -67,6 +67,24 @@ def test_near_copies_equal_brute_force(docs, words, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == _components(docs.collect(), words, percent)
 
 
+def test_near_copies_are_found_among_documents_that_share_passages(spark):
+    """Made-up texts: each holds two of five common passages, every third one has copies with more and more changes."""
+    rng, rows = random.Random(11), []
+    passages = [_made_up(rng, 60) for _ in range(5)]
+    for i in range(60):
+        words = _made_up(rng, 90) + rng.choice(passages) + _made_up(rng, 90) + rng.choice(passages)
+        rows.append((i, " ".join(words)))
+        for k in range(4 if i % 3 == 0 else 0):
+            for _ in range(5 + k):
+                words[rng.randrange(len(words))] = f"changed{k}"
+            rows.append((100 * (k + 1) + i, " ".join(words)))
+    table = spark.createDataFrame([(i, t, "s", "x") for i, t in rows], SCHEMA)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in shingle_components(table).collect()}
+    want = _components(table.collect(), 5, 80)
+    assert got == want
+    assert 60 < len({c for _, c in want.values()}) < len(rows)
+
+
 def test_backoff_scores_equal_their_definition(docs):
     texts = [(r["doc_id"], re.findall("[a-z]+", (r["text"] or "").lower())) for r in docs.where("doc_id > 0").collect()]
     single, pairs = Counter(w for _, t in texts for w in t), Counter(p for _, t in texts for p in zip(t, t[1:]))
