@@ -35,7 +35,7 @@ from leadlens.llm.components import connected_components
 from leadlens.llm.words import NON_SPACE, distinct_runs, group_ids, mix, text_slices, words_of
 from leadlens.session import work_root
 
-BLOCK_ELEMENTS = 4_000_000  # shingles that one search task holds, 32 MB
+BLOCK_ELEMENTS = 2_000_000  # shingles that one search task holds, 16 MB
 PASSAGE_SHARE = 0.2  # of a set: a common passage of this size should not tie documents
 
 
