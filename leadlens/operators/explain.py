@@ -211,7 +211,8 @@ def contributions(spark, vectors: DataFrame, trees: list, base: float,
     schema = T.StructType([T.StructField("customer_id", T.StringType()),
                            T.StructField("contribution", T.ArrayType(T.DoubleType())),
                            T.StructField("base_value", T.DoubleType())])
-    return vectors.select("customer_id", "x").mapInPandas(run, schema)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return vectors.select("customer_id", "x").repartition(tasks, "customer_id").mapInPandas(run, schema)
 
 
 def standardised_contributions(features: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -278,16 +279,20 @@ def merge_explanations(income_lists: DataFrame, intent_lists: DataFrame) -> Data
         F.coalesce("intent_drivers", empty).alias("intent_drivers"))
 
 
+def importance_sample(customers: DataFrame, sample: int = 500, seed: int = 42) -> DataFrame:
+    """The first ``sample`` rows by MD5 of ``"<seed>:<customer_id>"``: a bounded top-k, taken per partition and merged."""
+    return customers.orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id"))), "customer_id").limit(sample)
+
+
 def global_importance(contribs: DataFrame, feature_names: tuple[str, ...], model: str,
                       sample: int = 500, seed: int = 42) -> DataFrame:
     """Mean |contribution| per feature over a fixed sample of at most ``sample`` rows.
 
-    The sample is the first rows by MD5 of ``"<seed>:<customer_id>"`` (a
-    bounded top-k, taken per partition and merged). Rank 1 is the largest;
-    ties go by feature position.
+    The sample is ``importance_sample``; contributions of that sample alone give
+    the same result. Rank 1 is the largest; ties go by feature position.
     """
     from pyspark.sql.window import Window
-    picked = contribs.orderBy(F.md5(F.concat(F.lit(f"{seed}:"), F.col("customer_id"))), "customer_id").limit(sample)
+    picked = importance_sample(contribs, sample, seed)
     long = picked.select(F.posexplode("contribution").alias("i", "v"))
     names = F.array(*[F.lit(f) for f in feature_names])
     agg = long.groupBy("i").agg(F.avg(F.abs("v")).alias("mean_abs_shap"))

@@ -1,57 +1,69 @@
-"""Fitted-model store and stage-completion markers in the shared work folder.
+"""Fitted-model store, run folders and stage-completion markers in the shared work folder.
 
-A model is stored under a key made of its kind, its parameters and a content
-hash of the exact rows it is trained on (row count plus the sum of a 64-bit
-hash of every row, computed by one aggregate). Re-running a job on unchanged
-inputs reloads the model instead of boosting 300 trees again; any change to
-the training rows or parameters gives a new key and a new fit.
+Every fitted model is saved to a folder of its own and entered in an index under
+a key made of its kind, its parameters and the files of its source tables. A job that only
+scores loads the newest model of its key; a job that trains always fits. Nothing
+stored is ever replaced.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.session import work_root
+from leadlens.sources.tables import path_exists
 
 _loaded: dict[str, PipelineModel] = {}
 
 
-def content_key(df: DataFrame) -> str:
-    """Order-independent fingerprint of the rows of ``df``."""
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}-{row['h']}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def model_path(spark: SparkSession, kind: str, key_parts: list[str]) -> str:
-    digest = hashlib.sha1("|".join([kind, *key_parts]).encode()).hexdigest()[:20]
-    return f"{work_root(spark)}/leadlens/models/{kind}-{digest}"
-
-
-def fitted(spark: SparkSession, kind: str, key_parts: list[str], fit) -> tuple[PipelineModel, str]:
-    """Load the stored model for this key, or call ``fit()`` and store it."""
-    path = model_path(spark, kind, key_parts)
-    if path in _loaded:
-        return _loaded[path], path
-    if path_exists(spark, f"{path}/_COMPLETE"):
-        model = PipelineModel.load(path)
-    else:
-        model = fit()
-        model.write().overwrite().save(path)
-        spark.createDataFrame([(kind,)], "kind string").write.mode("overwrite").json(f"{path}/_COMPLETE")
-        model = PipelineModel.load(path)
-    _loaded[path] = model
-    return model, path
+def source_key(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
+    """Fingerprint of the tables' files (path, size and time of change); no column is read."""
+    parts = []
+    for name in names:
+        files = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count(F.lit(1)).alias("n"),
+                        F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
+        parts.append(f"{name}-{row['n']}-{row['h']}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:20]
+
+
+def _index(spark: SparkSession, kind: str, key: str) -> str:
+    return f"{work_root(spark)}/leadlens/index/{kind}-{hashlib.sha1(key.encode()).hexdigest()[:20]}"
+
+
+def enter(spark: SparkSession, kind: str, key: str, folder: str) -> None:
+    """Make ``folder`` the newest one of this kind and key."""
+    (spark.createDataFrame([(folder,)], "folder string").withColumn("entered", F.current_timestamp())
+     .write.mode("append").parquet(_index(spark, kind, key)))
+
+
+def newest(spark: SparkSession, kind: str, key: str) -> str | None:
+    """The folder entered last under this kind and key, if any."""
+    if not path_exists(spark, f"{_index(spark, kind, key)}/_SUCCESS"):
+        return None
+    row = spark.read.parquet(_index(spark, kind, key)).orderBy(F.desc("entered")).first()
+    return row["folder"] if row else None
+
+
+def fitted(spark: SparkSession, kind: str, key: str, fit: Callable[[], PipelineModel],
+           train: bool) -> tuple[PipelineModel, str]:
+    """The newest stored model of this key, or a new one if there is none or ``train`` is set; and its folder."""
+    path = None if train else newest(spark, kind, key)
+    if path is None:
+        path = f"{work_root(spark)}/leadlens/models/{kind}-{uuid.uuid4().hex}"
+        _loaded[path] = fit()
+        _loaded[path].save(path)
+        enter(spark, kind, key, path)
+    elif path not in _loaded:
+        _loaded[path] = PipelineModel.load(path)
+    return _loaded[path], path
 
 
 def stage_done(spark: SparkSession, folder: str) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leadlens.operators import affordability as aff
 from leadlens.operators import categorize as cat
 from leadlens.operators import cleaning, evaluation, explain, guidance, intent, leads, models, reports, search
-from leadlens.plans import jobs, modelling
+from leadlens.plans import artifacts, jobs, modelling
 from leadlens.plans import stages as S
 from leadlens.session import new_run_folder
 from leadlens.sources import schemas
@@ -103,7 +103,7 @@ def transaction_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def affordability_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.affordability_features(_inp(spark, tables_dir))
+    return jobs._write(S.affordability_features(_inp(spark, tables_dir)), new_run_folder(spark, "affordability-features"))
 
 
 def feature_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def session_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.intent_features(_inp(spark, tables_dir))
+    return jobs._write(S.intent_features(_inp(spark, tables_dir)), new_run_folder(spark, "intent-features"))
 
 
 def feature_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def category_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def income_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = modelling.income_stage(_inp(spark, tables_dir))
+    st = modelling.income_stage(_inp(spark, tables_dir), train=True)
     est = models.estimate_income(st.model, st.features)
     labelled = (st.frame.join(st.split, "customer_id").join(est, "customer_id")
                 .select("is_test", F.col("declared_monthly_income").alias("label"), "estimated_monthly_income"))
@@ -179,18 +179,19 @@ def income_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def income_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.income_estimates(modelling.income_stage(_inp(spark, tables_dir)))
+    estimates = modelling.income_estimates(modelling.income_stage(_inp(spark, tables_dir)))
+    return jobs._write(estimates, new_run_folder(spark, "income-estimates"))
 
 
 def income_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
     stand_in = S.affordability_features(inp).select(
         "customer_id", F.col("avg_monthly_credit").alias("estimated_monthly_income"))
-    return reports.income_gap(S.income_frame(inp), stand_in)
+    return jobs._write(reports.income_gap(S.income_frame(inp), stand_in), new_run_folder(spark, "income-reestimation"))
 
 
 def income_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.income_gap_summary(income_gap(spark, tables_dir).checkpoint())
+    return reports.income_gap_summary(income_gap(spark, tables_dir))
 
 
 def income_gap_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def income_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def intent_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
-    st = modelling.intent_stage(inp)
+    st = modelling.intent_stage(inp, train=True)
     scores = modelling.intent_scores(st)
     rows = st.split.join(scores, "customer_id")
     test = rows.where(F.col("is_test"))
@@ -219,7 +220,8 @@ def intent_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intent_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modelling.intent_scores(modelling.intent_stage(_inp(spark, tables_dir)))
+    scores = modelling.intent_scores(modelling.intent_stage(_inp(spark, tables_dir)))
+    return jobs._write(scores, new_run_folder(spark, "intent-scores"))
 
 
 def intent_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,7 +232,7 @@ def model_persistence_roundtrip(spark: SparkSession, tables_dir: str) -> DataFra
     """Score with the fitted models, save them, reload them in a new session and score again."""
     from pyspark.ml import PipelineModel
     inp = _inp(spark, tables_dir)
-    inc, itt = modelling.income_stage(inp), modelling.intent_stage(inp)
+    inc, itt = modelling.income_stage(inp, train=True), modelling.intent_stage(inp, train=True)
     folder = new_run_folder(spark, "model-roundtrip")
     inc.model.write().overwrite().save(f"{folder}/income")
     itt.model.write().overwrite().save(f"{folder}/intent")
@@ -342,7 +344,13 @@ def lead_scoring_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def end_to_end_lead_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.end_to_end_lead_run(spark, tables_dir, new_run_folder(spark, "end-to-end"))
+    """All stages from the raw tables; a run that was stopped goes on in its own folder while the tables are unchanged."""
+    key = artifacts.source_key(spark, tables_dir, ["transaction_ledger", "behavioral_log", "customer_master", "loan_outcomes"])
+    folder = artifacts.newest(spark, "lead-run", key)
+    if folder is None or artifacts.stage_done(spark, f"{folder}/explanations_json"):
+        folder = new_run_folder(spark, "end-to-end")
+        artifacts.enter(spark, "lead-run", key, folder)
+    return jobs.end_to_end_lead_run(spark, tables_dir, folder)
 
 
 # --- explanations ---------------------------------------------------------------------

@@ -81,8 +81,7 @@ def _income_outputs(spark, st: modelling.IncomeStage, out_dir: str) -> DataFrame
     _write(evaluation.regression_metrics(test, "declared_monthly_income", "estimated_monthly_income"),
            f"{out_dir}/income_holdout_metrics")
     _write(reports.income_gap_summary(gaps), f"{out_dir}/income_gap_summary")
-    contribs = modelling.income_contributions(spark, st).join(
-        st.split.where(F.col("is_test")).select("customer_id"), "customer_id")
+    contribs = modelling.income_contributions(spark, st, explain.importance_sample(test.select("customer_id")))
     _write(explain.global_importance(contribs, models.INCOME_FEATURES, "income"),
            f"{out_dir}/income_feature_importance")
     st.model.write().overwrite().save(f"{out_dir}/models/income")
@@ -91,7 +90,7 @@ def _income_outputs(spark, st: modelling.IncomeStage, out_dir: str) -> DataFrame
 
 def income_model_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Train and evaluate the income model, estimate every income, write the re-estimation."""
-    st = modelling.income_stage(S.Inputs(spark, tables_dir))
+    st = modelling.income_stage(S.Inputs(spark, tables_dir), train=True)
     return _income_outputs(spark, st, out_dir)
 
 
@@ -104,8 +103,7 @@ def _intent_outputs(spark, st: modelling.IntentStage, inp: S.Inputs, out_dir: st
     _write(thr, f"{out_dir}/intent_holdout_precision_recall")
     _write(evaluation.precision_at_k(test, "applied_flag", "intent_probability"),
            f"{out_dir}/intent_holdout_precision_at_k")
-    contribs = modelling.intent_contributions(spark, st).join(
-        st.split.where(F.col("is_test")).select("customer_id"), "customer_id")
+    contribs = modelling.intent_contributions(spark, st, explain.importance_sample(test.select("customer_id")))
     _write(explain.global_importance(contribs, models.INTENT_FEATURES, "intent"),
            f"{out_dir}/intent_feature_importance")
     st.model.write().overwrite().save(f"{out_dir}/models/intent")
@@ -115,7 +113,7 @@ def _intent_outputs(spark, st: modelling.IntentStage, inp: S.Inputs, out_dir: st
 def intent_model_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Train and evaluate the propensity model and write every customer's probability."""
     inp = S.Inputs(spark, tables_dir)
-    return _intent_outputs(spark, modelling.intent_stage(inp), inp, out_dir)
+    return _intent_outputs(spark, modelling.intent_stage(inp, train=True), inp, out_dir)
 
 
 def _ranked_from_models(inp: S.Inputs, income: modelling.IncomeStage, intent_st: modelling.IntentStage) -> DataFrame:
@@ -229,12 +227,13 @@ def end_to_end_lead_run(spark: SparkSession, tables_dir: str, out_dir: str,
     intent_f, stop = step("intent_features", lambda: S.intent_features(inp))
     if stop:
         return None
-    income_st = modelling.income_stage(inp, afford)
-    estimates, stop = step("income_estimates", lambda: modelling.income_estimates(income_st))
+    # A stage that is finished keeps its model; later stages load it only if they still have to run.
+    estimates, stop = step("income_estimates",
+                           lambda: modelling.income_estimates(modelling.income_stage(inp, afford, train=True)))
     if stop:
         return None
-    intent_st = modelling.intent_stage(inp, intent_f)
-    scores, stop = step("intent_scores", lambda: modelling.intent_scores(intent_st))
+    scores, stop = step("intent_scores",
+                        lambda: modelling.intent_scores(modelling.intent_stage(inp, intent_f, train=True)))
     if stop:
         return None
 
@@ -249,8 +248,8 @@ def end_to_end_lead_run(spark: SparkSession, tables_dir: str, out_dir: str,
         return None
 
     def explain_build():
-        inc = modelling.income_contributions(spark, income_st)
-        itt = modelling.intent_contributions(spark, intent_st)
+        inc = modelling.income_contributions(spark, modelling.income_stage(inp, afford))
+        itt = modelling.intent_contributions(spark, modelling.intent_stage(inp, intent_f))
         return explain.merge_explanations(explain.driver_lists(inc, models.INCOME_FEATURES),
                                           explain.driver_lists(itt, models.INTENT_FEATURES))
 

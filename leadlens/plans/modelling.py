@@ -31,33 +31,34 @@ class IntentStage:
 
 
 def income_stage(inp: S.Inputs, features: DataFrame | None = None,
-                 params: models.BoostingParams = models.INCOME_PARAMS) -> IncomeStage:
-    """Fit (or reload) the income model on the salaried training rows."""
+                 params: models.BoostingParams = models.INCOME_PARAMS, train: bool = False) -> IncomeStage:
+    """The income model of the salaried training rows: fitted anew if ``train`` is set or none is stored."""
     feats = (features if features is not None else S.affordability_features(inp)).checkpoint()
     frame = S.income_frame(inp).checkpoint()
     split = S.holdout(inp).checkpoint()
-    train = (models.income_training_frame(feats, frame)
-             .join(split.where(~F.col("is_test")).select("customer_id"), "customer_id")).checkpoint()
-    model, path = artifacts.fitted(
-        inp.spark, "income", [params.key(), artifacts.content_key(train)],
-        lambda: models.fit_income_model(train, params))
+
+    def fit():
+        rows = models.income_training_frame(feats, frame).join(
+            split.where(~F.col("is_test")).select("customer_id"), "customer_id")
+        return models.fit_income_model(rows.checkpoint(), params)
+
+    sources = artifacts.source_key(inp.spark, inp.tables_dir, ["transaction_ledger", "customer_master"])
+    model, path = artifacts.fitted(inp.spark, "income", f"{params.key()}|{sources}", fit, train)
     return IncomeStage(feats, frame, split, model, path)
 
 
 def intent_stage(inp: S.Inputs, features: DataFrame | None = None,
-                 params: models.BoostingParams = models.INTENT_PARAMS) -> IntentStage:
-    """Fit (or reload) encoders over all customers and the intent model on training rows."""
+                 params: models.BoostingParams = models.INTENT_PARAMS, train: bool = False) -> IntentStage:
+    """Encoders over all customers and the intent model: fitted anew if ``train`` is set or none is stored."""
     feats = (features if features is not None else S.intent_features(inp)).checkpoint()
     split = S.stratified(inp).checkpoint()
-    train = (feats.join(split.where(~F.col("is_test")).select("customer_id", "applied_flag"), "customer_id")
-             .checkpoint())
 
     def fit():
-        encoders = models.fit_encoders(feats)
-        return models.fit_intent_model(train, encoders, params)
+        rows = feats.join(split.where(~F.col("is_test")).select("customer_id", "applied_flag"), "customer_id")
+        return models.fit_intent_model(rows.checkpoint(), models.fit_encoders(feats), params)
 
-    model, path = artifacts.fitted(
-        inp.spark, "intent", [params.key(), artifacts.content_key(feats), artifacts.content_key(train)], fit)
+    sources = artifacts.source_key(inp.spark, inp.tables_dir, ["behavioral_log", "customer_master", "loan_outcomes"])
+    model, path = artifacts.fitted(inp.spark, "intent", f"{params.key()}|{sources}", fit, train)
     return IntentStage(feats, split, model, path)
 
 
@@ -72,13 +73,19 @@ def intent_scores(st: IntentStage) -> DataFrame:
     return models.score_intent(st.model, st.features)
 
 
-def income_contributions(spark, st: IncomeStage) -> DataFrame:
+def _of(features: DataFrame, customers: DataFrame | None) -> DataFrame:
+    return features if customers is None else features.join(customers.select("customer_id"), "customer_id")
+
+
+def income_contributions(spark, st: IncomeStage, customers: DataFrame | None = None) -> DataFrame:
+    """Contributions to the income estimate of every customer, or of ``customers`` only."""
     trees, base = explain.tree_tables(spark, models.trees_of(st.model), st.path, is_classifier=False)
-    vectors = models.feature_vectors(st.model, st.features)
+    vectors = models.feature_vectors(st.model, _of(st.features, customers))
     return explain.contributions(spark, vectors, trees, base)
 
 
-def intent_contributions(spark, st: IntentStage) -> DataFrame:
+def intent_contributions(spark, st: IntentStage, customers: DataFrame | None = None) -> DataFrame:
+    """Contributions to the intent score of every customer, or of ``customers`` only."""
     trees, base = explain.tree_tables(spark, models.trees_of(st.model), st.path, is_classifier=True)
-    vectors = models.feature_vectors(st.model, st.features)
+    vectors = models.feature_vectors(st.model, _of(st.features, customers))
     return explain.contributions(spark, vectors, trees, base)

@@ -63,3 +63,10 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return read_table(spark, path, schema, fmt="json")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder exists in the store that its path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
