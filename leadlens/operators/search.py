@@ -3,14 +3,15 @@
 Saved searches are free text. Each request is interpreted with column
 expressions: vocabulary phrases tag a product and an occupation, a nearest
 vocabulary vector is the fallback tag, and regular expressions read the
-limit, income bounds and outcome wishes. The vocabulary is a small, fixed
-table; its size is checked before it is inlined into the expressions.
+limit, income bounds and outcome wishes. The vocabulary is a table of any size
+and is joined.
 
 Matching a request against leads is an equi-join on the request's equality
 constraints: each lead is listed under every combination of its own values
-and "any", so a request with unset constraints joins on "any". Per request,
-the first L matches come from a two-phase top-k (first within salted slices,
-then per request), so a broad request is never gathered into one task.
+and "any", so a request with unset constraints joins on "any". Requests with
+equal constraints are answered once. Their first L matches come from a two-phase
+top-k (first within salted slices, then over all), so the matches of a broad
+request are never gathered into one task.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from leadlens.functions.text import grouped_amount
+from leadlens.functions.text import grouped_amount, strip_ws
 
 GROUPS = ("product", "occupation")
-MAX_VOCABULARY = 10_000
+VOCABULARY_BLOCKS = 16
 SIMILARITY_THRESHOLD = 0.45
 COSINE_EPS = 1e-8
 DEFAULT_LIMIT = 10
@@ -30,14 +31,6 @@ ANY = "\u0000any"  # marks an unset constraint in the match keys
 MATCH_SALT = 16
 
 
-def load_vocabulary(prototypes: DataFrame) -> list:
-    """The prototype rows in vocabulary order, after checking the table is small."""
-    n = prototypes.count()
-    if n > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary has {n} rows; at most {MAX_VOCABULARY} can be inlined")
-    return prototypes.orderBy("prototype_id").collect()
-
-
 def filter_leads(leads: DataFrame, product: str | None = None, occupation: str | None = None,
                  id_contains: str | None = None) -> DataFrame:
     """Leads equal to the given product and occupation whose id contains the term.
@@ -87,47 +80,55 @@ def search_leads(leads: DataFrame, limit: int = DEFAULT_LIMIT, **constraints) ->
                       matched.agg(F.count(F.lit(1))).scalar().alias("n_matches"))
 
 
-def tag_by_phrase(requests: DataFrame, vocabulary: list, text_col: str = "text") -> DataFrame:
-    """``product_label`` and ``occupation_label``: first phrase found in the lower-cased text."""
-    t = F.lower(F.col(text_col))
-    out = {}
-    for group in GROUPS:
-        expr = None
-        for row in vocabulary:
-            if row["label_group"] != group:
-                continue
-            cond = t.contains(F.lit(row["phrase"]))
-            expr = F.when(cond, F.lit(row["label"])) if expr is None else expr.when(cond, F.lit(row["label"]))
-        out[f"{group}_label"] = expr if expr is not None else F.lit(None).cast("string")
-    return requests.withColumns(out)
-
-
-def _cosine(emb: Column, proto: list) -> Column:
-    p = F.array(*[F.lit(float(v)) for v in proto])
-    dot = F.aggregate(F.zip_with(emb, p, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
-    na = F.sqrt(F.aggregate(emb, F.lit(0.0), lambda acc, v: acc + v * v))
-    nb = F.sqrt(F.aggregate(p, F.lit(0.0), lambda acc, v: acc + v * v))
-    return dot / (na * nb + F.lit(COSINE_EPS))
-
-
-def nearest_label(requests: DataFrame, vocabulary: list, group: str,
+def tag_by_phrase(requests: DataFrame, vocabulary: DataFrame, text_col: str = "text") -> DataFrame:
+    """``product_label`` and ``occupation_label``: label of the first phrase, by prototype_id, in the lower-cased text.
+
+    ``vocabulary`` has prototype_id, label_group, label and phrase. Texts meet
+    only the phrases that begin with one of their own stretches of characters,
+    as long as the shortest phrase.
+    """
+    phrases = vocabulary.where(F.col("phrase").isNotNull()).select("prototype_id", "label_group", "label", "phrase")
+    shortest = phrases.where("phrase <> ''").agg(F.min(F.length("phrase"))).first()[0] or 1
+    # Of equal phrases of a group the first one decides.
+    phrases = (phrases.groupBy("label_group", "phrase").agg(F.min(F.struct("prototype_id", "label")).alias("first"))
+               .withColumn("start", F.substring("phrase", 1, shortest)))
+    texts = requests.select(F.lower(F.col(text_col)).alias("_text")).where("_text is not null").distinct()
+    stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.length("_text"), F.lit(1))),
+                            lambda i: F.col("_text").substr(i, F.lit(shortest)))
+    found = (texts.withColumn("start", F.explode(F.array_distinct(F.array_append(stretches, F.lit("")))))
+             .join(phrases, "start").where(F.col("_text").contains(F.col("phrase"))))
+    tags = found.groupBy("_text").agg(*[
+        F.min(F.when(F.col("label_group") == g, F.col("first")))["label"].alias(f"{g}_label") for g in GROUPS])
+    return requests.withColumn("_text", F.lower(F.col(text_col))).join(tags, "_text", "left").drop("_text")
+
+
+def _cosine(a: Column, b: Column) -> Column:
+    def dot(x, y):
+        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda acc, v: acc + v)
+    return dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)) + F.lit(COSINE_EPS))
+
+
+def nearest_label(requests: DataFrame, vocabulary: DataFrame, group: str,
                   threshold: float = SIMILARITY_THRESHOLD, emb_col: str = "embedding") -> DataFrame:
     """Adds ``<group>_best_cosine`` and ``<group>_nearest`` (label if cosine > threshold).
 
-    The most similar prototype of the group wins; the lowest prototype_id on ties.
+    The most similar prototype of the group wins; the lowest prototype_id on
+    ties. Each distinct vector is compared with the vocabulary block by block,
+    and only the best prototype of a block leaves its task.
     """
-    protos = [r for r in vocabulary if r["label_group"] == group]
-    emb = F.col(emb_col)
-    if not protos:
-        return requests.withColumns({f"{group}_best_cosine": F.lit(None).cast("double"),
-                                     f"{group}_nearest": F.lit(None).cast("string")})
-    cands = F.array(*[F.struct(_cosine(emb, r["embedding"]).alias("c"),
-                               F.lit(-int(r["prototype_id"])).alias("nid"),
-                               F.lit(r["label"]).alias("label")) for r in protos])
-    best = F.array_max(cands)
-    return requests.withColumns({
-        f"{group}_best_cosine": F.when(emb.isNotNull(), best["c"]),
-        f"{group}_nearest": F.when(emb.isNotNull() & (best["c"] > threshold), best["label"])})
+    protos = vocabulary.where(F.col("label_group") == group).select(
+        "prototype_id", "label", F.col("embedding").cast("array<double>").alias("_proto"),
+        F.pmod(F.xxhash64("prototype_id"), F.lit(VOCABULARY_BLOCKS)).alias("_block"))
+    vectors = requests.select(F.col(emb_col).alias("_vector")).where("_vector is not null").distinct()
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(VOCABULARY_BLOCKS - 1).cast("long")))
+    best = (vectors.withColumn("_block", blocks).join(protos, "_block")
+            .select("_vector", F.struct(_cosine(F.col("_vector").cast("array<double>"), F.col("_proto")).alias("c"),
+                                        (-F.col("prototype_id")).alias("nid"), "label").alias("_best"))
+            .groupBy("_vector").agg(F.max("_best").alias("_best")))
+    return (requests.join(best, F.col(emb_col) == F.col("_vector"), "left")
+            .withColumns({f"{group}_best_cosine": F.col("_best.c"),
+                          f"{group}_nearest": F.when(F.col("_best.c") > threshold, F.col("_best.label"))})
+            .drop("_vector", "_best"))
 
 
 def _money(num: Column, unit: Column) -> Column:
@@ -172,9 +173,9 @@ def extract_constraints(requests: DataFrame, text_col: str = "text") -> DataFram
         "converted": converted.cast("int"), "applied": applied.cast("int")})
 
 
-def interpret_requests(requests: DataFrame, vocabulary: list) -> DataFrame:
+def interpret_requests(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Non-blank requests with product, occupation and numeric constraints."""
-    live = requests.where(F.col("text").isNotNull() & (F.trim(F.col("text")) != ""))
+    live = requests.where(F.col("text").isNotNull() & (strip_ws("text") != ""))
     tagged = tag_by_phrase(live, vocabulary)
     for g in GROUPS:
         tagged = nearest_label(tagged, vocabulary, g)
@@ -217,22 +218,29 @@ def match_requests(interpreted: DataFrame, leads: DataFrame,
         F.explode(F.filter(F.array(*entries), lambda e: e["ok"])).alias("e")).select(
         "customer_id", "rank", "lead_priority_score", "estimated_monthly_income", F.col("e.k").alias("match_key"))
 
-    req_key = _key([F.coalesce(F.col(rc).cast("string"), F.lit(ANY)) for rc, _ in _KEY_COLS])
-    reqs = interpreted.select(
-        "request_id", req_key.alias("match_key"), "min_income", "max_income",
-        F.when(F.col("limit_n") > 0, F.col("limit_n")).otherwise(F.lit(default_limit)).alias("_limit"))
+    # Requests with the same constraints are answered once, up to their largest limit.
+    limit = F.when(F.col("limit_n") > 0, F.col("limit_n")).otherwise(F.lit(default_limit))
+    key = _key([F.coalesce(F.col(rc).cast("string"), F.lit(ANY)) for rc, _ in _KEY_COLS])
+    reqs = interpreted.select("request_id", limit.alias("_limit"),
+                              F.struct(key.alias("key"), "min_income", "max_income").alias("wanted"))
+    wanted = reqs.groupBy("wanted").agg(F.max("_limit").alias("_limit"))
     income = F.col("estimated_monthly_income")
-    pairs = (reqs.join(keyed_leads, "match_key")
-             .where((F.col("min_income").isNull() | (income >= F.col("min_income")))
-                    & (F.col("max_income").isNull() | (income <= F.col("max_income")))))
-    counts = pairs.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_matches"))
+    # Every lead has the key of "any", so keys are split into slices of customers.
+    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long")))
+    pairs = (wanted.withColumn("match_key", F.col("wanted.key")).withColumn("_salt", slices)
+             .join(keyed_leads.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt))), ["match_key", "_salt"])
+             .where((F.col("wanted.min_income").isNull() | (income >= F.col("wanted.min_income")))
+                    & (F.col("wanted.max_income").isNull() | (income <= F.col("wanted.max_income")))))
+    found = pairs.groupBy("wanted").agg(F.count(F.lit(1)).alias("n_matches"))
     order = [F.col("lead_priority_score").desc_nulls_last(), F.col("rank").asc()]
-    salted = pairs.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt)))
-    first = (salted.withColumn("_r", F.row_number().over(Window.partitionBy("request_id", "_salt").orderBy(*order)))
+    first = (pairs.withColumn("_r", F.row_number().over(Window.partitionBy("wanted", "_salt").orderBy(*order)))
              .where(F.col("_r") <= F.col("_limit")))
-    final = (first.withColumn("position", F.row_number().over(Window.partitionBy("request_id").orderBy(*order)))
-             .where(F.col("position") <= F.col("_limit")))
-    top = final.select("request_id", F.col("position").cast("int"), "customer_id", "rank")
+    final = (first.withColumn("position", F.row_number().over(Window.partitionBy("wanted").orderBy(*order)).cast("int"))
+             .where(F.col("position") <= F.col("_limit")).select("wanted", "position", "customer_id", "rank"))
+    same = reqs["wanted"].eqNullSafe(final["wanted"])
+    top = reqs.join(final, same).where(F.col("position") <= F.col("_limit")).select(
+        "request_id", "position", "customer_id", "rank")
+    counts = reqs.join(found, reqs["wanted"].eqNullSafe(found["wanted"])).select("request_id", "n_matches")
     return top, counts
 
 

@@ -458,17 +458,15 @@ def rm_console_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_requests_by_phrase(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
-    vocab = search.load_vocabulary(inp.label_prototypes)
-    return search.tag_by_phrase(inp.lead_requests, vocab).select("request_id", "product_label", "occupation_label")
+    return search.tag_by_phrase(inp.lead_requests, inp.label_prototypes).select("request_id", "product_label", "occupation_label")
 
 
 def nearest_prototype_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
-    vocab = search.load_vocabulary(inp.label_prototypes)
-    tagged = search.tag_by_phrase(inp.lead_requests, vocab)
+    tagged = search.tag_by_phrase(inp.lead_requests, inp.label_prototypes)
     parts = []
     for g in search.GROUPS:
-        near = search.nearest_label(tagged, vocab, g)
+        near = search.nearest_label(tagged, inp.label_prototypes, g)
         parts.append(near.where(F.col(f"{g}_label").isNull() & F.col("embedding").isNotNull()).select(
             "request_id", F.lit(g).alias("label_group"), F.col(f"{g}_nearest").alias("label"),
             F.col(f"{g}_best_cosine").alias("best_cosine")))
@@ -482,8 +480,7 @@ def extract_request_constraints(spark: SparkSession, tables_dir: str) -> DataFra
 
 def match_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
-    vocab = search.load_vocabulary(inp.label_prototypes)
-    top, counts = search.match_requests(search.interpret_requests(inp.lead_requests, vocab), _ranked(spark, tables_dir))
+    top, counts = search.match_requests(search.interpret_requests(inp.lead_requests, inp.label_prototypes), _ranked(spark, tables_dir))
     return top.join(counts, "request_id").select("request_id", "position", "customer_id", "rank", "n_matches")
 
 

@@ -170,8 +170,7 @@ ANSWER_COLUMNS = ("request_id", "rm_code", "product", "occupation", "limit_n", "
 
 def answer_requests(requests: DataFrame, prototypes: DataFrame, ranked: DataFrame) -> DataFrame:
     """One answer record per saved search with non-blank text."""
-    vocab = search.load_vocabulary(prototypes)
-    interpreted = search.interpret_requests(requests, vocab)
+    interpreted = search.interpret_requests(requests, prototypes)
     top, counts = search.match_requests(interpreted, ranked)
     # A request's shown leads are at most its own limit, so this group is bounded.
     shown = top.groupBy("request_id").agg(

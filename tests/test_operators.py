@@ -218,6 +218,10 @@ def test_phrase_tags_prefer_vocabulary_order(spark):
     df = spark.createDataFrame([(1, "Top 5 HOUSING loan or car loan", [0.0, 1.0]),
                                 (2, "self-employed", [0.6, 0.8]), (3, "nothing", [1.0, 1.0])],
                                "request_id long, text string, embedding array<double>")
+    # A vocabulary of many more phrases, none of which occurs, changes nothing.
+    vocab = spark.createDataFrame(vocab).unionByName(spark.range(10, 12_010).select(
+        F.col("id").alias("prototype_id"), F.lit("product").alias("label_group"), F.lit("gold").alias("label"),
+        F.concat(F.lit("car no "), F.col("id")).alias("phrase"), F.array(F.lit(-1.0), F.lit(0.0)).alias("embedding")))
     tagged = search.tag_by_phrase(df, vocab)
     near = search.nearest_label(tagged, vocab, "occupation")
     got = {r["request_id"]: r for r in near.collect()}
