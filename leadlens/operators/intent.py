@@ -164,8 +164,3 @@ def intent_features(events: DataFrame, customers: DataFrame, as_of: dt.datetime
         recency.cast("long").alias("days_since_last_intent_event"),
         F.coalesce(F.col("avg_session_duration"), F.lit(0.0)).alias("avg_session_duration"),
         *PROFILE_COLUMNS)
-
-
-def intent_event_count(events: DataFrame) -> DataFrame:
-    """Number of intent events per customer (calculator uses plus page views)."""
-    return events.groupBy("customer_id").agg(F.count_if(_is_intent()).alias("n_intent"))

@@ -7,12 +7,14 @@ folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import affordability as aff
 from leadlens.operators import categorize as cat
-from leadlens.operators import cleaning, evaluation, explain, guidance, intent, leads, models, reports, search
+from leadlens.operators import cleaning, evaluation, explain, guidance, intent, leads, models, reports, search, trends
 from leadlens.plans import artifacts, jobs, modelling
 from leadlens.plans import stages as S
 from leadlens.session import new_run_folder
@@ -353,6 +355,31 @@ def end_to_end_lead_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.end_to_end_lead_run(spark, tables_dir, folder)
 
 
+def bounce_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bounces and window dressing of every ranked lead, as an early risk signal."""
+    inp = _inp(spark, tables_dir)
+    return trends.bounce_trend(S.stand_in_ranked(inp), S.categorised(inp))
+
+
+def lead_rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank movement between the run of the first of June 2025 and the current one."""
+    inp, folder = _inp(spark, tables_dir), new_run_folder(spark, "rank-drift")
+    previous = jobs._write(S.stand_in_ranked(inp.arrived_before(dt.date(2025, 6, 1))), f"{folder}/previous")
+    return trends.rank_drift(previous, jobs._write(S.stand_in_ranked(inp), f"{folder}/current"))
+
+
+def lead_run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked leads as of each month start from February to July 2025."""
+    return jobs.lead_run_backfill(spark, tables_dir, new_run_folder(spark, "lead-backfill"),
+                                  [dt.date(2025, month, 1) for month in range(2, 8)])
+
+
+def product_rule_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcomes per researched product with and without the product-fit boost."""
+    inp = _inp(spark, tables_dir)
+    return trends.product_rule_review(leads.product_fit(S.stand_in_leads(inp)), inp.loan_outcomes)
+
+
 # --- explanations ---------------------------------------------------------------------
 
 def _stand_in_contributions(spark, tables_dir):

@@ -8,6 +8,8 @@ rather than re-running the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -262,3 +264,21 @@ def lead_json_roundtrip(ranked: DataFrame, folder: str) -> DataFrame:
     """Write ranked leads as JSON Lines and read them back with the declared schema."""
     write_json_lines(ranked.select(*leads.RANKED_COLUMNS), folder)
     return read_json_lines(ranked.sparkSession, folder, schemas.RANKED_LEADS)
+
+
+def lead_run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_dates: list[dt.date]) -> DataFrame:
+    """Rank all leads as of each run date, from only the data that had arrived by then.
+
+    Runs are stored under their run date; repeating one replaces that run alone.
+    """
+    inp, path = S.Inputs(spark, tables_dir), f"{out_dir}/lead_runs"
+    for day in run_dates:
+        ranked = S.stand_in_ranked(inp.arrived_before(day)).drop("applied_flag", "converted_flag")
+        ranked.write.mode("overwrite").parquet(f"{path}/run_date={day}")
+    runs = spark.read.parquet(path)
+    return runs.select(F.col("run_date").cast("date"), *[c for c in runs.columns if c != "run_date"])
+
+
+def csv_lead_run(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the ranked lead table from input tables that come as headed CSV (``<tables_dir>/<name>.csv``)."""
+    return _write(S.stand_in_ranked(S.Inputs(spark, tables_dir, fmt="csv")), f"{out_dir}/ranked_leads")

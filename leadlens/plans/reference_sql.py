@@ -438,7 +438,55 @@ SELECT event_id, reason FROM (
     WHEN session_duration_seconds < 0 OR session_duration_seconds > 86400 THEN 'bad_duration' END AS reason
   FROM events) WHERE reason IS NOT NULL"""
 
+BOUNCE_TREND_SQL = _ALL + """
+SELECT customer_id, month, rank, bounce_count,
+       bounce_count - lag(bounce_count) OVER w AS bounce_change, window_dressing_count,
+       window_dressing_count - lag(window_dressing_count) OVER w AS window_dressing_change
+FROM (
+  SELECT r.customer_id, m.month, any_value(r.rank) AS rank,
+         count(*) FILTER (WHERE t.predicted_category = 'bounce') AS bounce_count,
+         count(*) FILTER (WHERE t.predicted_category = 'window_dressing') AS window_dressing_count
+  FROM ranked r CROSS JOIN (
+    SELECT CAST(unnest(generate_series(date_trunc('month', min(date)), DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE)
+           AS month FROM ledger) m
+  LEFT JOIN categorised t ON t.customer_id = r.customer_id AND date_trunc('month', t.date) = m.month
+                          AND t.amount IS NOT NULL
+  GROUP BY ALL)
+WINDOW w AS (PARTITION BY customer_id ORDER BY month)"""
+
+PRODUCT_RULE_REVIEW_SQL = _ALL + """
+SELECT s.preferred_product, s.product_fit_multiplier > 1 AS boosted, count(*) AS n_leads,
+       count(*) FILTER (WHERE o.applied_flag = 1) AS n_applied, avg(o.applied_flag) AS application_rate,
+       avg(o.converted_flag) AS conversion_rate,
+       count(*) FILTER (WHERE o.applied_flag = 1 AND lower(trim(o.loan_type)) = s.preferred_product)
+         / nullif(count(*) FILTER (WHERE o.applied_flag = 1), 0) AS same_product_rate
+FROM scored s LEFT JOIN loan_outcomes o USING (customer_id) GROUP BY ALL"""
+
+
+def _ranked_as_of(day: str) -> str:
+    """Ranked leads from the ledger rows and events that had arrived before ``day``."""
+    arrived = tuple(f"""
+{table} AS (SELECT * FROM main.{table} WHERE {arrival} < TIMESTAMPTZ '{day} 00:00:00+00')"""
+                    for table, arrival in (("transaction_ledger", "ingested_at"), ("behavioral_log", "received_at")))
+    return "(" + _with(*arrived, *_BASE) + "SELECT * FROM ranked)"
+
+
+LEAD_RANK_DRIFT_SQL = f"""
+SELECT customer_id, p.rank AS previous_rank, c.rank AS current_rank, p.rank - c.rank AS rank_change,
+       CASE WHEN p.rank <= n // 5 AND c.rank <= n // 5 THEN 'stayed' WHEN c.rank <= n // 5 THEN 'entered'
+            WHEN p.rank <= n // 5 THEN 'left' ELSE 'outside' END AS top20_change
+FROM {_ranked_as_of('2025-06-01')} p
+JOIN (SELECT *, count(*) OVER () AS n FROM ({_ALL} SELECT * FROM ranked)) c USING (customer_id)"""
+
+LEAD_RUN_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT DATE '{day}' AS run_date, * EXCLUDE (applied_flag, converted_flag) FROM {_ranked_as_of(day)}"
+    for day in ("2025-02-01", "2025-03-01", "2025-04-01", "2025-05-01", "2025-06-01", "2025-07-01"))
+
 ORACLE_SQL: dict[str, str] = {
+    "bounce_trend": BOUNCE_TREND_SQL,
+    "product_rule_review": PRODUCT_RULE_REVIEW_SQL,
+    "lead_rank_drift": LEAD_RANK_DRIFT_SQL,
+    "lead_run_backfill": LEAD_RUN_BACKFILL_SQL,
     "customer_master_load": CUSTOMER_MASTER_LOAD_SQL,
     "ledger_dedup": LEDGER_DEDUP_SQL,
     "categorise_transactions": CATEGORISE_TRANSACTIONS_SQL,
@@ -485,6 +533,8 @@ ORACLE_SQL: dict[str, str] = {
 
 # Key columns of each result, for comparing rows.
 ORACLE_KEYS: dict[str, tuple[str, ...]] = {
+    "bounce_trend": ("customer_id", "month"), "product_rule_review": ("preferred_product", "boosted"),
+    "lead_rank_drift": ("customer_id",), "lead_run_backfill": ("run_date", "customer_id"),
     "customer_master_load": ("customer_id",), "ledger_dedup": ("transaction_id",),
     "categorise_transactions": ("transaction_id",), "categoriser_accuracy": (),
     "categoriser_confusion_matrix": ("true_category", "predicted_category"),

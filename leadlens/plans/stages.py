@@ -7,6 +7,7 @@ returns a lazy DataFrame, so Catalyst sees the whole plan from the scans on.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,30 @@ from leadlens.sources.tables import read_input
 
 @dataclass
 class Inputs:
-    """The input tables stored as ``<tables_dir>/<name>.parquet``."""
+    """The input tables stored as ``<tables_dir>/<name>.parquet``, or as headed CSV in ``<tables_dir>/<name>.csv``."""
     spark: SparkSession
     tables_dir: str
     _cache: dict = field(default_factory=dict)
+    fmt: str = "parquet"
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_input(self.spark, self.tables_dir, name)
+            self._cache[name] = read_input(self.spark, self.tables_dir, name, self.fmt)
         return self._cache[name]
 
+    def arrived_before(self, day: dt.date) -> Inputs:
+        """The inputs as they stood at 00:00 UTC of ``day``.
+
+        Ledger rows and events that arrived later are left out, whatever their own
+        date. Loan outcomes were not known yet. The customer master has no history.
+        """
+        start = F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+        return Inputs(self.spark, self.tables_dir, {
+            "customer_master": self.customer_master,
+            "transaction_ledger": self.transaction_ledger.where(F.col("ingested_at") < start),
+            "behavioral_log": self.behavioral_log.where(F.col("received_at") < start),
+            "loan_outcomes": self.loan_outcomes.where(F.lit(False))}, self.fmt)
+
     @property
     def customer_master(self) -> DataFrame:
         return self.table("customer_master")
@@ -104,12 +119,9 @@ def stand_in_leads(inp: Inputs) -> DataFrame:
     frame = income_frame(inp)
     income = frame.join(feats.select("customer_id", F.col("avg_monthly_credit").alias("estimated_monthly_income")),
                         "customer_id", "left")
-    n_intent = intent.intent_event_count(events(inp))
-    intent_feats = intent_features(inp)
-    scores = (intent_feats.select("customer_id", "preferred_product")
-              .join(n_intent, "customer_id", "left")
-              .select("customer_id", "preferred_product",
-                      leads.stand_in_intent(F.coalesce(F.col("n_intent"), F.lit(0))).alias("intent_probability")))
+    n_intent = F.col("calculator_use_count_total") + F.col("product_page_view_count_total")
+    scores = intent_features(inp).select("customer_id", "preferred_product",
+                                         leads.stand_in_intent(n_intent).alias("intent_probability"))
     return leads.assemble_leads(income, scores, feats, customers(inp), inp.loan_outcomes)
 
 
