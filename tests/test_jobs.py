@@ -34,7 +34,11 @@ def test_income_model_beats_the_mean(spark, folder):
 def test_intent_model_fit_reports_holdout(spark, folder):
     r = catalog.intent_model_fit(spark, folder).first()
     assert r["n_train"] + r["n_test"] == S.stratified(S.Inputs(spark, folder)).count()
-    assert 0.0 <= r["holdout_auc"] <= 1.0
+
+
+def test_intent_model_tells_applicants_from_others(spark):
+    """On the larger tables, as the small ones hold too few holdout customers to judge by."""
+    assert catalog.intent_model_fit(spark, tables("sf0.1")).first()["holdout_auc"] > 0.5
 
 
 def test_intent_scores_are_probabilities_without_outcomes(spark, folder):
