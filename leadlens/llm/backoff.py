@@ -1,10 +1,13 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
-The model is the corpus itself. Counts of single words are kept for a vocabulary
-of the most frequent words; all others count as one unknown word. Counts of word
-pairs form a table partitioned by hash. The pairs of every document are joined to
-that table, and the logarithms are summed per document. A document never vouches
+The model is the corpus itself: the counts of all its words and word pairs, in
+tables partitioned by hash. The words and pairs of every document are joined to
+those tables, and the logarithms are summed per document. A document never vouches
 for itself: its own occurrences are taken off all counts it is scored with.
+
+Most of a text consists of few frequent words. Their counts are held in memory, so
+they need no join, and their pairs have short keys. This changes the cost only, not
+the scores.
 """
 
 from __future__ import annotations
@@ -16,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.words import group_ids, text_slices, words_of
+from leadlens.llm.words import group_ids, mix, run_hashes, text_slices, words_of
 from leadlens.session import work_root
 
-VOCABULARY = 50_000  # at most 65,536
+FREQUENT = 50_000  # words whose counts are held in memory, at most 65,536
 BACKOFF = 0.4
 _HELD_ROWS = 2_000_000  # distinct n-grams that a counting task holds before it passes them on
 
@@ -42,20 +45,20 @@ def _counted(slices: Iterator[np.ndarray], kind: type) -> Iterator[pa.RecordBatc
 
 
 def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   vocabulary: int = VOCABULARY, backoff: float = BACKOFF) -> DataFrame:
+                   frequent: int = FREQUENT, backoff: float = BACKOFF) -> DataFrame:
     """(id_col, n_words, log_score, score) per document.
 
     ``log_score`` is the sum over the words of the natural logarithm of
     c(previous word, word) / c(previous word) where other documents hold that
-    pair, and of ``backoff`` * c(word) / all words where they don't or where
-    either word is outside the ``vocabulary`` most frequent ones. The first word
-    has no previous one and backs off. Counts of 0 are read as 1. ``score`` is
-    the mean per word. A null or empty text has no words, a ``log_score`` of 0
+    pair, and of ``backoff`` * c(word) / all words where they don't. The first
+    word has no previous one and backs off. Counts of 0 are read as 1. ``score``
+    is the mean per word. A null or empty text has no words, a ``log_score`` of 0
     and a null ``score``. Rows with a null id are counted but not scored; rows
-    that share an id are summed. Other columns are not read.
+    that share an id are summed. Other columns are not read. The counts of the
+    ``frequent`` most frequent words are held in memory.
     """
-    if vocabulary > 1 << 16:
-        raise ValueError("two words must fit into 32 bits: the vocabulary holds 65,536 words at most")
+    if frequent > 1 << 16:
+        raise ValueError("two frequent words must fit into 32 bits: there are 65,536 at most")
     spark = documents.sparkSession
     work_root(spark)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -66,92 +69,140 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     words = source.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
     n_total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # A coarse histogram of the counts tells below which count no word can be in the vocabulary,
-    # so that sorting and the driver see little more than the vocabulary itself.
+    # A coarse histogram of the counts tells below which count no word can be a frequent one,
+    # so that sorting and the driver see little more than the frequent words.
     level = F.floor(8 * F.log2("n"))
     levels = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
     held, lowest = 0, 0
     for r in levels:
         held, lowest = held + r["count"], r["level"]
-        if held >= vocabulary:
+        if held >= frequent:
             break
-    top = words.where(level >= lowest).orderBy(F.desc("n"), "key").limit(vocabulary).toPandas()
+    top = words.where(level >= lowest).orderBy(F.desc("n"), "key").limit(frequent).toPandas()
     hashes = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     counts = top["n"].to_numpy(np.int64)[order]
-    # The last place stands for all words outside the vocabulary.
-    model = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)), np.append(counts, n_total - counts.sum())))
+    # The last place stands for all rare words; their counts are joined.
+    model = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)), np.append(counts, 0)))
 
-    def encoded(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Vocabulary places of the words of a slice, and bounds of the texts."""
+    def encoded(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the words of a slice, their places among the frequent words, which are rare, and bounds of the texts."""
         found, bounds = words_of(raw, offsets)
         known = model.value[0]
         place = np.searchsorted(known[:-1], found)
-        return np.where(known[place] == found, place, len(known) - 1), bounds
-
-    def pairs(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Positions of the words that stand after another word of their text, both in the vocabulary."""
-        after = np.ones(len(codes), bool)
-        after[bounds[:-1][bounds[:-1] < len(codes)]] = False
-        known = codes < len(model.value[0]) - 1
-        after[1:] &= known[1:] & known[:-1]
+        codes = np.where(known[place] == found, place, len(known) - 1)
+        return found, codes, codes == len(known) - 1, bounds
+
+    def pairs(rare: np.ndarray, bounds: np.ndarray, with_rare: bool) -> np.ndarray:
+        """Positions of the words that stand after another word of their text, where either is rare or where none is."""
+        after = np.ones(len(rare), bool)
+        after[bounds[:-1][bounds[:-1] < len(rare)]] = False
+        after[1:] &= (rare[1:] | rare[:-1]) == with_rare
         return np.flatnonzero(after)
 
-    def pair_keys(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """The words before and at each position in one 32-bit number."""
+    def pair_keys(words: np.ndarray, codes: np.ndarray, at: np.ndarray, with_rare: bool) -> np.ndarray:
+        """The words before and at each position in one number: 32 bits for two frequent words, else a 64-bit hash."""
+        if with_rare:
+            return run_hashes(words, 2)[at - 1].view(np.int64)
         return ((codes[at - 1] << 16) | codes[at]).astype(np.uint32).view(np.int32)
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_pairs(batches: Iterator[pa.RecordBatch], with_rare: bool) -> Iterator[pa.RecordBatch]:
         def found():
             for batch in batches:
                 for _, raw, offsets in text_slices(batch.column("text")):
-                    codes, bounds = encoded(raw, offsets)
-                    at = pairs(codes, bounds)
-                    yield pair_keys(codes, at)
-        return _counted(found(), np.int32)
-
-    def scored(raw: np.ndarray, offsets: np.ndarray):
-        """Codes, bounds, text numbers, counts in other documents and backed-off logarithms of a slice's words."""
-        codes, bounds = encoded(raw, offsets)
-        doc, totals = group_ids(bounds), model.value[1]
-        _, place, own = np.unique(doc * len(totals) + codes, return_inverse=True, return_counts=True)
-        others = np.maximum(totals[codes] - own[place], 1)
+                    words, codes, rare, bounds = encoded(raw, offsets)
+                    yield pair_keys(words, codes, pairs(rare, bounds, with_rare), with_rare)
+        return _counted(found(), np.int64 if with_rare else np.int32)
+
+    def own_counts(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, how often its text holds it, and whether it stands there for the first time."""
+        _, first, place, own = np.unique(words + mix(doc.astype(np.uint64) + np.uint64(1)),
+                                         return_index=True, return_inverse=True, return_counts=True)
+        new = np.zeros(len(words), bool)
+        new[first] = True
+        return own[place], new
+
+    def scored(codes: np.ndarray, bounds: np.ndarray, doc: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts in other documents and backed-off logarithms of a slice's words, with 1 as the count of rare ones."""
+        others = np.maximum(model.value[1][codes] - own, 1)
         rest = np.maximum(n_total - np.diff(bounds), 1)
-        return codes, bounds, doc, others, np.log(backoff * others / rest[doc])
+        return others, np.log(backoff * others / rest[doc])
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, offsets in text_slices(batch.column("text")):
-                _, bounds, doc, _, alone = scored(raw, offsets)
+                words, codes, _, bounds = encoded(raw, offsets)
+                doc = group_ids(bounds)
+                _, alone = scored(codes, bounds, doc, own_counts(words, doc)[0])
                 yield pa.record_batch({
                     "id": batch.column("id").slice(row, len(bounds) - 1), "words": pa.array(np.diff(bounds), pa.int64()),
                     "gain": pa.array(np.bincount(doc, alone, len(bounds) - 1), pa.float64())})
 
-    def document_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs of each document, with what their logarithm needs besides the pair's count."""
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct rare words of each document with their number there."""
+        for batch in batches:
+            for row, raw, offsets in text_slices(batch.column("text")):
+                words, _, rare, bounds = encoded(raw, offsets)
+                words, doc = words[rare], group_ids(bounds)[rare]
+                own, new = own_counts(words, doc)
+                yield pa.record_batch({"id": batch.column("id").take(pa.array(row + doc[new])),
+                                       "word": pa.array(words[new].view(np.int64)), "own": pa.array(own[new], pa.int32())})
+
+    def document_pairs(batches: Iterator[pa.RecordBatch], with_rare: bool) -> Iterator[pa.RecordBatch]:
+        """Distinct pairs of each document, with what their logarithm needs besides the counts of the pair and of rare words."""
         for batch in batches:
             for row, raw, offsets in text_slices(batch.column("text")):
-                codes, bounds, doc, others, alone = scored(raw, offsets)
-                at = pairs(codes, bounds)
-                key = pair_keys(codes, at)
+                words, codes, rare, bounds = encoded(raw, offsets)
+                doc = group_ids(bounds)
+                own, _ = own_counts(words, doc)
+                others, alone = scored(codes, bounds, doc, own)
+                at = pairs(rare, bounds, with_rare)
+                key = pair_keys(words, codes, at, with_rare)
                 order = np.lexsort((key, doc[at]))
                 at, key = at[order], key[order]
                 new = np.ones(len(at), bool)
                 new[1:] = (key[1:] != key[:-1]) | (doc[at[1:]] != doc[at[:-1]])
                 first = np.flatnonzero(new)
                 at = at[first]
-                yield pa.record_batch({
-                    "id": batch.column("id").take(pa.array(row + doc[at])), "key": pa.array(key[first], pa.int32()),
-                    "n": pa.array(np.diff(np.append(first, len(new))), pa.int32()),
-                    "part": pa.array(-np.log(others[at - 1]) - alone[at], pa.float32())})
+                out = {"id": batch.column("id").take(pa.array(row + doc[at])), "key": pa.array(key[first]),
+                       "n": pa.array(np.diff(np.append(first, len(new))), pa.int32()),
+                       "part": pa.array(-np.log(others[at - 1]) - alone[at], pa.float32())}
+                if with_rare:
+                    for name, place in (("before", at - 1), ("word", at)):
+                        out[name] = pa.array(words[place].view(np.int64), mask=~rare[place])
+                        out[f"own_{name}"] = pa.array(np.where(rare[place], own[place], 0), pa.int32())
+                yield pa.record_batch(out)
 
-    table = source.mapInArrow(count_pairs, "key int, n long").groupBy("key").agg(F.sum("n").alias("total"))
     scored_ids = source.where("id is not null")
+
+    def shared_pairs(with_rare: bool, key: str, more: str = "") -> DataFrame:
+        """Pairs of each document that other documents hold too, with ``plus``, their gain over backing off."""
+        table = (source.mapInArrow(lambda batches: count_pairs(batches, with_rare), f"key {key}, n long")
+                 .groupBy("key").agg(F.sum("n").alias("total")).where("total > 1"))
+        exploded = scored_ids.mapInArrow(lambda batches: document_pairs(batches, with_rare),
+                                         f"id long, key {key}, n int, part float{more}")
+        return exploded.join(table, "key").where("total > n").withColumn(
+            "plus", F.col("n") * (F.log(F.col("total") - F.col("n")) + F.col("part")))
+
+    no_words = F.lit(0).cast("long").alias("words")
     plain = scored_ids.mapInArrow(score_words, "id long, words long, gain double")
-    exploded = scored_ids.mapInArrow(document_pairs, "id long, key int, n int, part float")
-    joined = exploded.join(table, "key").where("total > n").select(
-        "id", F.lit(0).cast("long").alias("words"),
-        (F.col("n") * (F.log(F.col("total") - F.col("n")) + F.col("part"))).alias("gain"))
-    summed = plain.unionByName(joined).groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score"))
+    frequent_pairs = shared_pairs(False, "int").select("id", no_words, F.col("plus").alias("gain"))
+    # A rare word's logarithm counts once for each time it backs off, and is taken off for each time it
+    # stands in a shared pair: as the second word it does not back off, as the first it divides.
+    ends = F.array(*[F.struct(F.col(name).alias("word"), F.col(f"own_{name}").alias("own")) for name in ("before", "word")])
+    ends = F.filter(ends, lambda end: end["word"].isNotNull())
+    in_pairs = (shared_pairs(True, "long", ", before long, own_before int, word long, own_word int")
+                .select("id", "n", "plus", F.posexplode(ends).alias("place", "end"))
+                .select("id", "end.word", "end.own", (-F.col("n")).alias("times"),
+                        F.when(F.col("place") == 0, F.col("plus")).otherwise(0.0).alias("plus")))
+    alone = (scored_ids.mapInArrow(rare_words, "id long, word long, own int")
+             .select("id", "word", "own", F.col("own").alias("times"), F.lit(0.0).alias("plus")))
+    # Words that occur once have no match, which reads as a count of 1, like 0.
+    known = words.where("n > 1").select(F.col("key").alias("word"), F.col("n").alias("total"))
+    others = F.greatest(F.coalesce("total", F.lit(0)) - F.col("own"), F.lit(1))
+    rare = alone.unionByName(in_pairs).join(known, "word", "left").select(
+        "id", no_words, (F.col("plus") + F.col("times") * F.log(others)).alias("gain"))
+    summed = (plain.unionByName(frequent_pairs).unionByName(rare)
+              .groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score")))
     return summed.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("score"))

@@ -85,11 +85,12 @@ def test_near_copies_are_found_among_documents_that_share_passages(spark):
     assert 60 < len({c for _, c in want.values()}) < len(rows)
 
 
-def test_backoff_scores_equal_their_definition(docs):
+@pytest.mark.parametrize("options", [{}, {"frequent": 20}, {"frequent": 0}])
+def test_backoff_scores_equal_their_definition(docs, options):
     texts = [(r["doc_id"], re.findall("[a-z]+", (r["text"] or "").lower())) for r in docs.where("doc_id > 0").collect()]
     single, pairs = Counter(w for _, t in texts for w in t), Counter(p for _, t in texts for p in zip(t, t[1:]))
     total = sum(single.values())
-    got = {r["doc_id"]: r["log_score"] for r in backoff_scores(docs.where("doc_id > 0")).collect()}
+    got = {r["doc_id"]: r["log_score"] for r in backoff_scores(docs.where("doc_id > 0"), **options).collect()}
     for i, words in texts:
         own, own_pairs, want = Counter(words), Counter(zip(words, words[1:])), 0.0
         for before, w in zip([None, *words], words):
