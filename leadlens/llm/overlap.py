@@ -1,60 +1,75 @@
 """Finds benchmark passages in training documents, substitutions included.
 
-Every window of twelve words is read through four fixed masks, each ignoring one
+Every window of twelve words is read through fixed masks, each ignoring one
 block of three words. Any changes within one block leave the hash of that block's
 mask untouched, so a passage with a replaced word still meets its source. Window
-hashes of the documents are joined with those of the benchmark, and the words
-around each hit are then aligned to see how far the overlap reaches.
+hashes of the documents are joined with those of the benchmark. Each hit says how
+document and item lie to each other, and they are then compared word by word.
 
 Most document windows occur in no benchmark item. A bitmap of the benchmark's
-hashes, of a fixed size whatever the benchmark's length, drops them before the
-shuffle; hashes that pass it by chance find no partner in the join.
+hashes, sized by their number, drops them before the shuffle; hashes that pass it
+by chance find no partner in the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.words import group_ids, mix, run_hashes, text_slices, words_of
+from leadlens.llm.words import mix, run_hashes, text_slices, words_of
+from leadlens.session import new_run_folder
 
 BLOCK = 3
-MASKS = 4  # mask m ignores block m of the window's four
-WINDOW = BLOCK * MASKS
-CONTEXT = 64  # words kept on either side of a hit
-STRIDE = 6  # of a run of neighbouring hits, every sixth is looked at
-BITMAP_BITS = 24
-_FACTORS = mix(np.arange(1, MASKS + 1, dtype=np.uint64)) | np.uint64(1)
+BLOCKS = 4
+IGNORED = 1  # blocks that each mask ignores
+WINDOW = BLOCK * BLOCKS
+MASKS = list(combinations(range(BLOCKS), BLOCKS - IGNORED))  # the blocks that each mask reads
+BITS_PER_HASH = 32
+BITMAP_BITS = (24, 28)  # least and most, as powers of two; with too few bits more windows pass by chance
+_SHIFTS = (0, 12, 24, 36)  # where in a hash its bitmap positions begin
+_FACTORS = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64)) | np.uint64(1)
+_SALTS = mix(np.arange(100, 100 + len(MASKS), dtype=np.uint64))
 
 
 def masked_hashes(words: np.ndarray) -> np.ndarray:
-    """One row per window start, one hash per mask."""
+    """One row per mask, one hash per window start."""
     blocks = run_hashes(words, BLOCK)
     n = max(0, len(words) - WINDOW + 1)
-    terms = [blocks[BLOCK * k:BLOCK * k + n] * _FACTORS[k] for k in range(MASKS)]
-    total = sum(terms, np.zeros(n, np.uint64))
-    return np.column_stack([mix(total - t + np.uint64(k)) for k, t in enumerate(terms)]) if n else np.zeros((0, MASKS), np.uint64)
-
-
-def _bits(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent bitmap positions of each hash."""
-    return hashes >> np.uint64(64 - BITMAP_BITS), hashes & np.uint64((1 << BITMAP_BITS) - 1)
+    terms = [blocks[BLOCK * k:BLOCK * k + n] * _FACTORS[k] for k in range(BLOCKS)]
+    out = np.empty((len(MASKS), n), np.uint64)
+    for row, mask, salt in zip(out, MASKS, _SALTS):
+        row[:] = salt
+        for k in mask:
+            row += terms[k]
+    return out
 
 
-def overlap_length(document: np.ndarray, item: np.ndarray, seed: int, max_share: float = 0.2) -> tuple[int, int, int]:
-    """(start, length, substitutions) of the best overlap of two aligned word runs around a window.
+def longest_overlap(same: np.ndarray, max_share: float = 0.2) -> tuple[int, int, int]:
+    """(start, length, substitutions) of the longest run of aligned words of which at most ``max_share`` differ.
 
-    From the window the overlap grows both ways as long as matches outweigh
-    substitutions at ``max_share``.
+    ``same`` tells which words are equal. The run begins and ends with an equal
+    word, unless it is the whole of ``same``.
     """
-    score = np.where(document == item, max_share, max_share - 1)
-    right, left = np.cumsum(score[seed:]), np.cumsum(score[:seed + 1][::-1])
-    stop, start = seed + int(np.argmax(right)) + 1, seed - int(np.argmax(left))
-    return start, stop - start, int(np.count_nonzero(document[start:stop] != item[start:stop]))
+    changed = np.concatenate([[0], np.cumsum(~same)])
+    if changed[-1] <= max_share * len(same):
+        return 0, len(same), int(changed[-1])
+    # A run keeps to the share where this height is no lower at its end than at its start.
+    height = max_share * np.arange(len(same) + 1) - changed
+    starts = np.flatnonzero(same)
+    if not len(starts):
+        return 0, 0, 0
+    ends = starts + 1
+    highest_after = np.maximum.accumulate(height[ends][::-1])[::-1]
+    last = np.searchsorted(-highest_after, 1e-9 - height[starts], "right") - 1
+    lengths = ends[last] - starts
+    best = int(np.argmax(lengths))
+    start, stop = int(starts[best]), int(ends[last[best]])
+    return start, stop - start, int(changed[stop] - changed[start])
 
 
 def _texts(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -62,28 +77,40 @@ def _texts(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select(F.col(id_col).cast("long").alias("id"), F.lower(text_col).alias("text")))
 
 
-def _item_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, raw, offsets in text_slices(batch.column("text")):
+            words, bounds = words_of(raw, offsets)
+            yield pa.record_batch({"item": batch.column("id").slice(row, len(bounds) - 1),
+                                   "item_words": pa.array([words[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
+
+
+def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(id, hash, at) of every window and mask, or of those whose bits are all set."""
     for batch in batches:
         for row, raw, offsets in text_slices(batch.column("text")):
             words, bounds = words_of(raw, offsets)
-            for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                hashes = masked_hashes(words[a:b])
-                for at in range(len(hashes)):
-                    near = words[a + max(0, at - CONTEXT):min(b, a + at + WINDOW + CONTEXT)].astype(np.uint32)
-                    yield pa.record_batch({
-                        "item": pa.array([batch.column("id")[row + i].as_py()] * MASKS, pa.int64()),
-                        "hash": pa.array(hashes[at].view(np.int64)),
-                        "item_seed": pa.array([min(at, CONTEXT)] * MASKS, pa.int32()),
-                        "item_words": pa.array([near.tobytes()] * MASKS, pa.binary())})
-
-
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """Bits of both positions of every hash; at most 2**BITMAP_BITS / 32 rows reach the driver."""
-    mask = (1 << BITMAP_BITS) - 1
-    bit = F.explode(F.array(F.shiftrightunsigned("hash", 64 - BITMAP_BITS), F.col("hash").bitwiseAND(F.lit(mask))))
-    groups = (windows.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("place"))
+            for hashes in masked_hashes(words):
+                at = np.arange(len(hashes))
+                for shift in _SHIFTS if bits is not None else ():
+                    place = (hashes[at] >> np.uint64(shift)) & np.uint64(32 * len(bits) - 1)
+                    at = at[(bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1]
+                doc = np.searchsorted(bounds, at, "right") - 1
+                inside = at + WINDOW <= bounds[doc + 1]
+                at, doc = at[inside], doc[inside]
+                if len(at):
+                    yield pa.record_batch({"id": batch.column("id").take(pa.array(row + doc)),
+                                           "hash": pa.array(hashes[at].view(np.int64)), "at": pa.array(at - bounds[doc], pa.int64())})
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """Bits of all positions of every hash; at most one row per 32 bits reaches the driver."""
+    least, most = BITMAP_BITS
+    size = min(max((BITS_PER_HASH * hashes.count()).bit_length(), least), most)
+    bit = F.explode(F.array(*[F.shiftrightunsigned("hash", s).bitwiseAND(F.lit((1 << size) - 1)) for s in _SHIFTS]))
+    groups = (hashes.select(bit.alias("bit")).groupBy(F.shiftright("bit", 5).alias("place"))
               .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits")))
-    out = np.zeros((1 << BITMAP_BITS) // 32, np.uint32)
+    out = np.zeros((1 << size) // 32, np.uint32)
     found = groups.toPandas()
     out[found["place"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
     return out
@@ -97,67 +124,45 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     An overlap is a run of at least ``min_words`` aligned words, or a whole item
     of at least twelve words, of which at most ``max_share`` differ. Words are
     letters and digits, lower-cased. ``first_word`` counts the document's
-    words from 0, and ``n_words`` looks at most 64 words beyond each hit.
-    Documents without an overlap don't appear. Items under twelve words and
-    rows with a null id or text find nothing; repeated rows give one result.
+    words from 0. Documents without an overlap don't appear. Items under twelve
+    words and rows with a null id or text find nothing; repeated rows give one
+    result.
     """
     spark = documents.sparkSession
-    windows = _texts(benchmark, item_id_col, item_text_col).mapInArrow(
-        _item_windows, "item long, hash long, item_seed int, item_words binary")
+    items, texts = _texts(benchmark, item_id_col, item_text_col), _texts(documents, id_col, text_col)
+    windows = items.mapInArrow(lambda batches: _windows(batches), "id long, hash long, at long").select(
+        F.col("id").alias("item"), "hash", F.col("at").alias("item_at")).distinct()
     bitmap = spark.sparkContext.broadcast(_bitmap(windows.select("hash").distinct()))
+    hits = texts.mapInArrow(lambda batches: _windows(batches, bitmap.value), "id long, hash long, at long")
+    # All hits with the same shift belong to one alignment of a document and an item.
+    shifts = hits.join(windows, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    words = items.mapInArrow(_item_words, "item long, item_words binary").distinct()
+    # Written first, so that the join with the texts knows how few there are.
+    folder = new_run_folder(spark, "overlaps")
+    (shifts.join(words, "item").groupBy(F.col("id").alias("_id"))
+     .agg(F.collect_list(F.struct("item", "shift", "item_words")).alias("found")).write.parquet(folder))
 
-    def document_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = bitmap.value
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, offsets in text_slices(batch.column("text")):
                 words, bounds = words_of(raw, offsets)
-                hashes = masked_hashes(words)
-                if not len(hashes):
-                    continue
-                first, second = _bits(hashes)
-                one, low = np.uint32(1), np.uint64(31)
-                hit = (bits[first >> np.uint64(5)] >> (first & low).astype(np.uint32)) & one == 1
-                hit &= (bits[second >> np.uint64(5)] >> (second & low).astype(np.uint32)) & one == 1
-                at = np.flatnonzero(hit.any(axis=1))
-                doc = np.searchsorted(bounds, at, "right") - 1
-                inside = at + WINDOW <= bounds[doc + 1]
-                at, doc = at[inside], doc[inside]
-                if not len(at):
-                    continue
-                new = np.ones(len(at), bool)
-                new[1:] = (at[1:] != at[:-1] + 1) | (doc[1:] != doc[:-1])
-                runs = at[np.flatnonzero(new)][np.cumsum(new) - 1]
-                seen = (at - runs) % STRIDE == 0
-                at, doc = at[seen], doc[seen]
-                which, mask = np.nonzero(hit[at])
-                near = [words[max(bounds[d], a - CONTEXT):min(bounds[d + 1], a + WINDOW + CONTEXT)].astype(np.uint32).tobytes()
-                        for a, d in zip(at, doc)]
-                starts = at - bounds[doc]
-                yield pa.record_batch({
-                    "id": batch.column("id").take(pa.array(row + doc[which])),
-                    "hash": pa.array(hashes[at][which, mask].view(np.int64)),
-                    "at": pa.array(starts[which], pa.int64()),
-                    "seed": pa.array(np.minimum(starts, CONTEXT)[which], pa.int32()),
-                    "words": pa.array([near[w] for w in which], pa.binary())})
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                mine, other = np.frombuffer(r["words"], np.uint32), np.frombuffer(r["item_words"], np.uint32)
-                back = min(r["seed"], r["item_seed"])
-                mine, other = mine[r["seed"] - back:], other[r["item_seed"] - back:]
-                n = min(len(mine), len(other))
-                start, length, changed = overlap_length(mine[:n], other[:n], back, max_share)
-                whole = length >= WINDOW and length == len(np.frombuffer(r["item_words"], np.uint32))
-                if (length >= min_words or whole) and changed <= max_share * length:
-                    rows.append((r["id"], r["item"], r["at"] - back + start, length, changed))
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
-                                  ["id", "item", "first_word", "n_words", "substitutions"])
-
-    hits = _texts(documents, id_col, text_col).mapInArrow(
-        document_hits, "id long, hash long, at long, seed int, words binary")
-    overlaps = hits.join(windows, "hash").mapInArrow(
+                ids = batch.column("id").slice(row, len(bounds) - 1).to_pylist()
+                rows = []
+                for i, found in enumerate(batch.column("found").slice(row, len(bounds) - 1).to_pylist()):
+                    own = words[bounds[i]:bounds[i + 1]]
+                    for f in found:
+                        item, shift = np.frombuffer(f["item_words"], np.uint64), f["shift"]
+                        first = max(shift, 0)
+                        mine, other = own[first:shift + len(item)], item[first - shift:]
+                        n = min(len(mine), len(other))
+                        start, length, changed = longest_overlap(mine[:n] == other[:n], max_share)
+                        if length >= min_words or length == len(item) >= WINDOW:
+                            rows.append((ids[i], f["item"], first + start, length, changed))
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
+                                      ["id", "item", "first_word", "n_words", "substitutions"])
+
+    found = spark.read.parquet(folder)
+    overlaps = texts.join(found, texts["id"] == found["_id"]).select("id", "text", "found").mapInArrow(
         align, "id long, item long, first_word long, n_words long, substitutions long")
     best = overlaps.groupBy("id", "item").agg(F.max_by(
         F.struct("first_word", "n_words", "substitutions"),

@@ -114,6 +114,15 @@ def test_benchmark_passages_are_found_despite_substitutions(spark, docs):
     assert find_overlaps(table, items.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_inside_a_passage_of_another_are_found(spark):
+    """Made-up texts: the short item starts at each place of a longer one in turn."""
+    long = _made_up(random.Random(8), 40)
+    items = [(0, " ".join(long)), *[(k, " ".join(long[k:k + 12])) for k in range(1, 12)]]
+    table = spark.createDataFrame([(1, " ".join(["before", *long, "after"]), "s", "x")], SCHEMA)
+    found = find_overlaps(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["item_id"], r["first_word"], r["n_words"]) for r in found} == {(0, 1, 40), *[(k, k + 1, 12) for k in range(1, 12)]}
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice([0, 3, 50, 99, 100, 101, 350]), rng.choice(["a", "a", "b", None]), rng.choice([1, 2, None]))
