@@ -1,10 +1,12 @@
 """Finds benchmark passages in training documents, substitutions included.
 
-Every window of twelve words is read through fixed masks, each ignoring one
-block of three words. Any changes within one block leave the hash of that block's
-mask untouched, so a passage with a replaced word still meets its source. Window
-hashes of the documents are joined with those of the benchmark. Each hit says how
-document and item lie to each other, and they are then compared word by word.
+Every window of twelve words is read through twenty fixed masks, each ignoring
+three of its six two-word blocks. Any three changed words leave the hash of some
+mask untouched. Every run of twelve words or more with up to a fifth of them changed
+has a window with no more than three changes, or with four in a row that fill two
+blocks, so it meets its source. Window hashes of the documents are joined with those of the
+benchmark. Each hit says how document and item lie to each other, and they are then
+compared word by word.
 
 Most document windows occur in no benchmark item. A bitmap of the benchmark's
 hashes, sized by their number, drops them before the shuffle; hashes that pass it
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 from leadlens.llm.words import mix, run_hashes, text_slices, words_of
 from leadlens.session import new_run_folder
 
-BLOCK = 3
-BLOCKS = 4
-IGNORED = 1  # blocks that each mask ignores
+BLOCK = 2
+BLOCKS = 6
+IGNORED = 3  # blocks that each mask ignores
 WINDOW = BLOCK * BLOCKS
 MASKS = list(combinations(range(BLOCKS), BLOCKS - IGNORED))  # the blocks that each mask reads
 BITS_PER_HASH = 32

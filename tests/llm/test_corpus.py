@@ -123,6 +123,20 @@ def test_short_benchmark_items_inside_a_passage_of_another_are_found(spark):
     assert {(r["item_id"], r["first_word"], r["n_words"]) for r in found} == {(0, 1, 40), *[(k, k + 1, 12) for k in range(1, 12)]}
 
 
+def test_benchmark_passages_are_found_with_a_fifth_of_their_words_changed(spark):
+    """Made-up texts: items of 12 to 60 words, with every fifth word or as many random ones replaced."""
+    rng, items, rows = random.Random(9), [], []
+    for i in range(150):
+        words = _made_up(rng, rng.randint(12, 60))
+        items.append((i, " ".join(words)))
+        places = range(4, len(words), 5) if i % 3 == 0 else rng.sample(range(len(words)), len(words) // 5)
+        for k in places:
+            words[k] = "replaced"
+        rows.append((i, " ".join(_made_up(rng, 20) + words + _made_up(rng, 20)), "s", "x"))
+    found = find_overlaps(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(i, i, 20) for i in range(150)}
+
+
 def test_packing_places_every_word_once_without_conflicts(spark):
     rng = random.Random(1)
     rows = [(i, rng.choice([0, 3, 50, 99, 100, 101, 350]), rng.choice(["a", "a", "b", None]), rng.choice([1, 2, None]))
