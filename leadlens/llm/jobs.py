@@ -76,9 +76,9 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
         F.array_min("phrases.first_word").alias("first_word"), F.array_max("phrases.first_word").alias("last_word"),
         joined(F.col("phrases.label")).alias("base_labels"),
-        joined(F.concat("phrases.label", "notices.label")).alias("labels"),
-        # A whole notice is proof; a phrase alone only names a licence.
-        F.when(F.size(notices) > 0, 1.0).when(F.size("phrases") > 0, 0.5).otherwise(0.0).alias("score"))
+        joined(F.concat("phrases.label", "notices.label", "openings.label")).alias("labels"),
+        # A whole notice is proof; a phrase only names a licence, and after an opening the terms may differ.
+        F.when(F.size(notices) > 0, 1.0).when(F.size("phrases") + F.size("openings") > 0, 0.5).otherwise(0.0).alias("score"))
 
 
 def repeated_passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

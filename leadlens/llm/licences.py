@@ -26,7 +26,39 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Notices as they are written in practice, each with the label it proves.
+_MIT_OPENING = ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                "documentation files")
+_BSD_OPENING = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
+                "following conditions are met")
+# How whole licence texts begin. The terms that follow may have been changed, so these prove no licence.
+OPENINGS = {_MIT_OPENING: "mit-opening", _BSD_OPENING: "bsd-opening"}
+_MIT = _MIT_OPENING + (
+    " the software to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+    "furnished to do so subject to the following conditions the above copyright notice and this permission notice "
+    "<<optional>>including the next paragraph<</optional>> shall be included in all copies or substantial portions of the "
+    "software the software is provided as is without warranty of any kind express or implied including but not limited to "
+    "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <<any 12>> be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+    "or in connection with the software or the use or other dealings in the software")
+_BSD_TERMS = _BSD_OPENING + (
+    " <<any 1>> redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer <<any 1>> redistributions in binary form must reproduce the above copyright notice this list of "
+    "conditions and the following disclaimer in the documentation and or other materials provided with the distribution ")
+_BSD_ADVERTISING = (
+    "<<any 1>> all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by <<any 20>> ")
+_BSD_ENDORSEMENT = (
+    "<<any 1>> neither the name of <<any 12>> nor the names of <<any 3>> contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission ")
+_BSD_DISCLAIMER = (
+    "this software is provided by <<any 12>> as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<any 12>> "
+    "be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused and on "
+    "any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any "
+    "way out of the use of this software even if advised of the possibility of such damage")
+# Notices as they are written in practice, and whole licence texts, each with the label it proves.
 TEMPLATES = {
     "licensed under the apache license <<optional>>version<</optional>> 2 0 <<optional>>the license<</optional>>": "apache-2.0",
     "licensed under <<optional>>the<</optional>> gnu general public license <<optional>>as published by the free software "
@@ -34,13 +66,13 @@ TEMPLATES = {
     "licensed under <<optional>>the<</optional>> gnu general public license <<optional>>as published by the free software "
     "foundation either<</optional>> version 3": "gpl-3.0",
     "released under the <<optional>>terms of the<</optional>> mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files": "mit-text",
+    _MIT: "mit-text",
     "licensed under <<optional>>a creative commons<</optional>> cc by 4 0": "cc-by-4.0",
     "licensed under <<optional>>a creative commons<</optional>> cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under <<optional>>a creative commons<</optional>> cc by nc 4 0": "cc-by-nc-4.0",
-    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
-    "following conditions are met": "bsd",
+    _BSD_TERMS + _BSD_DISCLAIMER: "bsd-2-clause",
+    _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-3-clause",
+    _BSD_TERMS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-4-clause",
     "copyright <<optional>>c<</optional>> <<any 8>> all rights reserved": "all-rights-reserved",
 }
 _WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -123,21 +155,22 @@ class Automaton:
 
 
 def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
-    """(id_col, n_words, phrases, notices) per document.
+                  phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,
+                  openings: Mapping[str, str] = OPENINGS) -> DataFrame:
+    """(id_col, n_words, phrases, notices, openings) per document.
 
-    ``phrases`` and ``notices`` are arrays of (label, first_word, n_words) in the
-    order of the text, one for each place where a phrase or a template's notice
-    stands; words count from 0. Words are letters and digits with A-Z
+    ``phrases``, ``notices`` and ``openings`` are arrays of (label, first_word,
+    n_words) in the order of the text, one for each place where a phrase, a
+    template's notice or the opening of a licence text stands; words count from 0. Words are letters and digits with A-Z
     lower-cased. A null or empty text has no words and no matches. Other columns
     are not read, and repeated rows are scanned each by itself.
     """
-    kinds = [[(Automaton.compile(t), label) for t, label in given.items()] for given in (phrases, templates)]
+    kinds = [[(Automaton.compile(t), label) for t, label in given.items()] for given in (phrases, templates, openings)]
     by_word: dict[int, list[tuple[int, Automaton, str]]] = {}
     for kind, automata in enumerate(kinds):
         for automaton, label in automata:
             by_word.setdefault(automaton.opening(), []).append((kind, automaton, label))
-    openings = np.array(list(by_word), np.uint64)
+    first_words = np.array(list(by_word), np.uint64)
     longest = max([len(a.steps) for automata in kinds for a, _ in automata], default=1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,16 +179,17 @@ def scan_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                 starts, ends, bounds = word_spans(raw, offsets, ALPHANUMERIC)
                 words, doc = span_hashes(raw, starts, ends), group_ids(bounds)
                 found = [[[] for _ in range(len(bounds) - 1)] for _ in kinds]
-                for at in np.flatnonzero(np.isin(words, openings)):
+                for at in np.flatnonzero(np.isin(words, first_words)):
                     first, stop = bounds[doc[at]], bounds[doc[at] + 1]
                     for kind, automaton, label in by_word[int(words[at])]:
                         length = automaton.match(words[at:min(stop, at + longest)])
                         if length:
                             found[kind][doc[at]].append({"label": label, "first_word": int(at - first), "n_words": length})
                 yield pa.record_batch([batch.column("id").slice(row, len(bounds) - 1), pa.array(np.diff(bounds), pa.int64()),
-                                       *[pa.array(f, _PLACES) for f in found]], ["id", "n_words", "phrases", "notices"])
+                                       *[pa.array(f, _PLACES) for f in found]], ["id", "n_words", "phrases", "notices", "openings"])
 
     places = "array<struct<label:string,first_word:bigint,n_words:bigint>>"
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (source.mapInArrow(scan, f"id {source.schema['id'].dataType.simpleString()}, n_words long, phrases {places}, notices {places}")
+    id_type = source.schema["id"].dataType.simpleString()
+    return (source.mapInArrow(scan, f"id {id_type}, n_words long, phrases {places}, notices {places}, openings {places}")
             .withColumnRenamed("id", id_col))

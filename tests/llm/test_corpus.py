@@ -10,8 +10,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from leadlens.llm import jobs
 from leadlens.llm.backoff import backoff_scores
-from leadlens.llm.licences import Automaton, _hash_words, scan_licences
+from leadlens.llm.licences import TEMPLATES, Automaton, _hash_words, scan_licences
 from leadlens.llm.overlap import find_overlaps, without_overlaps
 from leadlens.llm.packing import pack_documents
 from leadlens.llm.pivot_index import nearest_neighbours
@@ -175,6 +176,17 @@ def test_licence_templates_and_phrases(spark):
     assert got == {1: (7, [("mit", 2), ("cc-by", 5)]), 2: (0, []), 3: (1, [])}
 
 
+def test_licence_texts_count_in_full_only(spark, tmp_path):
+    """The changed licence text is made up for the test."""
+    mit, bsd2, bsd3 = (re.sub("<<any [0-9]+>>", "someone", re.sub("<<optional>>.*?<</optional>>", "", next(
+        t for t, label in TEMPLATES.items() if label == name))) for name in ("mit-text", "bsd-2-clause", "bsd-3-clause"))
+    texts = [mit, mit.replace("without restriction", "for study only"), bsd2, bsd3, bsd3.replace("source code must", "source code may")]
+    spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["labels"], r["score"]) for r in jobs.licence_labels(spark, str(tmp_path)).collect()}
+    assert got == {0: ("mit-opening,mit-text", 1.0), 1: ("mit-opening", 0.5), 2: ("bsd-2-clause,bsd-opening", 1.0),
+                   3: ("bsd-3-clause,bsd-opening", 1.0), 4: ("bsd-opening", 0.5)}
+
+
 def test_token_counts_across_blocks(spark):
     folder, end, lengths = new_run_folder(spark, "token-test").removeprefix("file:"), 9, [5, 0, 0, 23, 1, 7, 4]
     import os
