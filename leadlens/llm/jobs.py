@@ -61,10 +61,13 @@ def count_words(text: str):
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Places of all documents in training sequences of 2,048 words; equal texts never share a sequence."""
-    documents = _table(spark, tables_dir, "documents").select(
-        "doc_id", "source", count_words("text").alias("n_words"), F.md5("text").alias("copy_of"))
-    return pack_documents(documents, "n_words", cluster_col="copy_of")
+    """Places of all documents in training sequences of 2,048 words; near copies never share a sequence."""
+    documents = _table(spark, tables_dir, "documents")
+    # Rows that share an id count as linked, so each id has one class.
+    classes = (shingle_components(documents, words=5, percent=80).where("doc_id is not null")
+               .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")))
+    sized = documents.select("doc_id", "source", count_words("text").alias("n_words"))
+    return pack_documents(sized.join(classes, "doc_id", "left"), "n_words", cluster_col="copy_of")
 
 
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,6 +153,19 @@ def test_packing_places_every_word_once_without_conflicts(spark):
         assert max(sources.values(), default=0) <= 2 and max(copies.values(), default=0) <= 1
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    """Made-up texts: pairs of equal length that differ in one word."""
+    rng, rows = random.Random(6), []
+    for i in range(10):
+        words = _made_up(rng, 100 + i)
+        rows.append((i, " ".join(words), f"a{i}", "x"))
+        words[50] = "changed"
+        rows.append((100 + i, " ".join(words), f"b{i}", "x"))
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r["doc_id"]: r["bin_id"] for r in jobs.packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(bins) == 20 and all(bins[i] != bins[100 + i] for i in range(10))
+
+
 def test_site_lines_and_repeated_passages(spark):
     rows = [(i, f"Menu here\nown line {i}\n", "site", "x") for i in range(10)] + [(20, "Menu here", None, "x"), (21, None, "site", "x")]
     out = {r["doc_id"]: r["text"] for r in drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
