@@ -11,8 +11,8 @@ threshold. The join is size-aware:
   holds the same shingles in both. A list collects the sets that agree in one
   part. There are more parts than need be, so each set leaves its most frequent
   ones out: documents that merely share a common passage seldom meet.
-* The boundary is the largest size at which enumerating subsets costs less than
-  posting a set in its lists and scanning it there (``light_limit``).
+* The threshold fixes the boundary: the largest size at which partners differ by
+  at most one shingle (``light_limit``).
 
 Lists are never expanded into pairs. Each member is tied to the smallest id in
 its list; the tied families are then searched exactly, range of sizes by range of
@@ -45,12 +45,9 @@ def differing(size: int, percent: int) -> int:
 
 
 def light_limit(percent: int) -> int:
-    """Largest set size for which enumerating subsets is cheaper than inverted lists."""
+    """Largest set size at which partners differ by at most one shingle."""
     size = 0
     while differing(size + 1, percent) <= 1:
-        lists = 2 * (differing(size + 1, percent) + 2)
-        if 1 + (size + 1) > lists + (size + 1):  # subsets enumerated; list entries and shingles scanned
-            break
         size += 1
     return size
 
