@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import scan_licences
+from leadlens.llm.mixing import mix_sources
 from leadlens.llm.overlap import find_overlaps
 from leadlens.llm.packing import pack_documents
 from leadlens.llm.pivot_index import nearest_neighbours
 from leadlens.llm.quality import score_quality
+from leadlens.llm.resampling import resample
 from leadlens.llm.sentence_runs import drop_repeated_passages
 from leadlens.llm.set_join import shingle_components
 from leadlens.llm.site_lines import drop_boilerplate_lines
 from leadlens.llm.token_files import count_tokens, write_token_files
+from leadlens.llm.vector_codes import compress_vectors
 from leadlens.session import new_run_folder
 
 GOOD_SCORE = 0.7
@@ -110,3 +114,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 bytes for every embedding, with its error, that of all vectors of its label, and a digest of the codebooks."""
+    codes, books = compress_vectors(_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding"))
+    codes = codes.checkpoint()
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    of_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(of_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents that reads most like the benchmark, drawn by importance."""
+    return resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a training mix of one and a half times the corpus takes from each document, with sources weighing 3, 1, 2 in turn."""
+    return mix_sources(_table(spark, tables_dir, "documents"))
