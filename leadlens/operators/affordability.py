@@ -105,27 +105,47 @@ def transaction_activity(ledger: DataFrame) -> DataFrame:
                  F.avg(F.abs("amount")).alias("avg_txn_amount")))
 
 
+_MONTH_TOTALS = ("t_emi", "t_rent", "t_discretionary", "credit_sum", "amount_sum", "abs_sum", "credit_n", "n_amount",
+                 "n_bounce", "n_window_dressing", "n_salary", "n_business_income")
+
+
+def month_totals(categorised: DataFrame, *apart: Column) -> DataFrame:
+    """One row per (customer, month) with every sum and count that the features need.
+
+    Rows that differ in the columns ``apart`` are kept apart; ``merge_months`` puts
+    them together again.
+    """
+    amount, pred = F.col("amount"), F.col("predicted_category")
+    has_amount = amount.isNotNull()
+    credit = _is_credit() & has_amount
+    return (categorised.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", _month(), *apart)
+            .agg(F.sum(F.when(credit, amount)).alias("credit_sum"),
+                 F.count_if(credit).alias("credit_n"),
+                 F.count(amount).alias("n_amount"),
+                 F.sum(amount).alias("amount_sum"),
+                 F.sum(F.abs(amount)).alias("abs_sum"),
+                 *[F.sum(F.when(pred == c, amount)).alias(f"t_{c}") for c in ("emi", "rent", "discretionary")],
+                 *[F.count_if((pred == c) & has_amount).alias(f"n_{c}")
+                   for c in ("bounce", "window_dressing", "salary", "business_income")]))
+
+
+def merge_months(totals: DataFrame) -> DataFrame:
+    """One row per (customer, month) again, from totals that were kept apart or taken at different times."""
+    return totals.groupBy("customer_id", "month").agg(*[F.sum(c).alias(c) for c in _MONTH_TOTALS])
+
+
 def affordability_features(categorised: DataFrame, customers: DataFrame) -> DataFrame:
     """The twelve affordability features for every customer of ``customers``.
 
     Customers without a credit month (no ledger rows, or debits only) get 0
     in every column. Ledger customers missing from ``customers`` are left out.
     """
-    amount = F.col("amount")
-    pred = F.col("predicted_category")
-    has_amount = amount.isNotNull()
-    credit = _is_credit() & has_amount
-    # Level 1: one row per (customer, month) with every conditional aggregate.
-    monthly = (categorised.where(F.col("customer_id").isNotNull())
-               .groupBy("customer_id", _month())
-               .agg(F.sum(F.when(credit, amount)).alias("credit_sum"),
-                    F.count_if(credit).alias("credit_n"),
-                    F.count(amount).alias("n_amount"),
-                    F.sum(F.abs(amount)).alias("abs_sum"),
-                    *[F.sum(F.when(pred == c, amount)).alias(f"t_{c}") for c in ("emi", "rent", "discretionary")],
-                    *[F.count_if((pred == c) & has_amount).alias(f"n_{c}")
-                      for c in ("bounce", "window_dressing", "salary", "business_income")]))
-    # Level 2: fold the months into one row per customer.
+    return features_of_months(month_totals(categorised), customers)
+
+
+def features_of_months(monthly: DataFrame, customers: DataFrame) -> DataFrame:
+    """``affordability_features`` from the totals of each customer and month."""
     month_credit = F.when(F.col("credit_n") > 0, F.col("credit_sum"))
     per_customer = (monthly.groupBy("customer_id")
                     .agg(F.avg(month_credit).alias("mean"),

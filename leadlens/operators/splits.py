@@ -16,6 +16,7 @@ from leadlens.functions.order import number_rows
 
 TEST_FRACTION = 0.2
 SEED = 42
+FOLDS = 5
 
 
 def income_frame(customers: DataFrame) -> DataFrame:
@@ -52,6 +53,17 @@ def stratified_split(df: DataFrame, label: str, key: str = "customer_id",
     return _split(df, key, fraction, seed, label)
 
 
+def fold_split(df: DataFrame, label: str, key: str = "customer_id", folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Adds ``fold``, 0 to ``folds`` - 1, each with its share of every ``label`` value.
+
+    Rows are in the order of ``stratified_split``, so with five folds the first one is
+    that split's holdout.
+    """
+    numbered = number_rows(df, split_order(key, seed), name="_r", group=label, size_name="_size")
+    fold = F.floor(folds * (F.col("_r") - 1) / F.col("_size")).cast("int")
+    return numbered.withColumn("fold", fold).drop("_r", "_size")
+
+
 def income_training_rows(frame: DataFrame) -> DataFrame:
     """Salaried customers with a declared income: the income model's labelled rows."""
     return frame.where(F.col("is_salaried") & F.col("declared_monthly_income").isNotNull())

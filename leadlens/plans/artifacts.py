@@ -53,9 +53,12 @@ def newest(spark: SparkSession, kind: str, key: str) -> str | None:
 
 
 def fitted(spark: SparkSession, kind: str, key: str, fit: Callable[[], PipelineModel],
-           train: bool) -> tuple[PipelineModel, str]:
-    """The newest stored model of this key, or a new one if there is none or ``train`` is set; and its folder."""
-    path = None if train else newest(spark, kind, key)
+           train: bool, stored: str | None = None) -> tuple[PipelineModel, str]:
+    """The newest stored model of this key, or a new one if there is none or ``train`` is set; and its folder.
+
+    ``stored`` names the folder of one particular model to load instead.
+    """
+    path = stored or (None if train else newest(spark, kind, key))
     if path is None:
         path = f"{work_root(spark)}/leadlens/models/{kind}-{uuid.uuid4().hex}"
         _loaded[path] = fit()

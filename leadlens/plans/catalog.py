@@ -208,6 +208,10 @@ def income_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.income_model_job(spark, tables_dir, new_run_folder(spark, "income-model"))
 
 
+def income_spike_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs._write(modelling.income_spike_check(_inp(spark, tables_dir)), new_run_folder(spark, "income-spikes"))
+
+
 def intent_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inp(spark, tables_dir)
     st = modelling.intent_stage(inp, train=True)
@@ -230,6 +234,10 @@ def intent_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.intent_model_job(spark, tables_dir, new_run_folder(spark, "intent-model"))
 
 
+def out_of_fold_intent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.out_of_fold_intent_job(spark, tables_dir, new_run_folder(spark, "out-of-fold"))
+
+
 def model_persistence_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score with the fitted models, save them, reload them in a new session and score again."""
     from pyspark.ml import PipelineModel

@@ -9,6 +9,7 @@ rather than re-running the lineage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from leadlens.operators import categorize as cat
 from leadlens.operators import cleaning, evaluation, explain, guidance, leads, models, reports, search
 from leadlens.plans import artifacts, modelling
 from leadlens.plans import stages as S
+from leadlens.plans.together import run_together
 from leadlens.sources import schemas
 from leadlens.sources.tables import read_json_lines, write_json_lines
 
@@ -118,6 +120,19 @@ def intent_model_job(spark: SparkSession, tables_dir: str, out_dir: str) -> Data
     return _intent_outputs(spark, modelling.intent_stage(inp, train=True), inp, out_dir)
 
 
+def out_of_fold_intent_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                           params: models.BoostingParams = models.INTENT_PARAMS) -> DataFrame:
+    """Score every customer with an outcome by a model that never saw them, and write the evaluation over all of them.
+
+    Scores of the customers a model was trained on flatter it; these don't, and they
+    cover the whole portfolio instead of one holdout.
+    """
+    scores = _write(modelling.out_of_fold_intent(S.Inputs(spark, tables_dir), params), f"{out_dir}/out_of_fold_scores")
+    _write(evaluation.roc_auc(scores, "applied_flag", "intent_probability"), f"{out_dir}/out_of_fold_auc")
+    _write(evaluation.precision_at_k(scores, "applied_flag", "intent_probability"), f"{out_dir}/out_of_fold_precision_at_k")
+    return scores
+
+
 def _ranked_from_models(inp: S.Inputs, income: modelling.IncomeStage, intent_st: modelling.IntentStage) -> DataFrame:
     estimates = modelling.income_estimates(income)
     scores = modelling.intent_scores(intent_st)
@@ -206,7 +221,9 @@ STAGES = ("categorised_ledger", "affordability_features", "intent_features", "in
 
 
 def end_to_end_lead_run(spark: SparkSession, tables_dir: str, out_dir: str,
-                        stop_after: str | None = None) -> DataFrame | None:
+                        stop_after: str | None = None,
+                        income_params: models.BoostingParams = models.INCOME_PARAMS,
+                        intent_params: models.BoostingParams = models.INTENT_PARAMS) -> DataFrame | None:
     """Run every stage from the raw tables to ranked leads with explanations.
 
     Each stage table is written once under ``out_dir``; a re-run skips the
@@ -228,15 +245,31 @@ def end_to_end_lead_run(spark: SparkSession, tables_dir: str, out_dir: str,
     intent_f, stop = step("intent_features", lambda: S.intent_features(inp))
     if stop:
         return None
-    # A stage that is finished keeps its model; later stages load it only if they still have to run.
-    estimates, stop = step("income_estimates",
-                           lambda: modelling.income_estimates(modelling.income_stage(inp, afford, train=True)))
-    if stop:
-        return None
-    scores, stop = step("intent_scores",
-                        lambda: modelling.intent_scores(modelling.intent_stage(inp, intent_f, train=True)))
-    if stop:
+    # Both models are fitted side by side. The run keeps in mind which ones made its scores, as
+    # another job may train newer ones before this run explains them.
+    def income_build():
+        stage = modelling.income_stage(inp, afford, income_params, train=True)
+        keep_path("income", stage.path)
+        return modelling.income_estimates(stage)
+
+    def intent_build():
+        stage = modelling.intent_stage(inp, intent_f, intent_params, train=True)
+        keep_path("intent", stage.path)
+        return modelling.intent_scores(stage)
+
+    def keep_path(kind, path):
+        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{out_dir}/{kind}_model_path")
+
+    def kept_path(kind):
+        return spark.read.parquet(f"{out_dir}/{kind}_model_path").first()["path"]
+
+    scored = {"income_estimates": income_build, "intent_scores": intent_build}
+    if stop_after == "income_estimates":
+        del scored["intent_scores"]
+    scored = run_together(spark, {name: partial(_stage, spark, f"{out_dir}/{name}", build) for name, build in scored.items()})
+    if stop_after in scored:
         return None
+    estimates, scores = scored["income_estimates"], scored["intent_scores"]
 
     def ranked_build():
         assembled = leads.assemble_leads(estimates, scores, afford, S.customers(inp), inp.loan_outcomes)
@@ -249,8 +282,8 @@ def end_to_end_lead_run(spark: SparkSession, tables_dir: str, out_dir: str,
         return None
 
     def explain_build():
-        inc = modelling.income_contributions(spark, modelling.income_stage(inp, afford))
-        itt = modelling.intent_contributions(spark, modelling.intent_stage(inp, intent_f))
+        inc = modelling.income_contributions(spark, modelling.income_stage(inp, afford, stored=kept_path("income")))
+        itt = modelling.intent_contributions(spark, modelling.intent_stage(inp, intent_f, stored=kept_path("intent")))
         return explain.merge_explanations(explain.driver_lists(inc, models.INCOME_FEATURES),
                                           explain.driver_lists(itt, models.INTENT_FEATURES))
 

@@ -103,10 +103,14 @@ def holdout(inp: Inputs) -> DataFrame:
     return splits.holdout_split(rows)
 
 
-def stratified(inp: Inputs) -> DataFrame:
-    known = customers(inp).select("customer_id").join(
+def known_outcomes(inp: Inputs) -> DataFrame:
+    """customer_id and applied_flag of the clean customers whose outcome is known."""
+    return customers(inp).select("customer_id").join(
         inp.loan_outcomes.select("customer_id", "applied_flag"), "customer_id")
-    return splits.stratified_split(known, "applied_flag")
+
+
+def stratified(inp: Inputs) -> DataFrame:
+    return splits.stratified_split(known_outcomes(inp), "applied_flag")
 
 
 def stand_in_leads(inp: Inputs) -> DataFrame:

@@ -9,8 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.plans import catalog, jobs, upsert
+from leadlens.operators import explain
+from leadlens.operators.affordability import FEATURE_COLUMNS as INCOME_FEATURES
+from leadlens.operators.affordability import affordability_features
+from leadlens.operators.categorize import categorize
+from leadlens.operators.models import BoostingParams, estimate_income
+from leadlens.plans import catalog, jobs, modelling, upsert
 from leadlens.plans import stages as S
+from leadlens.plans.together import run_together
 from tests.conftest import tables
 
 SF = "sf0.01"
@@ -100,6 +106,72 @@ def test_stopped_run_resumes_to_the_same_tables(spark, folder):
     assert ex_a.exceptAll(ex_b).count() == 0
 
 
+FEW_TREES = {"income": BoostingParams(n_trees=8, seed=1), "intent": BoostingParams(n_trees=8, max_depth=5, row_sample=1.0, seed=1)}
+
+
+def test_a_resumed_run_explains_the_model_that_made_its_scores(spark, folder):
+    out = _scratch()
+    few = {f"{kind}_params": params for kind, params in FEW_TREES.items()}
+    assert jobs.end_to_end_lead_run(spark, folder, out, stop_after="intent_scores", **few) is None
+    # Another job trains a newer model of the same tables before the run goes on.
+    newer = modelling.income_stage(S.Inputs(spark, folder), params=BoostingParams(n_trees=3), train=True)
+    jobs.end_to_end_lead_run(spark, folder, out, **few)
+    used = spark.read.parquet(f"{out}/income_model_path").first()["path"]
+    contribs = modelling.income_contributions(spark, modelling.income_stage(S.Inputs(spark, folder), stored=used))
+    want = explain.driver_lists(contribs, INCOME_FEATURES).select("customer_id", "drivers")
+    got = spark.read.parquet(f"{out}/explanations").select("customer_id", F.col("affordability_drivers").alias("drivers"))
+    assert used != newer.path and got.count() and got.exceptAll(want).count() == 0
+
+
+def test_jobs_run_together_and_stop_together(spark):
+    assert run_together(spark, {k: spark.range(k).count for k in range(1, 4)}) == {1: 1, 2: 2, 3: 3}
+    assert run_together(spark, {}) == {}
+
+    def fails():
+        raise ValueError("no such table")
+
+    def endless():
+        while True:
+            spark.range(10**9).selectExpr("sum(hash(id))").collect()
+    with pytest.raises(ValueError, match="no such table"):
+        run_together(spark, {"long": endless, "failing": fails})
+
+
+def test_out_of_fold_scores_come_from_models_that_never_saw_the_customer(spark, folder):
+    inp, out = S.Inputs(spark, folder), _scratch()
+    params = FEW_TREES["intent"]
+    rows = jobs.out_of_fold_intent_job(spark, folder, out, params).toPandas().set_index("customer_id")
+    split = S.stratified(inp).toPandas().set_index("customer_id")
+    assert len(rows) == len(split) and rows["intent_probability"].between(0, 1).all()
+    assert set(rows.index[rows["fold"] == 0]) == set(split.index[split["is_test"]])
+    assert rows.groupby("applied_flag")["fold"].value_counts().unstack().apply(lambda n: n.max() - n.min(), axis=1).max() <= 1
+    # Fold 0 is the holdout of the intent model with the same settings, trained on the same customers.
+    model = modelling.intent_scores(modelling.intent_stage(inp, params=params)).toPandas().set_index("customer_id")
+    held = rows.index[rows["fold"] == 0]
+    assert (model.loc[held, "intent_probability"] - rows.loc[held, "intent_probability"]).abs().max() < 1e-9
+    assert spark.read.parquet(f"{out}/out_of_fold_auc").first()["n_pos"] == rows["applied_flag"].sum()
+    assert spark.read.parquet(f"{out}/out_of_fold_precision_at_k").count() == 3
+
+
+def test_spike_check_changes_only_the_ledger(spark, folder):
+    inp, params = S.Inputs(spark, folder), FEW_TREES["income"]
+    rows = modelling.income_spike_check(inp, params).toPandas().set_index("customer_id")
+    stage = modelling.income_stage(inp, params=params)
+    whole = modelling.income_estimates(stage).toPandas().set_index("customer_id")["estimated_monthly_income"]
+    spikes = S.ledger(inp).where("true_category = 'window_dressing' and amount is not null")
+    bare = affordability_features(categorize(S.ledger(inp).where("not (true_category = 'window_dressing' and amount is not null)")),
+                                  S.customers(inp))
+    without = estimate_income(stage.model, bare).join(bare, "customer_id").toPandas().set_index("customer_id")
+    amounts = spikes.groupBy("customer_id").agg(F.sum("amount").alias("n")).toPandas().set_index("customer_id")["n"]
+    assert set(rows.index) == set(amounts.index) & set(whole.index) and len(rows)
+    for r in rows.itertuples():
+        assert r.spike_amount == pytest.approx(amounts[r.Index])
+        assert r.estimated_monthly_income == pytest.approx(whole[r.Index])
+        assert r.estimated_monthly_income_without == pytest.approx(without.loc[r.Index, "estimated_monthly_income"])
+        assert r.avg_monthly_credit_without == pytest.approx(without.loc[r.Index, "avg_monthly_credit"])
+        assert r.estimate_change_pct == pytest.approx(100 * r.estimated_monthly_income / r.estimated_monthly_income_without - 100)
+
+
 def test_daily_upsert_equals_batch_job_and_is_idempotent(spark, folder):
     ledger = S.Inputs(spark, folder).transaction_ledger
     batch = catalog.ledger_categorisation_job(spark, folder)

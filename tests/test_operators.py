@@ -331,3 +331,19 @@ def test_calibration_bins_match_brute_force(spark):
         assert r["mean_score"] == pytest.approx(sum(p for p, _ in items) / len(items))
         assert r["observed_rate"] == pytest.approx(sum(y for _, y in items) / len(items))
         assert (r["bin_low"], r["bin_high"]) == pytest.approx((b / 10, (b + 1) / 10))
+
+
+def test_features_without_the_only_credit_are_zero(spark):
+    """One customer's only credit is left out; another keeps a month in which one of two credits is."""
+    rows = [("A", "2025-06-25", 9000.0, "credit", True), ("A", "2025-06-02", -50.0, "debit", False),
+            ("B", "2025-06-25", 500.0, "credit", True), ("B", "2025-06-01", 100.0, "credit", False),
+            ("B", "2025-05-01", 300.0, "credit", False)]
+    ledger = spark.createDataFrame([(c, dt.date.fromisoformat(d), a, k, "salary", s) for c, d, a, k, s in rows],
+                                   "customer_id string, date date, amount double, direction string, predicted_category string, chosen boolean")
+    customers = spark.createDataFrame([("A",), ("B",)], "customer_id string")
+    totals = aff.month_totals(ledger, F.col("chosen"))
+    both = aff.features_of_months(aff.merge_months(totals), customers)
+    assert both.exceptAll(aff.affordability_features(ledger, customers)).count() == 0
+    bare = {r["customer_id"]: r for r in aff.features_of_months(totals.where("not chosen"), customers).collect()}
+    assert set(tuple(bare["A"])[1:]) == {0}
+    assert bare["B"]["avg_monthly_credit"] == 200.0 and bare["B"]["count_salary"] == 2
