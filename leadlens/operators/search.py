@@ -9,9 +9,9 @@ and is joined.
 Matching a request against leads is an equi-join on the request's equality
 constraints: each lead is listed under every combination of its own values
 and "any", so a request with unset constraints joins on "any". Requests with
-equal constraints are answered once. Their first L matches come from a two-phase
-top-k (first within salted slices, then over all), so the matches of a broad
-request are never gathered into one task.
+equal constraints are answered once. An income range is a stretch of the leads
+sorted by income (``ranges.best_in_ranges``), so the matches of a broad request
+are counted and ranked without listing them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from leadlens.functions.text import grouped_amount, strip_ws
+from leadlens.operators.ranges import best_in_ranges
 
 GROUPS = ("product", "occupation")
 VOCABULARY_BLOCKS = 16
@@ -28,7 +29,6 @@ SIMILARITY_THRESHOLD = 0.45
 COSINE_EPS = 1e-8
 DEFAULT_LIMIT = 10
 ANY = "\u0000any"  # marks an unset constraint in the match keys
-MATCH_SALT = 16
 
 
 def filter_leads(leads: DataFrame, product: str | None = None, occupation: str | None = None,
@@ -193,12 +193,13 @@ def _key(values: list[Column]) -> Column:
 
 
 def match_requests(interpreted: DataFrame, leads: DataFrame,
-                   default_limit: int = DEFAULT_LIMIT, salt: int = MATCH_SALT) -> tuple[DataFrame, DataFrame]:
+                   default_limit: int = DEFAULT_LIMIT) -> tuple[DataFrame, DataFrame]:
     """(top matches, match counts) for every interpreted request.
 
     Top matches: request_id, position, customer_id, rank for the first L
     matches by score descending then rank (L = limit_n if above 0, else 10).
-    Counts: request_id, n_matches for requests with at least one match.
+    Counts: request_id, n_matches for requests with at least one match. No list of
+    all matches is made: leads and income bounds are sorted together.
     """
     # Every lead under the 16 combinations of its own values and "any". A
     # lead with a null value is only listed under "any" for that column, so a
@@ -214,33 +215,23 @@ def match_requests(interpreted: DataFrame, leads: DataFrame,
                 ok = ok & F.col(lead_col).isNotNull()
         entries.append(F.struct(_key(parts).alias("k"), ok.alias("ok")))
     keyed_leads = leads.select(
-        "customer_id", "rank", "lead_priority_score", "estimated_monthly_income",
+        "customer_id", "rank", F.coalesce(-F.col("lead_priority_score"), F.lit(float("inf"))).alias("highest_first"),
+        F.col("estimated_monthly_income").cast("double").alias("value"),
         F.explode(F.filter(F.array(*entries), lambda e: e["ok"])).alias("e")).select(
-        "customer_id", "rank", "lead_priority_score", "estimated_monthly_income", F.col("e.k").alias("match_key"))
+        "customer_id", "highest_first", "rank", "value", F.col("e.k").alias("group"))
 
     # Requests with the same constraints are answered once, up to their largest limit.
     limit = F.when(F.col("limit_n") > 0, F.col("limit_n")).otherwise(F.lit(default_limit))
     key = _key([F.coalesce(F.col(rc).cast("string"), F.lit(ANY)) for rc, _ in _KEY_COLS])
     reqs = interpreted.select("request_id", limit.alias("_limit"),
-                              F.struct(key.alias("key"), "min_income", "max_income").alias("wanted"))
-    wanted = reqs.groupBy("wanted").agg(F.max("_limit").alias("_limit"))
-    income = F.col("estimated_monthly_income")
-    # Every lead has the key of "any", so keys are split into slices of customers.
-    slices = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt - 1).cast("long")))
-    pairs = (wanted.withColumn("match_key", F.col("wanted.key")).withColumn("_salt", slices)
-             .join(keyed_leads.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt))), ["match_key", "_salt"])
-             .where((F.col("wanted.min_income").isNull() | (income >= F.col("wanted.min_income")))
-                    & (F.col("wanted.max_income").isNull() | (income <= F.col("wanted.max_income")))))
-    found = pairs.groupBy("wanted").agg(F.count(F.lit(1)).alias("n_matches"))
-    order = [F.col("lead_priority_score").desc_nulls_last(), F.col("rank").asc()]
-    first = (pairs.withColumn("_r", F.row_number().over(Window.partitionBy("wanted", "_salt").orderBy(*order)))
-             .where(F.col("_r") <= F.col("_limit")))
-    final = (first.withColumn("position", F.row_number().over(Window.partitionBy("wanted").orderBy(*order)).cast("int"))
-             .where(F.col("position") <= F.col("_limit")).select("wanted", "position", "customer_id", "rank"))
-    same = reqs["wanted"].eqNullSafe(final["wanted"])
-    top = reqs.join(final, same).where(F.col("position") <= F.col("_limit")).select(
-        "request_id", "position", "customer_id", "rank")
-    counts = reqs.join(found, reqs["wanted"].eqNullSafe(found["wanted"])).select("request_id", "n_matches")
+                              F.struct(key.alias("key"), "min_income", "max_income").alias("wanted")).checkpoint()
+    wanted = reqs.groupBy("wanted").agg(F.max("_limit").alias("best"))
+    ranges = wanted.select(F.col("wanted").alias("range"), F.col("wanted.key").alias("group"),
+                           F.col("wanted.min_income").alias("low"), F.col("wanted.max_income").alias("high"), "best")
+    best, found = best_in_ranges(keyed_leads, ranges, ["highest_first", "rank"], "customer_id")
+    top = (reqs.join(best, reqs["wanted"].eqNullSafe(best["range"])).where(F.col("position") <= F.col("_limit"))
+           .select("request_id", F.col("position").cast("int"), "customer_id", "rank"))
+    counts = reqs.join(found, reqs["wanted"].eqNullSafe(found["range"])).select("request_id", F.col("n").alias("n_matches"))
     return top, counts
 
 

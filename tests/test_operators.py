@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import Row
@@ -14,6 +15,7 @@ from leadlens.functions.text import grouped_amount, indian_count, norm_code, rup
 from leadlens.operators import affordability as aff
 from leadlens.operators import categorize as cat
 from leadlens.operators import evaluation, guidance, intent, leads, reports, search
+from leadlens.operators.ranges import best_in_ranges
 from leadlens.sources import schemas
 
 
@@ -347,3 +349,25 @@ def test_features_without_the_only_credit_are_zero(spark):
     bare = {r["customer_id"]: r for r in aff.features_of_months(totals.where("not chosen"), customers).collect()}
     assert set(tuple(bare["A"])[1:]) == {0}
     assert bare["B"]["avg_monthly_credit"] == 200.0 and bare["B"]["count_salary"] == 2
+
+
+@pytest.mark.parametrize("n_rows", [0, 60, 6000])
+def test_best_rows_of_ranges_match_brute_force(spark, n_rows):
+    """Sizes below one block and of several levels; equal and missing values, open, empty and reversed ranges."""
+    rng = random.Random(n_rows)
+    rows = [(f"id{i}", rng.choice("aaaab"), rng.choice([None, float(rng.randint(0, 900))]) if i % 9 == 0 else float(rng.randint(0, 900)),
+             rng.randint(0, 30), i) for i in range(n_rows)]
+    bound = lambda: rng.choice([None, float(rng.randint(-50, 950))])
+    ranges = [(i, rng.choice("aabc"), bound(), bound(), rng.choice([1, 3, 80])) for i in range(150)]
+    best, counts = best_in_ranges(
+        spark.createDataFrame(rows, "id string, group string, value double, score long, rank long"),
+        spark.createDataFrame(ranges, "range long, group string, low double, high double, best long"), ["score", "rank"], "id")
+    got, found = {}, {r["range"]: r["n"] for r in counts.collect()}
+    for r in sorted(best.collect(), key=lambda r: r["position"]):
+        got.setdefault(r["range"], []).append(r["id"])
+    for number, group, low, high, wanted in ranges:
+        inside = [r for r in rows if r[1] == group and (low is None or (r[2] is not None and r[2] >= low))
+                  and (high is None or (r[2] is not None and r[2] <= high))]
+        inside.sort(key=lambda r: r[3:])
+        assert found.get(number, 0) == len(inside)
+        assert got.get(number, []) == [r[0] for r in inside[:wanted]]
