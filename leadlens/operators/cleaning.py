@@ -1,13 +1,15 @@
 """Clean inputs: de-duplicated customers, ledger and events, plus validation.
 
 Every later stage computes on these outputs, never on the raw rows.
-All de-duplications are keyed aggregates, so Spark combines copies inside each
-map task before the shuffle and a repeated key costs one row per task.
+De-duplication touches only rows whose key repeats; all others pass without a
+shuffle, and the copies of a key are combined inside each map task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.text import norm_code, norm_text
@@ -19,14 +21,25 @@ LEDGER_CUTOFF = "2025-06-30"
 MAX_SESSION_SECONDS = 86_400
 
 
-def _one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for tables whose rows with one key are copies.
+def _one_per_key(df: DataFrame, key: str, merge: Callable[[str], Column] = F.min) -> DataFrame:
+    """One row per ``key``, for tables whose rows with one key are copies; ``merge`` tells which copy's column stays.
 
-    Every column is aggregated by itself, so columns that a query doesn't use
-    are neither read nor shuffled.
+    Few keys repeat, so only their rows are shuffled and sorted. They are found by
+    counting 64-bit hashes of the keys; two keys with one hash are told apart when the
+    rows are grouped by the key itself. Every column is merged by itself, so columns
+    that a query doesn't use are neither read nor shuffled.
     """
-    others = [F.min(c).alias(c) for c in df.columns if c != key]
-    return df.groupBy(key).agg(*others).select(*df.columns)
+    hashed = F.xxhash64(key)
+    repeated = (df.select(hashed.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").select("_hash"))
+    if df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism:
+        # A small table comes in few splits; later steps should still use every core.
+        df = df.repartition(key)
+    marked = df.withColumn("_hash", hashed)
+    single = marked.join(repeated, "_hash", "left_anti").select(*df.columns)
+    merged = (marked.join(repeated, "_hash", "left_semi").groupBy(key)
+              .agg(*[merge(c).alias(c) for c in df.columns if c != key]))
+    return single.unionAll(merged.select(*df.columns))
 
 
 def clean_customers(customer_master: DataFrame) -> DataFrame:
@@ -35,7 +48,9 @@ def clean_customers(customer_master: DataFrame) -> DataFrame:
     Rows sharing an id are re-exported copies, of which one is kept. Codes that are empty after
     trimming become null; every other column is kept exactly as stored.
     """
-    one = _one_per_key(customer_master, "customer_id")
+    # Small beside the ledger and the events, so one plain aggregate is quicker than looking for repeats first.
+    one = customer_master.groupBy("customer_id").agg(
+        *[F.min(c).alias(c) for c in customer_master.columns if c != "customer_id"])
     return one.select(*[norm_code(c).alias(c) if c in CUSTOMER_CODE_COLUMNS else F.col(c)
                         for c in customer_master.columns])
 
@@ -47,10 +62,8 @@ def dedup_ledger(transaction_ledger: DataFrame) -> DataFrame:
     absorbed the same way. Nulls in other columns are kept. Columns are aggregated
     one by one, so unused ones are neither read nor shuffled.
     """
-    one = transaction_ledger.groupBy("transaction_id").agg(
-        *[(F.min(c) if c == "ingested_at" else F.min_by(c, "ingested_at")).alias(c)
-          for c in transaction_ledger.columns if c != "transaction_id"])
-    return one.select(*transaction_ledger.columns)
+    return _one_per_key(transaction_ledger, "transaction_id",
+                        lambda c: F.min(c) if c == "ingested_at" else F.min_by(c, "ingested_at"))
 
 
 def dedup_events(behavioral_log: DataFrame) -> DataFrame:

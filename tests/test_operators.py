@@ -14,9 +14,11 @@ from leadlens.functions.order import exact_median_frame, number_rows
 from leadlens.functions.text import grouped_amount, indian_count, norm_code, rupees
 from leadlens.operators import affordability as aff
 from leadlens.operators import categorize as cat
-from leadlens.operators import evaluation, guidance, intent, leads, reports, search
+from leadlens.operators import cleaning, evaluation, guidance, intent, leads, reports, search
 from leadlens.operators.ranges import best_in_ranges
+from leadlens.plans import stages as S
 from leadlens.sources import schemas
+from tests.conftest import tables
 
 
 def test_narration_rules(spark):
@@ -371,3 +373,21 @@ def test_best_rows_of_ranges_match_brute_force(spark, n_rows):
         inside.sort(key=lambda r: r[3:])
         assert found.get(number, 0) == len(inside)
         assert got.get(number, []) == [r[0] for r in inside[:wanted]]
+
+
+def test_single_ledger_rows_are_not_sorted_to_drop_copies(spark, capsys):
+    """Only rows with a repeated id are grouped; the others flow from the scan into the monthly totals."""
+    ledger = cleaning.dedup_ledger(S.Inputs(spark, tables("sf0.01")).transaction_ledger.repartition(8))
+    aff.monthly_credits(ledger).explain()
+    single = capsys.readouterr().out.split("Union")[1].split("LeftSemi")[0].split("SortAggregate")[0]
+    assert "LeftAnti" in single and "Sort" not in single
+
+
+def test_copies_keep_the_earliest_arrival_and_equal_hashes_stay_apart(spark, monkeypatch):
+    at = lambda day: dt.datetime(2025, 1, day)
+    rows = [("a", "C1", at(3)), ("a", "C1", at(2)), ("b", "C2", at(5)), ("c", None, at(4)), ("c", None, at(4)), (None, "C3", at(1))]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, ingested_at timestamp")
+    want = {("a", "C1", at(2)), ("b", "C2", at(5)), ("c", None, at(4)), (None, "C3", at(1))}
+    assert sorted(map(str, cleaning.dedup_ledger(df).collect())) == sorted(map(str, spark.createDataFrame(list(want), df.schema).collect()))
+    monkeypatch.setattr(cleaning.F, "xxhash64", lambda *_: F.lit(1).cast("long"))
+    assert {tuple(r) for r in cleaning.dedup_ledger(df).collect()} == want
