@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import scan_licences
-from leadlens.llm.mixing import mix_sources
+from leadlens.llm.mixing import mix_sources, sized_documents
 from leadlens.llm.overlap import find_overlaps
 from leadlens.llm.packing import pack_documents
 from leadlens.llm.pivot_index import nearest_neighbours
@@ -70,8 +70,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Rows that share an id count as linked, so each id has one class.
     classes = (shingle_components(documents, words=5, percent=80).where("doc_id is not null")
                .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")))
-    sized = documents.select("doc_id", "source", count_words("text").alias("n_words"))
-    return pack_documents(sized.join(classes, "doc_id", "left"), "n_words", cluster_col="copy_of")
+    # Packing reads its rows twice, once to count them; the texts are read only here.
+    sized = sized_documents(documents).checkpoint()
+    return pack_documents(sized.join(classes, "doc_id", "left"), "size", cluster_col="copy_of")
 
 
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,18 +28,19 @@ SHARE = 1.5
 MOST_COPIES = 2
 
 
-def _sized(documents: DataFrame, id_col: str, source_col: str, text_col: str) -> DataFrame:
-    """Id, source and number of words, parted by white space, of every document."""
+def sized_documents(documents: DataFrame, id_col: str = "doc_id", source_col: str = "source",
+                    text_col: str = "text") -> DataFrame:
+    """(id_col, source_col, size) with the number of words, parted by white space, of every document."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, raw, offsets in text_slices(batch.column(2)):
                 words = np.diff(word_spans(raw, offsets, NON_SPACE)[2])
-                yield pa.record_batch({"id": batch.column(0).slice(row, len(words)),
-                                       "source": batch.column(1).slice(row, len(words)),
+                yield pa.record_batch({id_col: batch.column(0).slice(row, len(words)),
+                                       source_col: batch.column(1).slice(row, len(words)),
                                        "size": pa.array(words, pa.int64())})
 
     return documents.select(F.col(id_col).cast("long"), F.col(source_col).cast("string"), text_col).mapInArrow(
-        count, "id long, source string, size long")
+        count, f"`{id_col}` long, `{source_col}` string, size long")
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
@@ -80,7 +81,7 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, shar
     agrees; rows that repeat an id count each by itself. Other columns are not read.
     """
     work_root(documents.sparkSession)
-    sized = _sized(documents, id_col, source_col, text_col).checkpoint()
+    sized = sized_documents(documents, id_col, source_col, text_col).toDF("id", "source", "size").checkpoint()
     lengths = sized.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     targets = source_targets(lengths.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size")),
                              weights, share, most)

@@ -125,11 +125,15 @@ def group_ids(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+_DOC_BITS = np.uint64(16)
+
+
 def distinct_runs(values: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct run hashes of each text and n + 1 offsets of them.
 
     A text with 1 to ``size`` - 1 values has one run, the whole sequence; one
-    without values has none.
+    without values has none. Hashes keep their upper 48 bits, which leaves room to
+    sort them together with the text's number.
     """
     counts = np.diff(bounds)
     runs = run_hashes(values, size)
@@ -145,10 +149,16 @@ def distinct_runs(values: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
             docs.append(short)
             hashes.append(out)
     docs, hashes = np.concatenate(docs), np.concatenate(hashes)
-    order = np.lexsort((hashes, docs))
-    docs, hashes = docs[order], hashes[order]
-    if len(docs):
-        new = np.ones(len(docs), bool)
-        new[1:] = (docs[1:] != docs[:-1]) | (hashes[1:] != hashes[:-1])
-        docs, hashes = docs[new], hashes[new]
-    return hashes, np.searchsorted(docs, np.arange(len(counts) + 1))
+    found, offsets = [], [np.zeros(1, np.int64)]
+    # Only a slice of very short texts has more than one round.
+    for first in range(0, len(counts), 1 << int(_DOC_BITS)):
+        last = min(first + (1 << int(_DOC_BITS)), len(counts))
+        inside = slice(None) if last - first == len(counts) else (docs >= first) & (docs < last)
+        number = (docs[inside] - first).astype(np.uint64) << (np.uint64(64) - _DOC_BITS)
+        both = np.sort(number | hashes[inside] >> _DOC_BITS)
+        if len(both):
+            both = both[np.concatenate([[True], both[1:] != both[:-1]])]
+        starts = np.arange(1, last - first, dtype=np.uint64) << (np.uint64(64) - _DOC_BITS)
+        offsets.append(offsets[-1][-1] + np.append(np.searchsorted(both, starts), len(both)))
+        found.append(both << _DOC_BITS)
+    return np.concatenate(found) if found else hashes, np.concatenate(offsets)
