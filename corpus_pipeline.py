@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm.jobs import GOOD_SCORE, count_words
+from leadlens.llm.jobs import GOOD_SCORE
+from leadlens.llm.mixing import sized_documents
 from leadlens.llm.overlap import without_overlaps
 from leadlens.llm.packing import pack_documents
 from leadlens.llm.quality import score_quality
@@ -46,7 +47,7 @@ def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Places of all documents in training sequences of equal length."""
-    return pack_documents(docs.select("doc_id", "source", count_words("text").alias("n_words")), "n_words")
+    return pack_documents(sized_documents(docs).checkpoint(), "size")
 
 
 STAGES = [
