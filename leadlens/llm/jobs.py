@@ -59,11 +59,6 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
-def count_words(text: str):
-    """Number of words in a text column, parted by white space."""
-    return F.size(F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda w: w != ""))
-
-
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of all documents in training sequences of 2,048 words; near copies never share a sequence."""
     documents = _table(spark, tables_dir, "documents")

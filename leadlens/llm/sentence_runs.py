@@ -20,6 +20,7 @@ from leadlens.session import work_root
 
 SENTENCES = 3
 MIN_WORDS = 12
+LONG_WORDS = 30
 _END = np.zeros(256, bool)
 _END[[33, 44, 46, 58, 59, 63]] = True  # ! , . : ; ?
 _SPACE = np.zeros(256, bool)
@@ -56,17 +57,21 @@ def sentence_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 
 def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           sentences: int = SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
+                           sentences: int = SENTENCES, min_words: int = MIN_WORDS,
+                           long_words: int = LONG_WORDS) -> DataFrame:
     """``documents`` without the passages that stand earlier in the corpus, plus ``removed_sentences``.
 
     A run is ``sentences`` consecutive sentences that hold words, or as many more
-    as it takes to reach ``min_words`` words; runs are equal if their words are, case and
+    as it takes to reach ``min_words`` words. A text too short for that is one run, and so
+    is a single sentence of ``long_words`` words. Runs are equal if their words are, case and
     punctuation aside. The first place is the smallest id, then the smallest
     position, so a text repeated as a whole survives once and is empty elsewhere.
     Null and empty texts stay as they are. Rows with a null id keep their text.
     Rows that share an id count as one document, from which the same positions go.
+    A column ``removed_sentences`` that is already there is replaced.
     """
     work_root(documents.sparkSession)
+    documents = documents.drop("removed_sentences")
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,8 +82,11 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
                 total = np.concatenate([[0], np.cumsum(counts[spoken])])
                 at = np.arange(len(spoken))
                 stops = np.maximum(at + sentences, np.searchsorted(total, total[:-1] + min_words))
-                inside = stops <= np.searchsorted(doc, doc, "right")
-                at, stops = at[inside], stops[inside]
+                begin, end = np.searchsorted(doc, doc, "left"), np.searchsorted(doc, doc, "right")
+                whole = (at == begin) & (stops > end)
+                inside = (stops <= end) | whole
+                alone = np.flatnonzero((counts[spoken] >= long_words) & ~(whole & (end - at == 1)))
+                at, stops = np.append(at[inside], alone), np.append(np.minimum(stops, end)[inside], alone + 1)
                 runs = stretch_hashes(hashes[spoken], at, stops)
                 first, last, start = spoken[at], spoken[stops - 1], parts[doc[at]]
                 yield pa.record_batch({

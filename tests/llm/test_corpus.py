@@ -178,6 +178,43 @@ def test_site_lines_and_repeated_passages(spark):
     assert out == {1: (shared, 0), 2: ("My own start. My end.", 3), 3: (None, 0), 4: ("", 0)}
 
 
+def _without_boilerplate(rows):
+    """(id, text, site) rows after a plain recount of every line of every site."""
+    pages = {(site, text) for _, text, site in rows if site is not None and text is not None}
+    bare = lambda line: line.strip(" \t\r\x0b\x0c")
+
+    def common(site, line):
+        of_site = [text for s, text in pages if s == site]
+        n = sum(bare(line) in map(bare, text.split("\n")) for text in of_site)
+        return bare(line) != "" and n >= 3 and n > 0.1 * len(of_site)
+    return [(i, text if site is None or text is None else "\n".join(x for x in text.split("\n") if not common(site, x)))
+            for i, text, site in rows]
+
+
+def test_boilerplate_lines_match_a_plain_recount(spark):
+    """Repeated rows and copies keep their text; tabs and line ends of other systems make no new line."""
+    rng = random.Random(4)
+    rows = [(i, "\n".join(rng.sample(["Menu", "Menu\t", " Menu\r", "Top story", "", "Imprint"], 3) + [f"line {rng.randint(0, 40)}"]),
+             rng.choice(["big", "big", "big", "small", None])) for i in range(60)]
+    rows += [(100, "only here\nnowhere else", "big")] * 9 + [(101 + i, "a copied page\nof two lines", "big") for i in range(9)]
+    rows += [(200 + i, f"Contact\nstory {i}", "three pages") for i in range(3)] + [(300, "Contact\nx", "one page"), (301, None, "big")]
+    got = drop_boilerplate_lines(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in got) == sorted((i, t or "") for i, t in _without_boilerplate(rows))
+
+
+def test_copies_of_short_texts_survive_once(spark):
+    long = " ".join(f"word{i}" for i in range(40)) + ". "
+    rows = [(1, "One long sentence without a comma"), (2, "one long SENTENCE without a comma!"), (3, "Short"), (4, "short."), (5, "Shorter"),
+            (6, "Mine. " + long + "End of mine."), (7, "Yours is another start. " + long + "And another end.")]
+    df = spark.createDataFrame([(i, t, "s", "x") for i, t in rows], SCHEMA)
+    once = drop_repeated_passages(df)
+    out = {r["doc_id"]: r["text"] for r in once.collect()}
+    assert out == {1: rows[0][1], 2: "", 3: "Short", 4: "", 5: "Shorter", 6: rows[5][1],
+                   7: "Yours is another start. And another end."}
+    again = drop_repeated_passages(once)
+    assert again.columns == once.columns and {r["doc_id"]: r["text"] for r in again.collect()} == out
+
+
 def test_licence_templates_and_phrases(spark):
     notice = Automaton.compile("licensed under <<optional>>the<</optional>> apache license <<any 2>> ends")
     for text, length in (("licensed under the apache license ends", 6), ("licensed under apache license version 2 ends", 7),
