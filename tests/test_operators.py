@@ -185,6 +185,86 @@ def test_guidance_thresholds(spark):
     assert (r["score_text"], r["income_text"]) == ("0.420", "₹1,50,000")
 
 
+LEAD_SCHEMA = ("customer_id string, rank long, intent_probability double, affordability_score double, lead_priority_score double, "
+               "product_fit_multiplier double, preferred_product string, estimated_monthly_income double, applied_flag int, "
+               "converted_flag int, occupation_type string")
+
+
+def _guided(spark, column, **leads):
+    """``column`` of the console record of leads that differ from a middling one in the given values."""
+    base = {"rank": 7, "intent_probability": 0.5, "affordability_score": 0.45, "lead_priority_score": 0.1, "product_fit_multiplier": 1.0,
+            "preferred_product": "home", "estimated_monthly_income": 150000.0, "applied_flag": 0, "converted_flag": 0, "occupation_type": "salaried"}
+    rows = [{"customer_id": f"C{i:02}", **base, **dict(zip(leads, values))} for i, values in enumerate(zip(*leads.values()))]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], LEAD_SCHEMA)
+    return [r[column] for r in guidance.console_records(df).orderBy("customer_id").collect()]
+
+
+def test_strengths_at_every_threshold(spark):
+    strong, steady = "Very strong recent digital engagement", "Consistent loan research activity"
+    assert _guided(spark, "drivers", intent_probability=[0.8, 0.79, 0.6, 0.59, None]) == [[strong], [steady], [steady], [], []]
+    best, good = "Excellent repayment capacity", "Healthy repayment capacity"
+    assert _guided(spark, "drivers", affordability_score=[0.7, 0.69, 0.5, 0.49, None]) == [[best], [good], [good], [], []]
+    assert _guided(spark, "drivers", estimated_monthly_income=[200000.0, 199999.0, None]) == [["High monthly income"], [], []]
+    assert _guided(spark, "drivers", product_fit_multiplier=[1.1, 1.15, None]) == [[], ["Strong affinity with recommended product"], []]
+    assert _guided(spark, "drivers", intent_probability=[0.9], affordability_score=[0.9], estimated_monthly_income=[3e5],
+                   product_fit_multiplier=[1.2]) == [[strong, best, "High monthly income", "Strong affinity with recommended product"]]
+
+
+def test_risks_at_every_threshold(spark):
+    none = ["No major risks identified"]
+    assert _guided(spark, "risks", intent_probability=[0.4, 0.39, None]) == [none, *[["Low recent purchase intent"]] * 2]
+    assert _guided(spark, "risks", affordability_score=[0.4, 0.39, None]) == [none, *[["Affordability is below average"]] * 2]
+    assert _guided(spark, "risks", estimated_monthly_income=[120000.0, 119999.0, None]) == [none, ["Income may limit eligibility"], none]
+    assert _guided(spark, "risks", intent_probability=[0.1], affordability_score=[0.1], estimated_monthly_income=[1.0]) == [
+        ["Low recent purchase intent", "Affordability is below average", "Income may limit eligibility"]]
+
+
+def test_call_decisions_at_every_threshold(spark):
+    call, follow, nurture = "\U0001F4DE CALL TODAY", "\U0001F4C5 FOLLOW UP THIS WEEK", "\U0001F331 KEEP NURTURING"
+    assert _guided(spark, "decision", intent_probability=[0.71, 0.7, 0.71, 0.46, 0.45, None],
+                   affordability_score=[0.51, 0.9, 0.5, 0.9, 0.9, 0.9]) == [call, follow, follow, follow, nurture, nurture]
+
+
+def test_notes_name_each_level(spark):
+    start = "Ranked #7 of {} — driven by "
+    intent = ["strong recent product-research behavior", "moderate digital engagement", "moderate digital engagement",
+              "limited behavioral signal", "limited behavioral signal"]
+    assert _guided(spark, "note", intent_probability=[0.6, 0.59, 0.4, 0.39, None]) == [
+        f"{start.format(5)}{text}, adequate estimated repayment capacity." for text in intent]
+    capacity = ["high", "adequate", "adequate", "constrained", "constrained"]
+    assert _guided(spark, "note", affordability_score=[0.6, 0.59, 0.35, 0.34, None]) == [
+        f"{start.format(5)}moderate digital engagement, {text} estimated repayment capacity." for text in capacity]
+    plain = start.format(2) + "moderate digital engagement, adequate estimated repayment capacity"
+    assert _guided(spark, "note", product_fit_multiplier=[1.0, 1.05]) == [f"{plain}.", f"{plain}, a behavior-verified fit for home loan."]
+
+
+def test_briefs_name_strength_and_product(spark):
+    text = ("C{:02} demonstrates {} purchase intent with {} repayment capacity. The customer appears suitable for a home loan "
+            "and is expected to respond well to timely engagement.")
+    assert _guided(spark, "summary", intent_probability=[0.71, 0.7, None], affordability_score=[0.6, 0.61, None]) == [
+        text.format(0, "strong", "moderate"), text.format(1, "moderate", "healthy"), text.format(2, "moderate", "moderate")]
+    assert _guided(spark, "opener", preferred_product=["auto"]) == [
+        "Hello! We noticed your recent interest in auto loans. Based on your banking relationship, we'd like to discuss "
+        "financing options that may suit your requirements."]
+
+
+def test_report_columns_cover_every_case(spark):
+    assert _guided(spark, "outcome", converted_flag=[1, 0, None, None], applied_flag=[0, 1, 1, None]) == ["Converted", "Applied", "Applied", "—"]
+    assert _guided(spark, "occupation_label", occupation_type=["salaried", "self_employed", "business_owner", "farmer", None]) == [
+        "Salaried", "Self-employed", "Business owner", "farmer", None]
+    assert _guided(spark, "intent_pct", intent_probability=[0.625, 0.0, 1.0, None]) == ["63%", "0%", "100%", "0%"]
+    assert _guided(spark, "affordability_pct", affordability_score=[0.125, None]) == ["13%", "0%"]
+    assert _guided(spark, "score_text", lead_priority_score=[0.0625, 1.0, None]) == ["0.063", "1.000", None]
+    assert _guided(spark, "income_text", estimated_monthly_income=[-2243787.5, 99999.5, None]) == ["₹-22,43,788", "₹1,00,000", None]
+
+
+def test_income_gap_summary_takes_exact_medians(spark):
+    schema = "declared_monthly_income double, estimated_monthly_income double, income_gap_pct double"
+    rows = [(10.0, 30.0, 15.0), (None, 10.0, None), (20.0, None, 15.5), (40.0, 20.0, -5.0), (90.0, 50.0, 40.0)]
+    assert tuple(reports.income_gap_summary(spark.createDataFrame(rows, schema)).first()) == (5, 30.0, 25.0, 15.25, 50.0)
+    assert tuple(reports.income_gap_summary(spark.createDataFrame([(None,) * 3], schema)).first()) == (1, None, None, None, None)
+
+
 def test_indian_grouping(spark):
     df = spark.createDataFrame([(243787.4,), (12345.5,), (-2243787.0,), (999.0,), (None,)], "v double")
     got = [r[0] for r in df.select(rupees(F.col("v"))).collect()]
