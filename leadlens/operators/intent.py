@@ -120,19 +120,32 @@ def session_engagement(events: DataFrame) -> DataFrame:
         F.avg("session_duration_seconds").alias("avg_session_duration"))
 
 
-def intent_behaviour(events: DataFrame, as_of: dt.datetime = AS_OF,
-                     window_days: int = WINDOW_DAYS) -> DataFrame:
-    """All eleven behavioural columns per customer with any event, in one pass."""
+def product_totals(events: DataFrame, *apart: Column, as_of: dt.datetime = AS_OF,
+                   window_days: int = WINDOW_DAYS) -> DataFrame:
+    """One row per (customer, product) with every count and sum that the features need.
+
+    Rows that differ in the columns ``apart`` are kept apart; ``merge_products`` puts
+    them together again.
+    """
     e = events.withColumn("days_before_end", days_before_end(F.col("timestamp"), as_of))
     dur = F.col("session_duration_seconds")
-    level1 = (e.groupBy("customer_id", "product_viewed")
-              .agg(*_count_aggs(window_days),
-                   F.count_if(_is_intent()).alias("n_intent"),
-                   F.min(F.when(_is_intent(), F.col("days_before_end"))).alias("recency"),
-                   F.sum(dur.cast("long")).alias("dur_sum"),
-                   F.count(dur).alias("dur_n")))
-    grouped = level1.groupBy("customer_id")
-    folded = _fold_products(grouped, "n_intent", "product_viewed",
+    return (e.groupBy("customer_id", "product_viewed", *apart)
+            .agg(*_count_aggs(window_days),
+                 F.count_if(_is_intent()).alias("n_intent"),
+                 F.min(F.when(_is_intent(), F.col("days_before_end"))).alias("recency"),
+                 F.sum(dur.cast("long")).alias("dur_sum"),
+                 F.count(dur).alias("dur_n")))
+
+
+def merge_products(totals: DataFrame) -> DataFrame:
+    """One row per (customer, product) again, from totals that were kept apart."""
+    return totals.groupBy("customer_id", "product_viewed").agg(
+        F.min("recency").alias("recency"), *[F.sum(c).alias(c) for c in (*COUNT_COLUMNS, "n_intent", "dur_sum", "dur_n")])
+
+
+def _behaviour(totals: DataFrame) -> DataFrame:
+    """The eleven behavioural columns of every customer in ``totals``."""
+    folded = _fold_products(totals.groupBy("customer_id"), "n_intent", "product_viewed",
                             *[F.sum(c).alias(c) for c in COUNT_COLUMNS],
                             F.min("recency").alias("recency"),
                             F.sum("dur_sum").alias("dur_sum"), F.sum("dur_n").alias("dur_n"))
@@ -151,7 +164,12 @@ def intent_features(events: DataFrame, customers: DataFrame, as_of: dt.datetime
     original fill rule cannot tell "no intent event" from "today". Negative
     recencies (events after ``as_of``) stay.
     """
-    behaviour = intent_behaviour(events, as_of, window_days)
+    return features_of_products(product_totals(events, as_of=as_of, window_days=window_days), customers, keep_zero_recency)
+
+
+def features_of_products(totals: DataFrame, customers: DataFrame, keep_zero_recency: bool = False) -> DataFrame:
+    """``intent_features`` from the totals of each customer and product."""
+    behaviour = _behaviour(totals)
     joined = customers.select("customer_id", *PROFILE_COLUMNS).join(behaviour, "customer_id", "left")
     recency = F.coalesce(F.col("days_since_last_intent_event"), F.lit(NO_INTENT_RECENCY))
     if not keep_zero_recency:

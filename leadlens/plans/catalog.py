@@ -371,9 +371,10 @@ def bounce_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lead_rank_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank movement between the run of the first of June 2025 and the current one."""
-    inp, folder = _inp(spark, tables_dir), new_run_folder(spark, "rank-drift")
-    previous = jobs._write(S.stand_in_ranked(inp.arrived_before(dt.date(2025, 6, 1))), f"{folder}/previous")
-    return trends.rank_drift(previous, jobs._write(S.stand_in_ranked(inp), f"{folder}/current"))
+    folder = new_run_folder(spark, "rank-drift")
+    previous, current = (jobs._write(ranked, f"{folder}/{day}") for day, ranked in S.ranked_as_of(
+        _inp(spark, tables_dir), [dt.date(2025, 6, 1), dt.date.max]))
+    return trends.rank_drift(previous, current)
 
 
 def lead_run_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

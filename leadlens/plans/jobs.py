@@ -304,10 +304,9 @@ def lead_run_backfill(spark: SparkSession, tables_dir: str, out_dir: str, run_da
 
     Runs are stored under their run date; repeating one replaces that run alone.
     """
-    inp, path = S.Inputs(spark, tables_dir), f"{out_dir}/lead_runs"
-    for day in run_dates:
-        ranked = S.stand_in_ranked(inp.arrived_before(day)).drop("applied_flag", "converted_flag")
-        ranked.write.mode("overwrite").parquet(f"{path}/run_date={day}")
+    path = f"{out_dir}/lead_runs"
+    for day, ranked in S.ranked_as_of(S.Inputs(spark, tables_dir), run_dates):
+        ranked.drop("applied_flag", "converted_flag").write.mode("overwrite").parquet(f"{path}/run_date={day}")
     runs = spark.read.parquet(path)
     return runs.select(F.col("run_date").cast("date"), *[c for c in runs.columns if c != "run_date"])
 

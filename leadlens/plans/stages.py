@@ -8,9 +8,10 @@ returns a lazy DataFrame, so Catalyst sees the whole plan from the scans on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import affordability as aff
@@ -113,22 +114,46 @@ def stratified(inp: Inputs) -> DataFrame:
     return splits.stratified_split(known_outcomes(inp), "applied_flag")
 
 
-def stand_in_leads(inp: Inputs) -> DataFrame:
+def stand_in_leads(inp: Inputs, feats: DataFrame | None = None, intents: DataFrame | None = None) -> DataFrame:
     """Assembled leads with fixed stand-ins for both model outputs.
 
     Estimated income is the average monthly credit; intent is
-    least(95, 10 + 15 x intent events) / 100.
+    least(95, 10 + 15 x intent events) / 100. Both feature tables are built from
+    ``inp`` unless given.
     """
-    feats = affordability_features(inp)
+    feats = affordability_features(inp) if feats is None else feats
+    intents = intent_features(inp) if intents is None else intents
     frame = income_frame(inp)
     income = frame.join(feats.select("customer_id", F.col("avg_monthly_credit").alias("estimated_monthly_income")),
                         "customer_id", "left")
     n_intent = F.col("calculator_use_count_total") + F.col("product_page_view_count_total")
-    scores = intent_features(inp).select("customer_id", "preferred_product",
-                                         leads.stand_in_intent(n_intent).alias("intent_probability"))
+    scores = intents.select("customer_id", "preferred_product", leads.stand_in_intent(n_intent).alias("intent_probability"))
     return leads.assemble_leads(income, scores, feats, customers(inp), inp.loan_outcomes)
 
 
 def stand_in_ranked(inp: Inputs) -> DataFrame:
     """The ranked lead table built from the stand-in scores."""
     return leads.score_leads(stand_in_leads(inp))
+
+
+def ranked_as_of(inp: Inputs, run_dates: list[dt.date]) -> Iterator[tuple[dt.date, DataFrame]]:
+    """(date, ranked leads) of each run date, every run from only the data that had arrived by then.
+
+    Ledger and events are read once, whatever the number of runs: their totals are kept
+    apart by the first run that could see them, and a run adds up those of all runs
+    until then.
+    """
+    dates = sorted(run_dates)
+
+    def first_run(arrived: str) -> Column:
+        """Number of the first run after the arrival, null if there is none."""
+        start = [F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)) for d in dates]
+        return F.coalesce(*[F.when(F.col(arrived) < s, F.lit(k)) for k, s in enumerate(start)])
+
+    months = aff.month_totals(categorised(inp), first_run("ingested_at").alias("run")).where("run is not null").checkpoint()
+    products = intent.product_totals(events(inp), first_run("received_at").alias("run")).where("run is not null").checkpoint()
+    clean = customers(inp).checkpoint()
+    for k, day in enumerate(dates):
+        feats = aff.features_of_months(aff.merge_months(months.where(F.col("run") <= k)), clean)
+        intents = intent.features_of_products(intent.merge_products(products.where(F.col("run") <= k)), clean)
+        yield day, leads.score_leads(stand_in_leads(inp.arrived_before(day), feats, intents))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from leadlens.session import new_run_folder
 from leadlens.sources.schemas import BEHAVIORAL_LOG, TRANSACTION_LEDGER
 from leadlens.streaming import alerts, ledger
@@ -38,6 +40,15 @@ def test_first_arrival_decides_whether_a_credit_is_on_time(spark):
     assert [r["transaction_id"] for r in ledger.read_late_credits(spark, f"{folder}/sink").collect()] == ["c"]
 
 
+def test_months_close_in_utc_whatever_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        close = spark.range(1).select(F.unix_seconds(ledger._close_time(F.lit(dt.date(2024, 1, 1)), 10))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert close == dt.datetime(2024, 2, 11, tzinfo=dt.timezone.utc).timestamp()
+
+
 def test_one_alert_on_the_fifth_distinct_intent_event(spark):
     folder, names = new_run_folder(spark, "alert-stream-test"), BEHAVIORAL_LOG.fieldNames()
 
