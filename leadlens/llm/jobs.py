@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import scan_licences
-from leadlens.llm.mixing import mix_sources, sized_documents
+from leadlens.llm.mixing import mix_sources
 from leadlens.llm.overlap import find_overlaps
 from leadlens.llm.packing import pack_documents
 from leadlens.llm.pivot_index import nearest_neighbours
@@ -33,7 +33,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies of every document: three-word shingle sets at 90 % similarity or more."""
-    return shingle_components(_table(spark, tables_dir, "documents"), words=3, percent=90)
+    return shingle_components(_table(spark, tables_dir, "documents"), words=3, percent=90).drop("n_words")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +61,10 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places of all documents in training sequences of 2,048 words; near copies never share a sequence."""
-    documents = _table(spark, tables_dir, "documents")
+    documents = shingle_components(_table(spark, tables_dir, "documents"), words=5, percent=80, keep=("source",)).checkpoint()
     # Rows that share an id count as linked, so each id has one class.
-    classes = (shingle_components(documents, words=5, percent=80).where("doc_id is not null")
-               .groupBy("doc_id").agg(F.min("component_id").alias("copy_of")))
-    # Packing reads its rows twice, once to count them; the texts are read only here.
-    sized = sized_documents(documents).checkpoint()
-    return pack_documents(sized.join(classes, "doc_id", "left"), "size", cluster_col="copy_of")
+    classes = documents.groupBy("doc_id").agg(F.min("component_id").alias("copy_of"))
+    return pack_documents(documents.join(classes, "doc_id", "left"), "n_words", cluster_col="copy_of")
 
 
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from leadlens.llm.components import connected_components
 from leadlens.llm.words import NON_SPACE, distinct_runs, group_ids, mix, text_slices, words_of
@@ -192,18 +193,19 @@ def _sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray, np.nd
 
 
 def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       words: int = 5, percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component_id) for every row of ``documents``.
+                       words: int = 5, percent: int = 80, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, n_shingles, component_id, n_words) for every row of ``documents``, then its columns ``keep``.
 
     Words are runs of non-space characters with A-Z lower-cased. Documents link
     when 100 * intersection >= ``percent`` * union of their sets of distinct
     ``words``-word shingles; a shorter text is one shingle, and a null or empty
     text has none and links with nothing. ``component_id`` is the smallest id
     reachable by links, the document itself included. Rows with a null id are
-    returned with a null component. Other columns are not read.
+    returned with a null component. Columns besides those are not read.
     """
     work_root(documents.sparkSession)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    kept = F.struct(*[F.col(c) for c in keep]) if keep else F.struct(F.lit(0).alias("none"))
 
     def contents(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One number per set that equal sets share."""
@@ -214,10 +216,13 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, hashes, bounds in _sets(batch.column("text"), words):
+            for row, raw, offsets in text_slices(batch.column("text")):
+                values, word_bounds = words_of(raw, offsets, NON_SPACE)
+                hashes, bounds = distinct_runs(values, word_bounds, words)
                 yield pa.record_batch({
                     "id": batch.column("id").slice(row, len(bounds) - 1), "n": pa.array(np.diff(bounds), pa.int64()),
-                    "content": pa.array(contents(hashes, bounds))})
+                    "content": pa.array(contents(hashes, bounds)), "n_words": pa.array(np.diff(word_bounds), pa.int64()),
+                    "kept": batch.column("kept").slice(row, len(bounds) - 1)})
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keys of the sets; of equal sets that are read together, only the one with the smallest id is posted."""
@@ -232,15 +237,18 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
                 yield pa.record_batch({"id": pa.array(ids[doc]), "key": pa.array(keys.view(np.int64)),
                                        "family": pa.array(kinds.astype(np.int32))})
 
-    described = source.mapInArrow(describe, "id long, n long, content long").checkpoint()
+    described = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), kept.alias("kept"))
+    described = described.mapInArrow(describe, StructType([
+        *[StructField(c, LongType()) for c in ("id", "n", "content", "n_words")], described.schema["kept"]])).checkpoint()
     # Equal sets count as one: the smallest id stands for them.
     equal = (described.where("n > 0 and id is not null").groupBy("n", "content").agg(F.min("id").alias("first_id")))
 
     keyed = source.where("id is not null").mapInArrow(post, "id long, key long, family int")
     frequent_first = Window.partitionBy("id", "family").orderBy(F.desc("sets"), F.desc("key"))
-    met = (keyed.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("sets > 1")
-           .withColumn("place", F.row_number().over(frequent_first)).where("place > family div 2"))
-    ties = met.select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("key")).alias("b")).where("a <> b")
+    same_key = Window.partitionBy("key")
+    met = (keyed.withColumn("sets", F.count(F.lit(1)).over(same_key)).withColumn("first", F.min("id").over(same_key))
+           .where("sets > 1").withColumn("place", F.row_number().over(frequent_first)).where("place > family div 2"))
+    ties = met.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     families = connected_components(ties)
 
     sizes = described.select("id", "n").join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
@@ -282,6 +290,7 @@ def shingle_components(documents: DataFrame, id_col: str = "doc_id", text_col: s
     links = sets.groupBy("component", "range", "one", "two").applyInArrow(search, "a long, b long")
     linked = connected_components(links).select(F.col("id").alias("first_id"), "component")
     classes = equal.join(linked, "first_id", "left").select("n", "content", F.coalesce("component", "first_id").alias("c"))
-    return (described.select("id", "n", "content").join(classes, ["n", "content"], "left")
+    return (described.join(classes, ["n", "content"], "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("c", "id")).alias("component_id")))
+                    F.when(F.col("id").isNotNull(), F.coalesce("c", "id")).alias("component_id"), "n_words",
+                    *[F.col("kept")[c].alias(c) for c in keep]))
