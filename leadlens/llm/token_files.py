@@ -74,10 +74,10 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, token_type: s
     """(file, place, first_token, n_tokens) for every document in the ``.tokens`` files of ``folder``.
 
     ``n_tokens`` leaves out the separator. Tokens after a file's last separator
-    are a document too; an empty file has none.
+    are a document too; an empty file has none, nor has a folder that no task wrote to.
     """
     store, root = fs.FileSystem.from_uri(folder)
-    files = [(f.base_name, f.size) for f in store.get_file_info(fs.FileSelector(root)) if f.base_name.endswith(".tokens")]
+    files = [(f.base_name, f.size) for f in store.get_file_info(fs.FileSelector(root, allow_not_found=True)) if f.base_name.endswith(".tokens")]
     width = np.dtype(token_type).itemsize
     blocks = (spark.createDataFrame(files, "file string, size long").where(F.col("size") > 0)
               .withColumn("tokens", F.floor(F.col("size") / width))

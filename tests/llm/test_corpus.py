@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import math
 import random
 import re
@@ -20,7 +21,7 @@ from leadlens.llm.quality import score_quality
 from leadlens.llm.sentence_runs import drop_repeated_passages
 from leadlens.llm.set_join import shingle_components
 from leadlens.llm.site_lines import drop_boilerplate_lines
-from leadlens.llm.token_files import count_tokens
+from leadlens.llm.token_files import count_tokens, write_token_files
 from leadlens.session import new_run_folder
 
 SCHEMA = "doc_id long, text string, source string, id string"
@@ -274,3 +275,14 @@ def test_quality_scores_hold_for_unseen_documents(spark):
     assert len(scores) == 202 and scores[500] == scores[501]
     assert all((scores[i] > 0.5) == (i % 2 == 1) for i in range(100, 200))
     assert {r["score"] for r in score_quality(table, labels.limit(0)).collect()} == {0.5}
+
+
+def test_written_token_files_are_counted_per_document(spark, docs, tmp_path):
+    """With a vocabulary of single bytes, a document has as many tokens as its text has bytes."""
+    ranks = tmp_path / "bytes.tiktoken"
+    ranks.write_text("".join(f"{base64.b64encode(bytes([b])).decode()} {b}\n" for b in range(256)))
+    for table in (docs, docs.where("false"), spark.createDataFrame([], SCHEMA)):
+        folder = new_run_folder(spark, "token-test")
+        places = write_token_files(table, folder, str(ranks), 256)
+        got = places.join(count_tokens(spark, folder, 256), ["file", "place"]).select("doc_id", "n_tokens").collect()
+        assert sorted(map(tuple, got)) == sorted((r["doc_id"], len((r["text"] or "").encode())) for r in table.collect())
