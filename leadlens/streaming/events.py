@@ -1,11 +1,9 @@
 """Streaming intent counts over a folder of arriving app-event files.
 
-The counts are the batch ``event_counts``: events are de-duplicated by
-event_id in streaming state (a copy arriving days later still counts once),
-types are normalised, and a per-customer aggregate is updated each batch.
-Updated rows are appended to a change log partitioned by batch id; the
-current table is the newest row per customer. A retried batch overwrites its
-own partition, so the log never holds a batch twice.
+The counts are the batch ``event_counts``. Each batch stores the events that no
+earlier batch stored (``arrivals``), so a copy that arrives at any later time counts
+once, and then their counts per customer. The current table is the sum of these
+counts. A batch that runs again replaces its own events and counts.
 """
 
 from __future__ import annotations
@@ -16,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadlens.functions.text import norm_text
+from leadlens.operators.cleaning import dedup_events
 from leadlens.operators.intent import AS_OF, COUNT_COLUMNS, WINDOW_DAYS, days_before_end, event_counts
 from leadlens.sources.schemas import BEHAVIORAL_LOG
+from leadlens.streaming.arrivals import earlier_rows, months_in, store_new_rows
+
+_ARRIVED = "event_id string, customer_id string, event_type string, timestamp timestamp_ntz, month date, batch long"
 
 
 def intent_count_stream(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
@@ -26,22 +27,19 @@ def intent_count_stream(spark: SparkSession, source_dir: str, sink_dir: str, che
                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     stream = (spark.readStream.schema(BEHAVIORAL_LOG)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    first = stream.dropDuplicates(["event_id"])
-    recency = first.select("event_id", "customer_id", norm_text("event_type").alias("event_type"),
-                           days_before_end(F.col("timestamp"), as_of).alias("days_before_end"))
-    counts = event_counts(recency, window_days)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+    def count_new(batch: DataFrame, batch_id: int) -> None:
+        events = dedup_events(batch).select("event_id", "customer_id", "event_type", "timestamp")
+        store_new_rows(events, months_in(batch, "timestamp"), "event_id", "timestamp", f"{sink_dir}/events", _ARRIVED, batch_id)
+        new = earlier_rows(spark, f"{sink_dir}/events", _ARRIVED, batch_id + 1).where(F.col("batch") == batch_id)
+        counts = event_counts(new.withColumn("days_before_end", days_before_end(F.col("timestamp"), as_of)), window_days)
+        counts.write.mode("overwrite").parquet(f"{sink_dir}/counts/batch={batch_id}")
 
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(sink))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(count_new)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest counts per customer from the change log."""
-    log = spark.read.parquet(sink_dir)
-    latest = log.groupBy("customer_id").agg(F.max_by(F.struct(*COUNT_COLUMNS), F.col("batch")).alias("c"))
-    return latest.select("customer_id", *[F.col(f"c.{c}").alias(c) for c in COUNT_COLUMNS])
+    """The counts of every customer seen so far."""
+    return spark.read.parquet(f"{sink_dir}/counts").groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])

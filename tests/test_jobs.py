@@ -184,6 +184,16 @@ def test_daily_upsert_equals_batch_job_and_is_idempotent(spark, folder):
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
 
 
+def test_a_transaction_delivered_again_months_later_keeps_its_first_version(spark, folder):
+    ledger, table = S.Inputs(spark, folder).transaction_ledger, _scratch()
+    old = ledger.where("ingested_at < '2024-03-01'")
+    again = old.limit(20).withColumn("ingested_at", F.lit("2025-09-01 10:00:00").cast("timestamp")).withColumn("narration_raw", F.lit("changed"))
+    upsert.daily_ledger_upsert(spark, old, table)
+    first = upsert.read_table(spark, table).toPandas()
+    after = upsert.daily_ledger_upsert(spark, old.unionByName(again), table).toPandas()
+    assert sorted(map(str, first.itertuples(index=False))) == sorted(map(str, after.itertuples(index=False)))
+
+
 def test_saved_searches_match_a_direct_filter(spark, folder):
     matched = catalog.match_requests(spark, folder).toPandas()
     answers = catalog.saved_search_job(spark, folder).toPandas()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadlens.session import new_run_folder
 from leadlens.sources.schemas import BEHAVIORAL_LOG, TRANSACTION_LEDGER
-from leadlens.streaming import alerts, ledger
+from leadlens.streaming import alerts, events, ledger
 
 
 def _rows(spark, rows):
@@ -49,6 +49,42 @@ def test_months_close_in_utc_whatever_the_session_time_zone(spark):
     assert close == dt.datetime(2024, 2, 11, tzinfo=dt.timezone.utc).timestamp()
 
 
+def test_a_transaction_that_comes_again_months_later_is_stored_once(spark):
+    folder, at = new_run_folder(spark, "categorised-stream-test"), dt.datetime
+    deliveries = [
+        [{"transaction_id": "a", "amount": 10.0, "ingested_at": at(2024, 1, 21), "narration_raw": "first"},
+         {"transaction_id": "a", "amount": 10.0, "ingested_at": at(2024, 1, 22), "narration_raw": "again"}],
+        [{"transaction_id": "b", "amount": 5.0, "ingested_at": at(2024, 2, 15), "date": dt.date(2024, 2, 14)}],
+        [{"transaction_id": "a", "amount": 10.0, "ingested_at": at(2024, 9, 1), "narration_raw": "much later"}],
+        [{"transaction_id": "c", "amount": None, "ingested_at": at(2024, 9, 2)},  # of January, but new
+         {"transaction_id": "b", "amount": 5.0, "ingested_at": at(2024, 9, 2), "date": dt.date(2024, 2, 14)}],
+    ]
+    for rows in deliveries:
+        _rows(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        ledger.categorise_ledger_stream(spark, f"{folder}/landing", f"{folder}/sink", f"{folder}/checkpoint").awaitTermination()
+    got = sorted((r["transaction_id"], r["narration_raw"]) for r in ledger.read_categorised(spark, f"{folder}/sink").collect())
+    assert got == [("a", "first"), ("b", None), ("c", None)]
+
+
+def test_event_counts_add_up_over_batches_and_count_copies_once(spark):
+    folder, names = new_run_folder(spark, "count-stream-test"), BEHAVIORAL_LOG.fieldNames()
+
+    def event(event_id, kind, day, customer="A"):
+        return {"customer_id": customer, "event_id": event_id, "event_type": kind, "timestamp": day, "received_at": day}
+    april, june = dt.datetime(2025, 4, 1), dt.datetime(2025, 6, 20)
+    login = event("e1", "App_Login ", april)
+    deliveries = [[login, login, event("e2", "loan_calculator_used", april)],
+                  [event("e3", "loan_calculator_used", june), login, event("e4", None, june, "B")],
+                  [login, event("e2", "loan_calculator_used", april)]]  # nothing new
+    for rows in deliveries:
+        made = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], BEHAVIORAL_LOG)
+        made.coalesce(1).write.mode("append").parquet(f"{folder}/landing")
+        events.intent_count_stream(spark, f"{folder}/landing", f"{folder}/sink", f"{folder}/checkpoint").awaitTermination()
+    got = {r["customer_id"]: (r["login_count"], r["calculator_use_count_30d"], r["calculator_use_count_total"])
+           for r in events.current_counts(spark, f"{folder}/sink").collect()}
+    assert got == {"A": (1, 1, 2), "B": (0, 0, 0)}
+
+
 def test_one_alert_on_the_fifth_distinct_intent_event(spark):
     folder, names = new_run_folder(spark, "alert-stream-test"), BEHAVIORAL_LOG.fieldNames()
 
