@@ -31,7 +31,16 @@ _MIT_OPENING = ("permission is hereby granted free of charge to any person obtai
 _BSD_OPENING = ("redistribution and use in source and binary forms with or without modification are permitted provided that the "
                 "following conditions are met")
 # How whole licence texts begin. The terms that follow may have been changed, so these prove no licence.
-OPENINGS = {_MIT_OPENING: "mit-opening", _BSD_OPENING: "bsd-opening"}
+OPENINGS = {
+    _MIT_OPENING: "mit-opening",
+    _BSD_OPENING: "bsd-opening",
+    "apache license version 2 0 january 2004": "apache-2.0-opening",
+    "gnu general public license version 2 june 1991": "gpl-2.0-opening",
+    "gnu general public license version 3 29 june 2007": "gpl-3.0-opening",
+    "gnu lesser general public license version 2 1 february 1999": "lgpl-2.1-opening",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl-3.0-opening",
+    "gnu affero general public license version 3 19 november 2007": "agpl-3.0-opening",
+}
 _MIT = _MIT_OPENING + (
     " the software to deal in the software without restriction including without limitation the rights to use copy modify "
     "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
@@ -58,6 +67,14 @@ _BSD_DISCLAIMER = (
     "procurement of substitute goods or services loss of use data or profits or business interruption however caused and on "
     "any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any "
     "way out of the use of this software even if advised of the possibility of such damage")
+_ISC = (
+    "permission to use copy modify and <<optional>>or<</optional>> distribute this software for any purpose with or without fee "
+    "is hereby granted provided that the above copyright notice and this permission notice appear in all copies the software "
+    "is provided as is and <<any 12>> disclaims all warranties with regard to this software including all implied warranties "
+    "of merchantability and fitness in no event shall <<any 12>> be liable for any special direct indirect or consequential "
+    "damages or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence "
+    "or other tortious action arising out of or in connection with the use or performance of this software")
+_FSF = "license as published by the free software foundation <<optional>>either<</optional>> version"
 # Notices as they are written in practice, and whole licence texts, each with the label it proves.
 TEMPLATES = {
     "licensed under the apache license <<optional>>version<</optional>> 2 0 <<optional>>the license<</optional>>": "apache-2.0",
@@ -65,14 +82,34 @@ TEMPLATES = {
     "foundation either<</optional>> version 2": "gpl-2.0",
     "licensed under <<optional>>the<</optional>> gnu general public license <<optional>>as published by the free software "
     "foundation either<</optional>> version 3": "gpl-3.0",
+    f"gnu general public {_FSF} 2": "gpl-2.0",
+    f"gnu general public {_FSF} 3": "gpl-3.0",
+    f"gnu lesser general public {_FSF} 2 1": "lgpl-2.1",
+    f"gnu lesser general public {_FSF} 3": "lgpl-3.0",
+    f"gnu affero general public {_FSF} 3": "agpl-3.0",
+    "mozilla public license <<any 1>> 2 0": "mpl-2.0",
     "released under the <<optional>>terms of the<</optional>> mit license": "mit-notice",
     _MIT: "mit-text",
     "licensed under <<optional>>a creative commons<</optional>> cc by 4 0": "cc-by-4.0",
     "licensed under <<optional>>a creative commons<</optional>> cc by sa 4 0": "cc-by-sa-4.0",
     "licensed under <<optional>>a creative commons<</optional>> cc by nc 4 0": "cc-by-nc-4.0",
+    "creative commons attribution 4 0": "cc-by-4.0",
+    "creative commons attribution sharealike 4 0": "cc-by-sa-4.0",
+    "creative commons attribution share alike 4 0": "cc-by-sa-4.0",
+    "creative commons attribution noncommercial 4 0": "cc-by-nc-4.0",
+    "creative commons attribution non commercial 4 0": "cc-by-nc-4.0",
+    _ISC: "isc",
     _BSD_TERMS + _BSD_DISCLAIMER: "bsd-2-clause",
     _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-3-clause",
     _BSD_TERMS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-4-clause",
+    "spdx license identifier apache 2 0": "apache-2.0",
+    "spdx license identifier gpl 2 0": "gpl-2.0",
+    "spdx license identifier gpl 3 0": "gpl-3.0",
+    "spdx license identifier mit": "mit-notice",
+    "spdx license identifier mpl 2 0": "mpl-2.0",
+    "spdx license identifier bsd 2 clause": "bsd-2-clause",
+    "spdx license identifier bsd 3 clause": "bsd-3-clause",
+    "spdx license identifier isc": "isc",
     "copyright <<optional>>c<</optional>> <<any 8>> all rights reserved": "all-rights-reserved",
 }
 _WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")

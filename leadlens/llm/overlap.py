@@ -8,6 +8,10 @@ blocks, so it meets its source. Window hashes of the documents are joined with t
 benchmark. Each hit says how document and item lie to each other, and they are then
 compared word by word.
 
+An item of fewer than twelve words has no such window and is looked for whole, word for
+word. One of fewer than five words, such as a single name, stands in many texts that have
+nothing to do with the benchmark, so it counts only where it is the whole document.
+
 Most document windows occur in no benchmark item. A bitmap of the benchmark's
 hashes, sized by their number, drops them before the shuffle; hashes that pass it
 by chance find no partner in the join.
@@ -15,7 +19,7 @@ by chance find no partner in the join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +35,7 @@ BLOCKS = 6
 IGNORED = 3  # blocks that each mask ignores
 WINDOW = BLOCK * BLOCKS
 MASKS = list(combinations(range(BLOCKS), BLOCKS - IGNORED))  # the blocks that each mask reads
+LEAST_PASSAGE = 5  # words; shorter items must be the whole document
 BITS_PER_HASH = 32
 BITMAP_BITS = (24, 28)  # least and most, as powers of two; with too few bits more windows pass by chance
 _SHIFTS = (0, 12, 24, 36)  # where in a hash its bitmap positions begin
@@ -51,6 +56,14 @@ def masked_hashes(words: np.ndarray) -> np.ndarray:
     return out
 
 
+def _hashed_runs(words: np.ndarray, short: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """(length, one hash per start) of the runs that find long items, then of those with each length in ``short``."""
+    for hashes in masked_hashes(words):
+        yield WINDOW, hashes
+    for length in short:
+        yield length, run_hashes(words, length)
+
+
 def longest_overlap(same: np.ndarray, max_share: float = 0.2) -> tuple[int, int, int]:
     """(start, length, substitutions) of the longest run of aligned words of which at most ``max_share`` differ.
 
@@ -87,18 +100,25 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "item_words": pa.array([words[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())})
 
 
-def _windows(batches: Iterator[pa.RecordBatch], bits: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """(id, hash, at) of every window and mask, or of those whose bits are all set."""
+def _windows(batches: Iterator[pa.RecordBatch], short: Iterable[int], least: int,
+             bits: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """(id, hash, at) of every run that ``_hashed_runs`` tells, or of those whose bits are all set.
+
+    Runs of fewer than ``least`` words count only where they are the whole text.
+    """
     for batch in batches:
         for row, raw, offsets in text_slices(batch.column("text")):
             words, bounds = words_of(raw, offsets)
-            for hashes in masked_hashes(words):
+            sizes = np.diff(bounds)
+            for length, hashes in _hashed_runs(words, short):
                 at = np.arange(len(hashes))
                 for shift in _SHIFTS if bits is not None else ():
                     place = (hashes[at] >> np.uint64(shift)) & np.uint64(32 * len(bits) - 1)
                     at = at[(bits[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) == 1]
                 doc = np.searchsorted(bounds, at, "right") - 1
-                inside = at + WINDOW <= bounds[doc + 1]
+                inside = at + length <= bounds[doc + 1]
+                if length < least:
+                    inside &= sizes[doc] == length
                 at, doc = at[inside], doc[inside]
                 if len(at):
                     yield pa.record_batch({"id": batch.column("id").take(pa.array(row + doc)),
@@ -124,21 +144,24 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """(id_col, item_id_col, first_word, n_words, substitutions): the longest overlap of each document with each item.
 
     An overlap is a run of at least ``min_words`` aligned words, or a whole item
-    of at least twelve words, of which at most ``max_share`` differ. Words are
-    letters and digits, lower-cased. ``first_word`` counts the document's
-    words from 0. Documents without an overlap don't appear. Items under twelve
-    words and rows with a null id or text find nothing; repeated rows give one
-    result.
+    of at least twelve words, of which at most ``max_share`` differ. Shorter items
+    are found whole and unchanged, those of fewer than five words only as a whole
+    document. Words are letters and digits, lower-cased. ``first_word`` counts the
+    document's words from 0. Documents without an overlap don't appear. Rows without
+    an id or a word find nothing; repeated rows give one result.
     """
     spark = documents.sparkSession
     items, texts = _texts(benchmark, item_id_col, item_text_col), _texts(documents, id_col, text_col)
-    windows = items.mapInArrow(lambda batches: _windows(batches), "id long, hash long, at long").select(
+    words = items.mapInArrow(_item_words, "item long, item_words binary").distinct()
+    n_words = (F.octet_length("item_words") / 8).cast("int")
+    short = sorted(r["n"] for r in words.select(n_words.alias("n")).where(F.col("n").between(1, WINDOW - 1)).distinct().collect())
+    # A short item is one run, itself; its own shorter runs don't count.
+    windows = items.mapInArrow(lambda batches: _windows(batches, short, WINDOW), "id long, hash long, at long").select(
         F.col("id").alias("item"), "hash", F.col("at").alias("item_at")).distinct()
     bitmap = spark.sparkContext.broadcast(_bitmap(windows.select("hash").distinct()))
-    hits = texts.mapInArrow(lambda batches: _windows(batches, bitmap.value), "id long, hash long, at long")
+    hits = texts.mapInArrow(lambda batches: _windows(batches, short, LEAST_PASSAGE, bitmap.value), "id long, hash long, at long")
     # All hits with the same shift belong to one alignment of a document and an item.
     shifts = hits.join(windows, "hash").select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    words = items.mapInArrow(_item_words, "item long, item_words binary").distinct()
     # Written first, so that the join with the texts knows how few there are.
     folder = new_run_folder(spark, "overlaps")
     (shifts.join(words, "item").groupBy(F.col("id").alias("_id"))
@@ -158,7 +181,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc
                         mine, other = own[first:shift + len(item)], item[first - shift:]
                         n = min(len(mine), len(other))
                         start, length, changed = longest_overlap(mine[:n] == other[:n], max_share)
-                        if length >= min_words or length == len(item) >= WINDOW:
+                        if length >= min_words or length == len(item) and (len(item) >= WINDOW or not changed):
                             rows.append((ids[i], f["item"], first + start, length, changed))
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)],
                                       ["id", "item", "first_word", "n_words", "substitutions"])

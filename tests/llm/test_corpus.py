@@ -125,6 +125,17 @@ def test_short_benchmark_items_inside_a_passage_of_another_are_found(spark):
     assert {(r["item_id"], r["first_word"], r["n_words"]) for r in found} == {(0, 1, 40), *[(k, k + 1, 12) for k in range(1, 12)]}
 
 
+def test_items_too_short_for_a_window_are_found_whole(spark):
+    rng = random.Random(10)
+    eight, name = _made_up(rng, 8), _made_up(rng, 2)
+    around = lambda words: " ".join(_made_up(rng, 30) + words + _made_up(rng, 30))
+    rows = [(1, around(eight), "s", "x"), (2, " ".join(eight), "s", "x"), (3, around([*eight[:4], "changed", *eight[5:]]), "s", "x"),
+            (4, around(name), "s", "x"), (5, " ".join(name).title(), "s", "x"), (6, around(eight[:7]), "s", "x"), (7, " ".join(eight[:5]), "s", "x")]
+    items = spark.createDataFrame([(1, " ".join(eight)), (2, ", ".join(name)), (3, ""), (4, " ".join(eight))], "item_id long, text string")
+    found = {tuple(r) for r in find_overlaps(spark.createDataFrame(rows, SCHEMA), items).collect()}
+    assert found == {(1, 1, 30, 8, 0), (1, 4, 30, 8, 0), (2, 1, 0, 8, 0), (2, 4, 0, 8, 0), (5, 2, 0, 2, 0)}
+
+
 def test_benchmark_passages_are_found_with_a_fifth_of_their_words_changed(spark):
     """Made-up texts: items of 12 to 60 words, with every fifth word or as many random ones replaced."""
     rng, items, rows = random.Random(9), [], []
@@ -227,6 +238,20 @@ def test_licence_templates_and_phrases(spark):
     assert got == {1: (7, [("mit", 2), ("cc-by", 5)]), 2: (0, []), 3: (1, [])}
 
 
+@pytest.mark.parametrize("text,label", [
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of", "gpl-3.0"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1", "lgpl-2.1"),
+    ("Licensed under a Creative Commons Attribution 4.0 International License", "cc-by-4.0"),
+    ("subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("// SPDX-License-Identifier: Apache-2.0", "apache-2.0"),
+    ("the terms of the GNU General Public License as published by the Free Software Foundation", None),
+    ("Creative Commons Attribution 3.0", None)])
+def test_usual_notices_prove_their_licence(text, label):
+    words = _hash_words(re.findall("[a-z0-9]+", text.lower()))
+    automata = [(Automaton.compile(t), name) for t, name in TEMPLATES.items()]
+    assert {name for a, name in automata for i in range(len(words)) if a.match(words[i:])} == ({label} if label else set())
+
+
 def test_licence_texts_count_in_full_only(spark, tmp_path):
     """The changed licence text is made up for the test."""
     mit, bsd2, bsd3 = (re.sub("<<any [0-9]+>>", "someone", re.sub("<<optional>>.*?<</optional>>", "", next(
