@@ -26,8 +26,9 @@ def source_key(spark: SparkSession, tables_dir: str, names: list[str]) -> str:
     """Fingerprint of the tables' files (path, size and time of change); no column is read."""
     parts = []
     for name in names:
-        files = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        # One row per file; without the column of their content, files are listed and not opened.
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .load(f"{tables_dir.rstrip('/')}/{name}.parquet").select("path", "length", "modificationTime"))
         row = files.agg(F.count(F.lit(1)).alias("n"),
                         F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
         parts.append(f"{name}-{row['n']}-{row['h']}")

@@ -1,4 +1,7 @@
-"""CSV files keep every value: the rows here are made up to hold each awkward character."""
+"""CSV files keep every value, and a table's fingerprint follows its files.
+
+The CSV rows are made up to hold each awkward character.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from leadlens.plans.artifacts import source_key
 from leadlens.sources.schemas import TRANSACTION_LEDGER
 from leadlens.sources.tables import read_table, write_table
 
@@ -24,3 +28,11 @@ def test_csv_keeps_texts_times_and_amounts(spark):
     assert back.columns == table.columns
     order = F.col("transaction_id").cast("int")
     assert back.orderBy(order).collect() == table.orderBy(order).collect()
+
+
+def test_the_fingerprint_of_a_table_changes_with_its_files(spark, tmp_path):
+    spark.range(100).repartition(3).write.parquet(f"{tmp_path}/a.parquet")
+    before = source_key(spark, str(tmp_path), ["a"])
+    assert before == source_key(spark, f"{tmp_path}/", ["a"])
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/a.parquet")
+    assert before != source_key(spark, str(tmp_path), ["a"])
