@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leadlens.llm import jobs
+from leadlens.llm import jobs, pivot_index
 from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import TEMPLATES, Automaton, _hash_words, scan_licences
 from leadlens.llm.overlap import find_overlaps, without_overlaps
@@ -275,7 +275,10 @@ def test_token_counts_across_blocks(spark):
         assert [(r["place"], r["n_tokens"]) for r in rows] == list(enumerate(lengths))
 
 
-def test_nearest_neighbours_recall_and_odd_vectors(spark):
+@pytest.mark.parametrize("cut", [{}, {"FILE_ROWS": 50, "FILE_QUERIES": 3}])
+def test_nearest_neighbours_recall_and_odd_vectors(spark, monkeypatch, cut):
+    for name, rows in cut.items():
+        monkeypatch.setattr(pivot_index, name, rows)
     rng = np.random.default_rng(2)
     x = rng.normal(size=(600, 16))
     x[50:80] = x[50]
@@ -284,11 +287,23 @@ def test_nearest_neighbours_recall_and_odd_vectors(spark):
     got = nearest_neighbours(table, table.where("vec_id % 50 = 0")).toPandas()
     hits = 0
     for q, one in got.groupby("query_id"):
+        one = one.sort_values("rank")
         distance = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        np.testing.assert_allclose(one.score, distance[one.vec_id], atol=1e-12)
+        assert list(one["rank"]) == list(range(1, 11))
+        assert list(zip(one.score, one.vec_id)) == sorted(zip(one.score, one.vec_id))
         distance[q] = np.inf
         hits += len(set(np.lexsort((np.arange(600), distance))[:10]) & set(one.vec_id))
     assert len(got) == 120 and hits >= 0.9 * 120
-    assert sorted(got[got.query_id == 50].vec_id) == list(range(51, 61))
+    assert list(got[got.query_id == 50].sort_values("rank").vec_id) == list(range(51, 61))
+
+
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(3)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(8, 4)))], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in found} == {(i, j) for i in range(8) for j in range(8) if i != j}
+    assert nearest_neighbours(table.limit(0), table).count() == nearest_neighbours(table, table.limit(0)).count() == 0
 
 
 def test_quality_scores_hold_for_unseen_documents(spark):
