@@ -24,7 +24,7 @@ MAX_PIVOTS = 30_000  # every task holds the pivots; an order is stored in 16-bit
 POSTINGS = 4
 READ = 3.0
 RERANKED = 0.5
-MIN_RERANKED = 64
+MIN_RERANKED = 200
 FILE_ROWS = 20_000
 FILE_QUERIES = 2_000
 ORDER_CELLS = 4_000_000
@@ -40,7 +40,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, id_c
     ``pivots`` vectors are drawn by a hash of the id; by default the square root of
     their number, 30,000 at most. A vector is posted in ``postings`` files, and a query
     reads ``read`` times the square root of ``pivots`` and measures the ``reranked``
-    share of what it meets in each (at least 64 vectors). Null or zero vectors and
+    share of what it meets in each (at least 200 vectors). Null or zero vectors and
     those that hold a null or non-finite component take no part, nor do vectors of
     another length than most, or rows with a null id. Rows repeated in full count once.
     """

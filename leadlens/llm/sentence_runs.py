@@ -21,6 +21,7 @@ from leadlens.session import work_root
 SENTENCES = 3
 MIN_WORDS = 12
 LONG_WORDS = 30
+SPREAD = 10_000
 _END = np.zeros(256, bool)
 _END[[33, 44, 46, 58, 59, 63]] = True  # ! , . : ; ?
 _SPACE = np.zeros(256, bool)
@@ -97,9 +98,17 @@ def drop_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_co
     runs = (source.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(hash_runs, "run long, id long, first int, last int"))
     place = F.struct("id", "first")
-    repeated = (runs.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("other"))
-                .where("kept <> other").select("run", "kept"))
-    covered = (runs.join(repeated, "run").where(place != F.col("kept"))
+    repeated = (runs.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("other"), F.count(F.lit(1)).alias("n"))
+                .where("kept <> other").select("run", "kept", "n").checkpoint())
+    # The places of a very common run are dealt to several pieces, each with its own copy of the first place.
+    # No more than SPREAD runs can hold over 1 / SPREAD of all places each, so their list is small.
+    share = repeated.agg(F.sum("n") / SPREAD).scalar()
+    common = repeated.select("run", F.ceil(F.col("n") / share).alias("pieces")).where("pieces > 1")
+    dealt = (repeated.join(F.broadcast(common), "run", "left")
+             .select("run", "kept", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("pieces", F.lit(1)) - 1)).alias("piece")))
+    spread = (runs.join(F.broadcast(common), "run", "left")
+              .withColumn("piece", F.coalesce(F.pmod(F.xxhash64("id", "first"), "pieces"), F.lit(0).cast("long"))))
+    covered = (spread.join(dealt, ["run", "piece"]).where(place != F.col("kept"))
                .groupBy(F.col("id").alias("_id")).agg(F.collect_set(F.struct("first", "last")).alias("_runs")))
 
     names = documents.columns

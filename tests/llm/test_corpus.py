@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from leadlens.llm import jobs, pivot_index
+from leadlens.llm import jobs, pivot_index, sentence_runs
 from leadlens.llm.backoff import backoff_scores
 from leadlens.llm.licences import TEMPLATES, Automaton, _hash_words, scan_licences
 from leadlens.llm.overlap import find_overlaps, without_overlaps
@@ -214,6 +214,17 @@ def test_boilerplate_lines_match_a_plain_recount(spark):
     assert sorted((r["doc_id"], r["text"] or "") for r in got) == sorted((i, t or "") for i, t in _without_boilerplate(rows))
 
 
+@pytest.mark.parametrize("spread", [10_000, 2])
+def test_a_passage_of_every_document_stays_once(spark, monkeypatch, spread):
+    monkeypatch.setattr(sentence_runs, "SPREAD", spread)
+    rng = random.Random(14)
+    passage = " ".join(" ".join(_made_up(rng, 8)) + "." for _ in range(5))
+    own = [" ".join(_made_up(rng, 20)) + ". " for _ in range(300)]
+    table = spark.createDataFrame([(i, text + passage, "s", "x") for i, text in enumerate(own)], SCHEMA)
+    out = {r["doc_id"]: (r["text"], r["removed_sentences"]) for r in drop_repeated_passages(table).collect()}
+    assert out == {i: (text, 5) if i else (text + passage, 0) for i, text in enumerate(own)}
+
+
 def test_copies_of_short_texts_survive_once(spark):
     long = " ".join(f"word{i}" for i in range(40)) + ". "
     rows = [(1, "One long sentence without a comma"), (2, "one long SENTENCE without a comma!"), (3, "Short"), (4, "short."), (5, "Shorter"),
