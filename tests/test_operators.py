@@ -315,6 +315,29 @@ def test_phrase_tags_prefer_vocabulary_order(spark):
     assert got[3]["occupation_best_cosine"] == pytest.approx(1.4 / (2 ** 0.5 + 1e-8))
 
 
+def test_nearest_labels_equal_a_comparison_with_every_prototype(spark):
+    """Made-up vectors around a few directions, with ties, opposite, tiny, zero and broken ones."""
+    rng = random.Random(12)
+    middles = [[rng.gauss(0, 1) for _ in range(6)] for _ in range(9)]
+    near = lambda spread: [x + rng.gauss(0, spread) for x in rng.choice(middles)]
+    protos = [near(0.2) for _ in range(300)]
+    protos += protos[:20] + [[0.0] * 6, [1.0, 2.0], None]
+    wanted = [near(0.4) for _ in range(80)] + protos[:5] + [[-x for x in middles[0]], [0.0] * 6, [1e-6 * x for x in middles[1]]]
+    vocab = spark.createDataFrame([(i, "product", f"label {i}", v) for i, v in enumerate(protos)],
+                                  "prototype_id long, label_group string, label string, embedding array<double>")
+    asked = spark.createDataFrame([*enumerate(wanted), (900, None), (901, [None, 1.0])], "request_id long, embedding array<double>")
+    got = {r["request_id"]: (r["product_best_cosine"], r["product_nearest"]) for r in search.nearest_label(asked, vocab, "product").collect()}
+
+    def cosine(a, b):
+        dot = lambda p, q: sum(x * y for x, y in zip(p, q))
+        return dot(a, b) / (dot(a, a) ** 0.5 * dot(b, b) ** 0.5 + 1e-8)
+    for i, v in enumerate(wanted):
+        best, first = max((cosine(v, p), -k) for k, p in enumerate(protos) if p and len(p) == 6)
+        assert got[i] == (pytest.approx(best, abs=1e-12), f"label {-first}" if best > 0.45 else None)
+    assert got[900] == got[901] == (None, None)
+    assert search.nearest_label(asked, vocab.limit(0), "product").where("product_best_cosine is not null").count() == 0
+
+
 def test_number_rows_matches_a_global_window(spark):
     df = spark.range(5000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 7).alias("score"),
                                   (F.col("id") % 2).alias("g")).repartition(9)
