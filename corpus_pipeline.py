@@ -1,14 +1,19 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage works on all that its predecessor kept and is written as Parquet before
-the next one starts, so a stopped run loses one stage at most:
+the next one starts. A run that names its folder can be stopped and started again; it
+goes on after the last finished stage:
 
     from corpus_pipeline import run
-    sequences = run(spark, "/data/tables")   # holds documents, labels and benchmark
+    sequences = run(spark, "/data/tables", "/data/runs/may")   # tables: documents, labels and benchmark
 """
 
 from __future__ import annotations
 
+import functools
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +25,7 @@ from leadlens.llm.quality import score_quality
 from leadlens.llm.set_join import shingle_components
 from leadlens.llm.site_lines import drop_boilerplate_lines
 from leadlens.session import new_run_folder
+from leadlens.sources.tables import path_exists
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -59,12 +65,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``; the stages' tables stay in a new folder of the work folder."""
-    folder = new_run_folder(spark, "corpus")
+def _stage_table(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table of a stage, built unless an earlier attempt finished it; what a stopped attempt left stays unread."""
+    for attempt in itertools.count(1):
+        path = f"{folder}/attempt-{attempt}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+        if not path_exists(spark, path):
+            build().write.parquet(path)
+            return spark.read.parquet(path)
+
+
+def run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``.
+
+    The stages' tables stay in ``folder``, by default a new one in the work folder. Stages
+    that are complete there are not run again, so a folder belongs to one set of tables.
+    """
+    folder = folder or new_run_folder(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES, 1):
-        path = f"{folder}/{number}-{stage.__name__}"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = _stage_table(spark, f"{folder}/{number}-{stage.__name__}", functools.partial(stage, spark, docs, tables_dir))
     return docs
