@@ -494,3 +494,25 @@ def test_copies_keep_the_earliest_arrival_and_equal_hashes_stay_apart(spark, mon
     assert sorted(map(str, cleaning.dedup_ledger(df).collect())) == sorted(map(str, spark.createDataFrame(list(want), df.schema).collect()))
     monkeypatch.setattr(cleaning.F, "xxhash64", lambda *_: F.lit(1).cast("long"))
     assert {tuple(r) for r in cleaning.dedup_ledger(df).collect()} == want
+
+
+@pytest.mark.parametrize("drop_copies, table", [(cleaning.dedup_ledger, "transaction_ledger"),
+                                                (cleaning.dedup_events, "behavioral_log")])
+def test_tables_of_any_size_stay_in_place_to_drop_copies(spark, capsys, drop_copies, table):
+    """Without Spark's size limit for broadcasts, which large tables exceed, single rows still aren't shuffled."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drop_copies(S.Inputs(spark, tables("sf0.001")).table(table).repartition(8)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_single_rows_that_share_a_bit_with_copies_stay(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "REPEAT_BITS", 128)
+    rows = [(f"t{i}", f"C{i}", dt.datetime(2025, 1, day)) for i in range(300) for day in ((1, 2) if i % 3 == 0 else (1,))]
+    df = spark.createDataFrame(rows, "transaction_id string, customer_id string, ingested_at timestamp")
+    got = cleaning.dedup_ledger(df).collect()
+    assert len(got) == 300 and {tuple(r) for r in got} == {r for r in rows if r[2].day == 1}
