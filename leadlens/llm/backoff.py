@@ -1,13 +1,13 @@
 """Language-model scores of documents by stupid backoff over word pairs.
 
-The model is the corpus itself: the counts of all its words and word pairs, in
-tables partitioned by hash. The words and pairs of every document are joined to
-those tables, and the logarithms are summed per document. A document never vouches
-for itself: its own occurrences are taken off all counts it is scored with.
-
-Most of a text consists of few frequent words. Their counts are held in memory, so
-they need no join, and their pairs have short keys. This changes the cost only, not
-the scores.
+The model is the corpus itself: the counts of all its words and word pairs. A document
+never vouches for itself: its own occurrences are taken off all counts it is scored with.
+
+Documents are dealt to blocks of bounded size. A block sends each of its distinct words
+and pairs once, with its count there, however many of its documents hold it, and gets the
+count of the whole corpus back for each. Words and pairs travel as sorted hashes, so the
+counts that come back need no keys: the block knows their order. A word that stands in
+every document is one entry a block, so no task gets more than others for its sake.
 """
 
 from __future__ import annotations
@@ -19,33 +19,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.llm.words import group_ids, mix, run_hashes, text_slices, words_of
-from leadlens.session import work_root
+from leadlens.llm.words import ALPHANUMERIC, group_ids, run_hashes, text_slices, word_spans, words_of
 
-FREQUENT = 50_000  # words whose counts are held in memory, at most 65,536
 BACKOFF = 0.4
-_HELD_ROWS = 2_000_000  # distinct n-grams that a counting task holds before it passes them on
+BLOCK_WORDS = 1_000_000  # words a block, and so about what a task holds at a time
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
+def _grams(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and, behind them, of all pairs; the place of each pair's second word; bounds of the texts."""
+    words, bounds = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, raw, offsets in text_slices(texts):
+        found, stops = words_of(raw, offsets)
+        words.append(found)
+        bounds.append(bounds[-1][-1] + stops[1:])
+    words, bounds = np.concatenate(words), np.concatenate(bounds)
+    follows = np.ones(len(words), bool)
+    follows[bounds[:-1][bounds[:-1] < len(words)]] = False
+    second = np.flatnonzero(follows)
+    return np.concatenate([words, run_hashes(words, 2)[second - 1]]), second, bounds
 
 
-def _counted(slices: Iterator[np.ndarray], kind: type) -> Iterator[pa.RecordBatch]:
-    """(key, n) rows of the keys in ``slices``, summed as far as memory allows."""
-    keys, counts = np.zeros(0, kind), np.zeros(0, np.int64)
-    for found in slices:
-        own, n = np.unique(found, return_counts=True)
-        keys, counts = _summed(np.concatenate([keys, own]), np.concatenate([counts, n]))
-        if len(keys) > _HELD_ROWS:
-            yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
-            keys, counts = keys[:0], counts[:0]
-    yield pa.record_batch({"key": pa.array(keys), "n": pa.array(counts)})
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as bytes: the lowest byte of all, then the next one of all, and so on.
 
+    Small numbers leave long runs of zeros this way, which take hardly any room in a compressed shuffle.
+    """
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(8, -1).T).view("<i8").ravel() for b in column.to_pylist()]
 
-def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   frequent: int = FREQUENT, backoff: float = BACKOFF) -> DataFrame:
+
+def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int | None = None,
+                   backoff: float = BACKOFF, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(id_col, n_words, log_score, score) per document.
 
     ``log_score`` is the sum over the words of the natural logarithm of
@@ -54,155 +61,60 @@ def backoff_scores(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     word has no previous one and backs off. Counts of 0 are read as 1. ``score``
     is the mean per word. A null or empty text has no words, a ``log_score`` of 0
     and a null ``score``. Rows with a null id are counted but not scored; rows
-    that share an id are summed. Other columns are not read. The counts of the
-    ``frequent`` most frequent words are held in memory.
+    that share an id are summed. Other columns are not read. ``block_words`` sets
+    what a task holds at a time, not the scores. ``frequent`` is accepted for older
+    callers and has no effect: no word is treated apart any more.
     """
-    if frequent > 1 << 16:
-        raise ValueError("two frequent words must fit into 32 bits: there are 65,536 at most")
-    spark = documents.sparkSession
-    work_root(spark)
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _counted((words_of(raw, offsets)[0].view(np.int64) for b in batches
-                         for _, raw, offsets in text_slices(b.column("text"))), np.int64)
-
-    words = source.mapInArrow(count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).checkpoint()
-    n_total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # A coarse histogram of the counts tells below which count no word can be a frequent one,
-    # so that sorting and the driver see little more than the frequent words.
-    level = F.floor(8 * F.log2("n"))
-    levels = words.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
-    held, lowest = 0, 0
-    for r in levels:
-        held, lowest = held + r["count"], r["level"]
-        if held >= frequent:
-            break
-    top = words.where(level >= lowest).orderBy(F.desc("n"), "key").limit(frequent).toPandas()
-    hashes = top["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    counts = top["n"].to_numpy(np.int64)[order]
-    # The last place stands for all rare words; their counts are joined.
-    model = spark.sparkContext.broadcast((np.append(hashes[order], np.uint64(0)), np.append(counts, 0)))
-
-    def encoded(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the words of a slice, their places among the frequent words, which are rare, and bounds of the texts."""
-        found, bounds = words_of(raw, offsets)
-        known = model.value[0]
-        place = np.searchsorted(known[:-1], found)
-        codes = np.where(known[place] == found, place, len(known) - 1)
-        return found, codes, codes == len(known) - 1, bounds
-
-    def pairs(rare: np.ndarray, bounds: np.ndarray, with_rare: bool) -> np.ndarray:
-        """Positions of the words that stand after another word of their text, where either is rare or where none is."""
-        after = np.ones(len(rare), bool)
-        after[bounds[:-1][bounds[:-1] < len(rare)]] = False
-        after[1:] &= (rare[1:] | rare[:-1]) == with_rare
-        return np.flatnonzero(after)
-
-    def pair_keys(words: np.ndarray, codes: np.ndarray, at: np.ndarray, with_rare: bool) -> np.ndarray:
-        """The words before and at each position in one number: 32 bits for two frequent words, else a 64-bit hash."""
-        if with_rare:
-            return run_hashes(words, 2)[at - 1].view(np.int64)
-        return ((codes[at - 1] << 16) | codes[at]).astype(np.uint32).view(np.int32)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch], with_rare: bool) -> Iterator[pa.RecordBatch]:
-        def found():
-            for batch in batches:
-                for _, raw, offsets in text_slices(batch.column("text")):
-                    words, codes, rare, bounds = encoded(raw, offsets)
-                    yield pair_keys(words, codes, pairs(rare, bounds, with_rare), with_rare)
-        return _counted(found(), np.int64 if with_rare else np.int32)
-
-    def own_counts(words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, how often its text holds it, and whether it stands there for the first time."""
-        _, first, place, own = np.unique(words + mix(doc.astype(np.uint64) + np.uint64(1)),
-                                         return_index=True, return_inverse=True, return_counts=True)
-        new = np.zeros(len(words), bool)
-        new[first] = True
-        return own[place], new
-
-    def scored(codes: np.ndarray, bounds: np.ndarray, doc: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts in other documents and backed-off logarithms of a slice's words, with 1 as the count of rare ones."""
-        others = np.maximum(model.value[1][codes] - own, 1)
-        rest = np.maximum(n_total - np.diff(bounds), 1)
-        return others, np.log(backoff * others / rest[doc])
-
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, raw, offsets in text_slices(batch.column("text")):
-                words, codes, _, bounds = encoded(raw, offsets)
-                doc = group_ids(bounds)
-                _, alone = scored(codes, bounds, doc, own_counts(words, doc)[0])
-                yield pa.record_batch({
-                    "id": batch.column("id").slice(row, len(bounds) - 1), "words": pa.array(np.diff(bounds), pa.int64()),
-                    "gain": pa.array(np.bincount(doc, alone, len(bounds) - 1), pa.float64())})
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct rare words of each document with their number there."""
-        for batch in batches:
-            for row, raw, offsets in text_slices(batch.column("text")):
-                words, _, rare, bounds = encoded(raw, offsets)
-                words, doc = words[rare], group_ids(bounds)[rare]
-                own, new = own_counts(words, doc)
-                yield pa.record_batch({"id": batch.column("id").take(pa.array(row + doc[new])),
-                                       "word": pa.array(words[new].view(np.int64)), "own": pa.array(own[new], pa.int32())})
-
-    def document_pairs(batches: Iterator[pa.RecordBatch], with_rare: bool) -> Iterator[pa.RecordBatch]:
-        """Distinct pairs of each document, with what their logarithm needs besides the counts of the pair and of rare words."""
         for batch in batches:
-            for row, raw, offsets in text_slices(batch.column("text")):
-                words, codes, rare, bounds = encoded(raw, offsets)
-                doc = group_ids(bounds)
-                own, _ = own_counts(words, doc)
-                others, alone = scored(codes, bounds, doc, own)
-                at = pairs(rare, bounds, with_rare)
-                key = pair_keys(words, codes, at, with_rare)
-                order = np.lexsort((key, doc[at]))
-                at, key = at[order], key[order]
-                new = np.ones(len(at), bool)
-                new[1:] = (key[1:] != key[:-1]) | (doc[at[1:]] != doc[at[:-1]])
-                first = np.flatnonzero(new)
-                at = at[first]
-                out = {"id": batch.column("id").take(pa.array(row + doc[at])), "key": pa.array(key[first]),
-                       "n": pa.array(np.diff(np.append(first, len(new))), pa.int32()),
-                       "part": pa.array(-np.log(others[at - 1]) - alone[at], pa.float32())}
-                if with_rare:
-                    for name, place in (("before", at - 1), ("word", at)):
-                        out[name] = pa.array(words[place].view(np.int64), mask=~rare[place])
-                        out[f"own_{name}"] = pa.array(np.where(rare[place], own[place], 0), pa.int32())
-                yield pa.record_batch(out)
-
-    scored_ids = source.where("id is not null")
-
-    def shared_pairs(with_rare: bool, key: str, more: str = "") -> DataFrame:
-        """Pairs of each document that other documents hold too, with ``plus``, their gain over backing off."""
-        table = (source.mapInArrow(lambda batches: count_pairs(batches, with_rare), f"key {key}, n long")
-                 .groupBy("key").agg(F.sum("n").alias("total")).where("total > 1"))
-        exploded = scored_ids.mapInArrow(lambda batches: document_pairs(batches, with_rare),
-                                         f"id long, key {key}, n int, part float{more}")
-        return exploded.join(table, "key").where("total > n").withColumn(
-            "plus", F.col("n") * (F.log(F.col("total") - F.col("n")) + F.col("part")))
-
-    no_words = F.lit(0).cast("long").alias("words")
-    plain = scored_ids.mapInArrow(score_words, "id long, words long, gain double")
-    frequent_pairs = shared_pairs(False, "int").select("id", no_words, F.col("plus").alias("gain"))
-    # A rare word's logarithm counts once for each time it backs off, and is taken off for each time it
-    # stands in a shared pair: as the second word it does not back off, as the first it divides.
-    ends = F.array(*[F.struct(F.col(name).alias("word"), F.col(f"own_{name}").alias("own")) for name in ("before", "word")])
-    ends = F.filter(ends, lambda end: end["word"].isNotNull())
-    in_pairs = (shared_pairs(True, "long", ", before long, own_before int, word long, own_word int")
-                .select("id", "n", "plus", F.posexplode(ends).alias("place", "end"))
-                .select("id", "end.word", "end.own", (-F.col("n")).alias("times"),
-                        F.when(F.col("place") == 0, F.col("plus")).otherwise(0.0).alias("plus")))
-    alone = (scored_ids.mapInArrow(rare_words, "id long, word long, own int")
-             .select("id", "word", "own", F.col("own").alias("times"), F.lit(0.0).alias("plus")))
-    # Words that occur once have no match, which reads as a count of 1, like 0.
-    known = words.where("n > 1").select(F.col("key").alias("word"), F.col("n").alias("total"))
-    others = F.greatest(F.coalesce("total", F.lit(0)) - F.col("own"), F.lit(1))
-    rare = alone.unionByName(in_pairs).join(known, "word", "left").select(
-        "id", no_words, (F.col("plus") + F.col("times") * F.log(others)).alias("gain"))
-    summed = (plain.unionByName(frequent_pairs).unionByName(rare)
-              .groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score")))
+            n = sum(len(word_spans(raw, offsets, ALPHANUMERIC)[0]) for _, raw, offsets in text_slices(batch.column("text")))
+            yield pa.record_batch({"n": pa.array([n], pa.int64())})
+
+    n_total = source.mapInArrow(count_words, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # As many ranges of hashes as blocks, so that a range holds no more than a block does.
+    n_blocks = 1 + n_total // block_words
+    range_starts = np.array([(k << 64) // n_blocks for k in range(n_blocks)], np.uint64)
+
+    def count_block(key: tuple, rows: pa.Table) -> pa.Table:
+        """The block's distinct words and pairs with their counts, one row per range of hashes."""
+        grams, counts = np.unique(_grams(rows["text"])[0], return_counts=True)
+        bounds = np.append(np.searchsorted(grams, range_starts), len(grams))
+        held = np.flatnonzero(np.diff(bounds))
+        parts = [slice(bounds[k], bounds[k + 1]) for k in held]
+        return pa.table({"block": pa.array([key[0].as_py()] * len(held), pa.int64()), "range": pa.array(held, pa.int64()),
+                         # Hashes are sorted, so the steps between them are smaller than they are.
+                         "steps": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                         "counts": pa.array([_packed(counts[p]) for p in parts], pa.binary())})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """For each block, the counts of its words and pairs in all blocks, in the order of their hashes."""
+        grams, counts = [np.cumsum(steps) for steps in _unpacked(rows["steps"])], _unpacked(rows["counts"])
+        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        totals = np.bincount(place, np.concatenate(counts))[place]
+        parts = np.split(totals, np.cumsum([len(c) for c in counts])[:-1])
+        return pa.table({"block": rows["block"], "range": rows["range"],
+                         "totals": pa.array([_packed(part) for part in parts], pa.binary())})
+
+    def score_block(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        grams, second, bounds = _grams(rows["text"])
+        doc, n_words = group_ids(bounds), np.diff(bounds)
+        _, place = np.unique(grams, return_inverse=True)
+        in_corpus = np.concatenate([np.zeros(0, np.int64), *_unpacked(totals.sort_by("range")["totals"])])[place]
+        _, again, own = np.unique(np.concatenate([doc, doc[second]]) << 32 | place, return_inverse=True, return_counts=True)
+        others = in_corpus - own[again]
+        words, pairs = np.maximum(others[:len(doc)], 1), others[len(doc):]
+        gains = np.log(backoff * words / np.maximum(n_total - n_words, 1)[doc])
+        shared = second[pairs > 0]
+        gains[shared] = np.log(pairs[pairs > 0] / words[shared - 1])
+        return pa.table({"id": rows["id"], "words": pa.array(n_words, pa.int64()),
+                         "gain": pa.array(np.bincount(doc, gains, len(n_words)), pa.float64())})
+
+    blocks = source.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))).groupBy("block")
+    counted = blocks.applyInArrow(count_block, "block long, range long, steps binary, counts binary")
+    totals = counted.groupBy("range").applyInArrow(add_up, "block long, range long, totals binary")
+    summed = (blocks.cogroup(totals.groupBy("block")).applyInArrow(score_block, "id long, words long, gain double")
+              .where("id is not null").groupBy("id").agg(F.sum("words").alias("n_words"), F.sum("gain").alias("log_score")))
     return summed.select(F.col("id").alias(id_col), "n_words", "log_score",
                          F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("score"))

@@ -87,7 +87,7 @@ def test_near_copies_are_found_among_documents_that_share_passages(spark):
     assert 60 < len({c for _, c in want.values()}) < len(rows)
 
 
-@pytest.mark.parametrize("options", [{}, {"frequent": 20}, {"frequent": 0}])
+@pytest.mark.parametrize("options", [{}, {"frequent": 20}, {"frequent": 0}, {"block_words": 500}])
 def test_backoff_scores_equal_their_definition(docs, options):
     texts = [(r["doc_id"], re.findall("[a-z]+", (r["text"] or "").lower())) for r in docs.where("doc_id > 0").collect()]
     single, pairs = Counter(w for _, t in texts for w in t), Counter(p for _, t in texts for p in zip(t, t[1:]))
@@ -102,6 +102,22 @@ def test_backoff_scores_equal_their_definition(docs, options):
         assert math.isclose(got[i], want, rel_tol=1e-5, abs_tol=1e-5)
 
 
+def test_backoff_scores_shuffle_little_more_than_the_texts(spark):
+    """Made-up texts with few frequent and many rare words, as in real ones."""
+    rng = random.Random(4)
+    words = _made_up(rng, 20_000)
+    texts = [" ".join(words[int(20_000 ** rng.random()) - 1] for _ in range(200)) for _ in range(2_000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+
+    def on_disk() -> int:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return sum(files.apply(k).length() for k in range(files.size()))
+
+    before = on_disk()
+    assert backoff_scores(table).agg({"score": "count"}).first()[0] == len(texts)
+    assert on_disk() - before < 1.2 * sum(map(len, texts))
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark, docs):
     rng = random.Random(5)
     passage = _made_up(rng, 20)
