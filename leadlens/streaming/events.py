@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlens.operators.cleaning import dedup_events
 from leadlens.operators.intent import AS_OF, COUNT_COLUMNS, WINDOW_DAYS, days_before_end, event_counts
 from leadlens.sources.schemas import BEHAVIORAL_LOG
-from leadlens.streaming.arrivals import earlier_rows, months_in, store_new_rows
+from leadlens.streaming.arrivals import earlier_rows, store_rows, stored_keys
 
 _ARRIVED = "event_id string, customer_id string, event_type string, timestamp timestamp_ntz, month date, batch long"
 
@@ -29,8 +29,9 @@ def intent_count_stream(spark: SparkSession, source_dir: str, sink_dir: str, che
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
 
     def count_new(batch: DataFrame, batch_id: int) -> None:
-        events = dedup_events(batch).select("event_id", "customer_id", "event_type", "timestamp")
-        store_new_rows(events, months_in(batch, "timestamp"), "event_id", "timestamp", f"{sink_dir}/events", _ARRIVED, batch_id)
+        stored = stored_keys(batch, "event_id", "timestamp", f"{sink_dir}/events", _ARRIVED, batch_id)
+        events = dedup_events(batch, stored).select("event_id", "customer_id", "event_type", "timestamp")
+        store_rows(events, "timestamp", f"{sink_dir}/events", batch_id)
         new = earlier_rows(spark, f"{sink_dir}/events", _ARRIVED, batch_id + 1).where(F.col("batch") == batch_id)
         counts = event_counts(new.withColumn("days_before_end", days_before_end(F.col("timestamp"), as_of)), window_days)
         counts.write.mode("overwrite").parquet(f"{sink_dir}/counts/batch={batch_id}")

@@ -516,3 +516,30 @@ def test_single_rows_that_share_a_bit_with_copies_stay(spark, monkeypatch):
     df = spark.createDataFrame(rows, "transaction_id string, customer_id string, ingested_at timestamp")
     got = cleaning.dedup_ledger(df).collect()
     assert len(got) == 300 and {tuple(r) for r in got} == {r for r in rows if r[2].day == 1}
+
+
+def test_new_rows_are_told_from_stored_ones_in_place(spark, capsys, monkeypatch):
+    """Only candidates for a repeat are shuffled, whether the first copy is in the batch or in the stored table."""
+    rows = [(f"t{i}", f"C{i}", dt.datetime(2025, 1, day)) for i in range(300) for day in ((2, 1) if i % 3 == 0 else (1,))]
+    batch = spark.createDataFrame(rows, "transaction_id string, customer_id string, ingested_at timestamp")
+    stored = spark.createDataFrame([(f"t{i}",) for i in range(0, 900, 2)], "transaction_id string")
+    want = {r for r in rows if r[2].day == 1 and int(r[0][1:]) % 2}
+    new = cleaning.dedup_ledger(batch, stored)
+    new.explain()
+    single = capsys.readouterr().out.split("Union")[1].split("LeftSemi")[0].split("BroadcastExchange")[0]
+    assert "LeftAnti" in single and "Exchange" not in single
+    assert sorted(map(tuple, new.collect())) == sorted(want)
+    monkeypatch.setattr(cleaning, "REPEAT_BITS", 128)
+    assert sorted(map(tuple, cleaning.dedup_ledger(batch, stored).collect())) == sorted(want)
+
+
+def test_looking_for_words_first_changes_no_category(spark, monkeypatch):
+    # Made-up narrations; the dotless and dotted i and the long s equal ASCII letters when case is ignored.
+    texts = ["ecs return", "Ecs-Emi 12", "loan77", "LOAN", "RENTALS", "rent", "Landlord x", "sal", "SALAD", "ſalary credit",
+             "EMİ", "emı", "transfer-in", "clientpay", "business receipt 1", "किराया RENT", "", None, "POS SHOP"]
+    df = spark.createDataFrame([(t,) for t in texts], "narration_raw string")
+    assert cat.PATTERN_WORDS.keys() == {pattern for _, pattern in cat.RULES}
+    got = cat.categorize(df).collect()
+    monkeypatch.setattr(cat, "PATTERN_WORDS", {})
+    assert got == cat.categorize(df).collect()
+    assert {r["narration_raw"]: r["predicted_category"] for r in got}["EMİ"] == "emi"
